@@ -1,0 +1,70 @@
+"""Two ways to show item and store categories to a tree."""
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.feature import StringIndexerModel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfcast.operators.encoding import category_days, with_encodings
+from shelfcast.sources.tables import store_table
+
+
+def indexed_name(category: str) -> str:
+    """The name of the column that holds a category's index."""
+    return f"{category}_index"
+
+
+def short_vocabularies(
+    rows: DataFrame, categories: Sequence[str], max_values: int
+) -> dict[str, list[str]]:
+    """The sorted values of those categories that have from one to ``max_values`` of them.
+
+    One value more than that is fetched per category, which is enough to tell that it has too many.
+    """
+    values = (
+        rows.select(*(F.col(name).cast("string") for name in categories))
+        .distinct()
+        .unpivot([], list(categories), "category", "value")
+        .dropna()
+        .distinct()
+    )
+    place = F.row_number().over(Window.partitionBy("category").orderBy("value"))
+    leading = (
+        values.withColumn("place", place)
+        .where(F.col("place") <= max_values + 1)
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        .where(F.size("values") <= max_values)
+    )
+    return dict(sorted(leading.collect()))
+
+
+def with_indexes(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add each category's index, marked as nominal so that trees split it into sets of values.
+
+    Null gets an index of its own.
+    """
+    if not vocabularies:
+        return rows
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        list(vocabularies.values()),
+        inputCols=list(vocabularies),
+        outputCols=[indexed_name(name) for name in vocabularies],
+        handleInvalid="keep",
+    )
+    return indexer.transform(rows)
+
+
+def with_stored_encodings(
+    panel: DataFrame, categories: Sequence[str], prior_before: dt.date, folder: str
+) -> DataFrame:
+    """Add the panel's own ordered target encodings, keeping the per-date sums in ``folder``.
+
+    Stored per category, each table of sums has a known size by which Spark chooses its join.
+    """
+    if not categories:
+        return panel
+    days = store_table(category_days(panel, categories), folder, "category_days", "category")
+    return with_encodings(panel, days, categories, prior_before)
