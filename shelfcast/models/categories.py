@@ -1,19 +1,38 @@
 """Two ways to show item and store categories to a tree."""
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.encoding import category_days, with_encodings
-from shelfcast.sources.tables import store_table
+from shelfcast.models.learners import extend_vector, impute
+from shelfcast.operators.encoding import encoded_name, with_encodings
 
 
-def indexed_name(category: str) -> str:
-    """The name of the column that holds a category's index."""
-    return f"{category}_index"
+def add_categories(
+    rows: DataFrame,
+    panel: DataFrame,
+    categories: Sequence[str],
+    max_values: int,
+    prior_before: dt.date,
+    work_dir: str,
+) -> DataFrame:
+    """Move the category columns of some rows of ``panel`` into their feature vector.
+
+    A category of up to ``max_values`` values goes in as a nominal index, which trees split into
+    sets of values. Any longer one goes in as its ordered target encoding, which has no size limit.
+    """
+    vocabularies = short_vocabularies(panel, categories, max_values) if max_values else {}
+    rows = rows.withColumns({name: _index(name, values) for name, values in vocabularies.items()})
+    for name, values in vocabularies.items():
+        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+
+    long = [name for name in categories if name not in vocabularies]
+    encoded = [encoded_name(name) for name in long]
+    if long:
+        rows = impute(with_encodings(rows, panel, long, prior_before, work_dir), encoded)
+    return extend_vector(rows.drop(*long), [*vocabularies, *encoded])
 
 
 def short_vocabularies(
@@ -41,30 +60,7 @@ def short_vocabularies(
     return dict(sorted(leading.collect()))
 
 
-def with_indexes(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add each category's index, marked as nominal so that trees split it into sets of values.
-
-    Null gets an index of its own.
-    """
-    if not vocabularies:
-        return rows
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        list(vocabularies.values()),
-        inputCols=list(vocabularies),
-        outputCols=[indexed_name(name) for name in vocabularies],
-        handleInvalid="keep",
-    )
-    return indexer.transform(rows)
-
-
-def with_stored_encodings(
-    panel: DataFrame, categories: Sequence[str], prior_before: dt.date, folder: str
-) -> DataFrame:
-    """Add the panel's own ordered target encodings, keeping the per-date sums in ``folder``.
-
-    Stored per category, each table of sums has a known size by which Spark chooses its join.
-    """
-    if not categories:
-        return panel
-    days = store_table(category_days(panel, categories), folder, "category_days", "category")
-    return with_encodings(panel, days, categories, prior_before)
+def _index(name: str, values: list[str]) -> Column:
+    """The value's place in the vocabulary, from 1; null gets 0."""
+    place = F.array_position(F.lit(values), F.col(name).cast("string"))
+    return F.coalesce(place, F.lit(0)).cast("double")

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from py4j.java_collections import JavaArray
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -32,7 +32,7 @@ MISSING = -999.0
 
 # Every tree level is a Spark job. Smaller tasks than this cost more to schedule than to run, and
 # larger ones strain an executor's cache.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 
 CONCURRENT_FITS = 8
@@ -115,15 +115,19 @@ def impute(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     )
 
 
-def with_vector(
-    rows: DataFrame, inputs: Sequence[str], keep: Sequence[str], indexed: Sequence[str] = ()
-) -> DataFrame:
-    """The ``keep`` columns and one vector of the imputed inputs and the ``indexed`` categories."""
-    assembler = VectorAssembler(inputCols=[*inputs, *indexed], outputCol=VECTOR)
+def with_vector(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and one vector of the imputed inputs."""
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
     first, *others = keep
     return assembler.transform(impute(rows, inputs)).select(unfused(first), *others, VECTOR)
 
 
+def extend_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Move further columns, which have no nulls, to the end of the vector."""
+    assembler = VectorAssembler(inputCols=["_vector", *inputs], outputCol=VECTOR)
+    return assembler.transform(rows.withColumnRenamed(VECTOR, "_vector")).drop("_vector", *inputs)
+
+
 def labelled(rows: DataFrame, label: str) -> DataFrame:
     """The rows whose label is known."""
     return rows.where(F.col(label).isNotNull())
@@ -136,16 +140,6 @@ def training_partitions(spark: SparkSession, row_count: int) -> int:
     return max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK), 1)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for a block. What a lost executor held is recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:
@@ -168,9 +162,13 @@ def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     The constructor that takes trees and weights is public in Scala but has no Python wrapper.
     """
     jvm, whole = SparkSession.active()._jvm, model._java_obj
-    trees = jvm.java.util.Arrays.copyOf(whole.trees(), count)
-    weights = jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
+
+    def head(array: JavaArray) -> JavaArray:
+        part = jvm.java.lang.reflect.Array.newInstance(array.getClass().getComponentType(), count)
+        jvm.System.arraycopy(array, 0, part, 0, count)
+        return part
+
     shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        whole.uid(), trees, weights, whole.numFeatures()
+        whole.uid(), head(whole.trees()), head(whole.treeWeights()), whole.numFeatures()
     )
     return GBTRegressionModel(shorter)

@@ -9,7 +9,7 @@ own sales take over from that estimate day by day, and the family's weekday patt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import unit_key
@@ -70,8 +70,7 @@ def forecast_from_peers(
     rate = (F.col("own_rate") * own_days + peer_rate * prior_days) / (own_days + prior_days)
     coming = F.sequence(F.col("origin") + 1, F.col("origin") + settings.horizon)
     days = by_store.where(is_new).withColumn("date", F.explode(coming))
-    factors = _weekday_factors(units, settings.prior_peers)
-    return lookup(days.withColumn("weekday", F.weekday("date")), factors, ["family", "weekday"]).select(
+    return _with_weekday_factor(days, units, settings.prior_peers).select(
         unit_key().alias("unit_id"),
         *UNIT,
         "first_date",
@@ -79,7 +78,7 @@ def forecast_from_peers(
         "own_days",
         "own_rate",
         peer_rate.alias("peer_rate"),
-        (rate * F.coalesce("factor", F.lit(1.0))).alias("prediction"),
+        (rate * F.col("factor")).alias("prediction"),
     )
 
 
@@ -126,21 +125,28 @@ def _refine(units: DataFrame, levels: Sequence[str], prior_peers: float) -> Data
             .groupBy(level)
             .agg(F.sum("peer_value").alias("_sum"), F.count("*").alias("_peers"))
         )
-        blend = (F.col("_sum") + prior_peers * F.col("estimate")) / (F.col("_peers") + prior_peers)
         refined = (
             lookup(refined, evidence, [level])
-            .withColumn("estimate", F.coalesce(blend, "estimate"))
+            .withColumn("estimate", _drawn_toward(F.col("estimate"), prior_peers))
             .drop("_sum", "_peers")
         )
     return refined
 
 
-def _weekday_factors(units: DataFrame, prior_peers: float) -> DataFrame:
-    """Per family and weekday, the peers' sales relative to their own rate, drawn toward 1."""
-    relative = F.col("weekday_rate") / F.col("peer_value")
-    return (
+def _with_weekday_factor(days: DataFrame, units: DataFrame, prior_peers: float) -> DataFrame:
+    """Add what the family's peers sell on the day's weekday relative to their rate, as ``factor``."""
+    families = (
         units.dropna(subset=["peer_value"])
-        .select("family", "peer_value", F.posexplode("weekday_rates").alias("weekday", "weekday_rate"))
+        .select("family", "peer_value", F.posexplode("weekday_rates").alias("weekday", "rate"))
         .groupBy("family", "weekday")
-        .agg(((F.sum(relative) + prior_peers) / (F.count(relative) + prior_peers)).alias("factor"))
+        .agg(F.sum(F.col("rate") / F.col("peer_value")).alias("_sum"), F.count("rate").alias("_peers"))
     )
+    chain = families.groupBy("weekday").agg(F.try_divide(F.sum("_sum"), F.sum("_peers")).alias("factor"))
+    days = lookup(days.withColumn("weekday", F.weekday("date")), chain, ["weekday"])
+    factor = _drawn_toward(F.coalesce("factor", F.lit(1.0)), prior_peers)
+    return lookup(days, families, ["family", "weekday"]).withColumn("factor", factor)
+
+
+def _drawn_toward(prior: Column, weight: float) -> Column:
+    """The mean of ``_peers`` values that add up to ``_sum`` and of ``weight`` copies of the prior."""
+    return F.coalesce((F.col("_sum") + weight * prior) / (F.col("_peers") + weight), prior)

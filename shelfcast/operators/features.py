@@ -1,6 +1,6 @@
 """Lag, rolling, calendar and label columns. Offsets count panel rows, not calendar days."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,11 @@ class Features:
     def __add__(self, other: "Features") -> "Features":
         return Features({**self.columns, **other.columns}, self.spans | other.spans)
 
+    def without(self, names: Collection[str]) -> "Features":
+        """These features less the named ones."""
+        kept = {name: column for name, column in self.columns.items() if name not in names}
+        return Features(kept, self.spans)
+
     @property
     def rows_back(self) -> int:
         """How many earlier rows a row needs for all its features to be known."""

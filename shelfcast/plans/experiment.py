@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import clean_forecast
 from shelfcast.models.backtest import backtest
-from shelfcast.models.categories import (
-    indexed_name,
-    short_vocabularies,
-    with_indexes,
-    with_stored_encodings,
-)
+from shelfcast.models.categories import add_categories
 from shelfcast.models.learners import Boosting, Forest, Learner, with_vector
-from shelfcast.operators.encoding import encoded_name
 from shelfcast.operators.enrichment import CATEGORIES, enriched_features, with_products, with_stores
 from shelfcast.operators.features import label_name
 from shelfcast.operators.folds import split_rows
@@ -126,22 +120,14 @@ def backtest_by_cluster(
     itself when its values fit the learner's bins. Longer categories, and all of them for the forest,
     are replaced by the mean of their earlier sales.
     """
-    labels = [label_name(horizon) for horizon in experiment.horizons]
-    kept = ["unit_id", "date", "unit_sales", *labels, GROUP]
+    folds = experiment.folds
+    kept = ["unit_id", "date", "unit_sales", *map(label_name, experiment.horizons), GROUP]
     numeric = [name for name in features.columns if name not in (*kept, *UNIT, *CATEGORIES)]
+    rows = with_vector(features.where(F.col(GROUP).isNotNull()), numeric, [*kept, *CATEGORIES])
 
-    vocabularies = {}
-    if isinstance(learner, Boosting):
-        vocabularies = short_vocabularies(features, CATEGORIES, learner.max_bins - 1)
-    encoded = [name for name in CATEGORIES if name not in vocabularies]
-    rows = with_stored_encodings(features, encoded, experiment.folds.test_start, work_dir)
-    rows = split_rows(rows.where(F.col(GROUP).isNotNull()), observed_dates(features), experiment.folds)
-    splits = with_vector(
-        with_indexes(rows, vocabularies),
-        inputs=[*numeric, *map(encoded_name, encoded)],
-        keep=[*kept, "fold", "role"],
-        indexed=list(map(indexed_name, vocabularies)),
-    )
+    max_values = learner.max_bins - 1 if isinstance(learner, Boosting) else 0
+    rows = add_categories(rows, features, CATEGORIES, max_values, folds.test_start, work_dir)
+    splits = split_rows(rows, observed_dates(features), folds)
     return (
         backtest(splits, learner, experiment.horizons, work_dir, GROUP)
         .withColumn("date", F.date_add("date", F.col("horizon")))

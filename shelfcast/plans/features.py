@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import PERIODS, calendar_parts, cyclical_encodings
-from shelfcast.models.categories import with_stored_encodings
 from shelfcast.models.demand import DemandInputs
 from shelfcast.models.learners import impute, labelled
-from shelfcast.operators.encoding import encoded_name
+from shelfcast.operators.encoding import encoded_name, with_encodings
 from shelfcast.operators.enrichment import CATEGORIES, enriched_features, with_products, with_stores
 from shelfcast.operators.features import (
     demand_features,
@@ -82,7 +81,7 @@ def category_target_encoding(
 ) -> DataFrame:
     """The stable panel's five categories, each replaced by the smoothed mean of its earlier sales."""
     panel = to_panel(_modelled_series(spark, data_dir, limits))
-    encoded = with_stored_encodings(panel, CATEGORIES, prior_before, output_folder(spark, output_dir))
+    encoded = with_encodings(panel, panel, CATEGORIES, prior_before, output_folder(spark, output_dir))
     return encoded.select("unit_id", "date", *map(encoded_name, CATEGORIES))
 
 

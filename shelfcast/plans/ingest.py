@@ -1,5 +1,7 @@
 """From delivered CSV files to typed Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.profiling import column_contents
@@ -32,7 +34,7 @@ def ingest_sales_files(spark: SparkSession, csv_path: str, output_dir: str) -> D
 
 
 def ingest_tables(
-    spark: SparkSession, csv_dir: str, output_dir: str, names: tuple[str, ...] = SIDE_TABLES
+    spark: SparkSession, csv_dir: str, output_dir: str, names: Sequence[str] = SIDE_TABLES
 ) -> DataFrame:
     """Load each ``<name>.csv`` with its declared schema, store it as Parquet and report its contents.
 

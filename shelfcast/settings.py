@@ -40,11 +40,16 @@ class Stability:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """What the demand model sees, and how many rows ahead it predicts."""
+    """What the demand model sees, and how many rows ahead it predicts.
+
+    ``excluded`` names columns of the feature matrix that the model does not get; unknown names are
+    ignored. By default these are the plain calendar parts, whose encodings stand in for them.
+    """
 
     roles: Roles = Roles()
     horizon: int = 7
     windows: tuple[int, ...] = (7, 14, 21)
+    excluded: tuple[str, ...] = ("year", "month", "dayofweek", "day", "dayofyear", "week")
 
     def __post_init__(self) -> None:
         require(self.horizon >= 1, "the horizon is at least one row")
