@@ -9,7 +9,7 @@ from shelfcast.functions.dates import calendar_parts
 from shelfcast.operators.features import Features, evaluate, labels, sales_features
 from shelfcast.operators.holidays import with_holiday_count, with_holiday_distances
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.series import to_panel_with_spans
+from shelfcast.operators.series import to_panel
 
 CATEGORIES = ("family", "class", "city", "state", "type")
 
@@ -59,5 +59,5 @@ def enriched_features(
     Holidays are joined while the rows are still narrow.
     """
     features = Features(calendar_parts("date")) + sales_features(windows) + labels(horizons)
-    rows = with_holiday_count(to_panel_with_spans(series, "unit_sales", features.spans), events)
+    rows = with_holiday_count(to_panel(series, features.spans), events)
     return evaluate(with_holiday_distances(rows, calendar, events), features)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_parts, cyclical_encodings
 from shelfcast.functions.rolling import RollingWindow, growth_ratio
 from shelfcast.functions.values import zero_if_tiny
-from shelfcast.operators.series import Span, to_panel_with_spans
+from shelfcast.operators.series import Span, to_panel
 from shelfcast.settings import FeatureSettings, Roles, require
 
 ROLLING_PERCENTS = (10, 50, 90)
@@ -114,15 +114,14 @@ def demand_features(settings: FeatureSettings) -> Features:
 
 
 def featurize(
-    series: DataFrame, features: Features, roles: Roles = Roles(), positions: Column | None = None
+    series: DataFrame, features: Features, roles: Roles = Roles(), last: int | None = None
 ) -> DataFrame:
-    """The panel of filled series with the features added. This needs no shuffle and no sort."""
-    rows = to_panel_with_spans(series, roles.value, features.spans, positions)
-    return evaluate(rows, features, roles.unit)
+    """The series' panel, or its ``last`` dates, with the features. This needs no shuffle and no sort."""
+    return evaluate(to_panel(series, features.spans, roles.value, last), features, roles.unit)
 
 
 def evaluate(rows: DataFrame, features: Features, unit: str = Roles.unit) -> DataFrame:
-    """Replace the span columns of ``to_panel_with_spans`` by the features computed from them."""
+    """Replace the span columns of ``to_panel`` by the features computed from them."""
     span_names = {span.name for span in features.spans}
     kept = [unfused(name) if name == unit else name for name in rows.columns if name not in span_names]
     return rows.select(*kept, *(column.alias(name) for name, column in features.columns.items()))

@@ -6,8 +6,8 @@ Returns count as negative sales, and rows of the same unit and date add up.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import finite_sum, zero_if_tiny
-from shelfcast.operators.series import date_array, fill_days, gather_days, observed_dates
+from shelfcast.functions.values import finite_or_null, finite_sum, zero_if_tiny
+from shelfcast.operators.series import last_dates, observed_dates, to_series
 from shelfcast.settings import Roles
 
 
@@ -16,34 +16,30 @@ def keyed_rows(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return history.where(F.col(roles.unit).isNotNull() & F.col(roles.date).isNotNull())
 
 
-def day_total(value: str = Roles.value) -> Column:
-    """Aggregate: a day's net sales. A day that has only missing values totals 0."""
-    return zero_if_tiny(finite_sum(value)).alias(value)
+def history_dates(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The calendar of a history. A row with a missing quantity still adds its date."""
+    return observed_dates(keyed_rows(history, roles), roles.date)
 
 
 def daily_history(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """One row per unit and date seen together, with the day's net sales."""
-    return keyed_rows(history, roles).groupBy(roles.unit, roles.date).agg(day_total(roles.value))
+    """One row per unit and date seen together, with the day's net sales: 0 if none is finite."""
+    total = zero_if_tiny(finite_sum(roles.value)).alias(roles.value)
+    return keyed_rows(history, roles).groupBy(roles.unit, roles.date).agg(total)
 
 
-def history_series(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """Every unit's zero-filled series over all dates of the history."""
-    dates = date_array(observed_dates(keyed_rows(history, roles), roles.date))
-    return fill_days(gather_days(daily_history(history, roles), [roles.unit], roles.date), dates)
+def history_series(
+    history: DataFrame, roles: Roles = Roles(), calendar: DataFrame | None = None
+) -> DataFrame:
+    """Every unit's zero-filled series of net sales, over the history's dates or those given."""
+    rows = keyed_rows(history, roles).withColumn(roles.value, finite_or_null(roles.value))
+    calendar = history_dates(history, roles) if calendar is None else calendar
+    return to_series(rows, [roles.unit], {roles.value: _net_sum}, calendar)
 
 
 def recent_series(history: DataFrame, length: int, roles: Roles = Roles()) -> DataFrame:
-    """Every unit's zero-filled series over only the last ``length`` dates of the history.
-
-    Older rows lose their date, so they shrink to one row per unit before the first shuffle. That
-    row keeps a long-idle unit in the result.
-    """
-    rows = keyed_rows(history, roles)
-    date = F.col(roles.date)
-    dates = date_array(observed_dates(rows, roles.date).orderBy(date.desc()).limit(length))
-    daily = (
-        rows.withColumn(roles.date, F.when(date >= F.get(dates, 0), date))
-        .groupBy(roles.unit, roles.date)
-        .agg(day_total(roles.value))
-    )
-    return fill_days(gather_days(daily, [roles.unit], roles.date), dates)
+    """The series over only the last ``length`` dates. Units idle for all of them are still there."""
+    return history_series(history, roles, last_dates(history_dates(history, roles), length))
+
+
+def _net_sum(quantity: Column) -> Column:
+    return zero_if_tiny(F.sum(quantity))

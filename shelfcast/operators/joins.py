@@ -1,9 +1,14 @@
-"""The two kinds of join that the jobs need."""
+"""Joins that stay safe when a side is large or a key is hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
+
+from shelfcast.sources.folders import measured_checkpoint
+
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,6 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """A computed table made ready for ``lookup``: checkpointed, measured, and marked by its size.
+
+    Spark can only guess how large an aggregate is, and while it finds out it already shuffles the
+    other side. With the size known, a small table is broadcast at once and a large one never is.
+    """
+    kept, size = measured_checkpoint(table, F.sum(sum(map(_bytes_of, table.schema))))
+    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return kept.hint("broadcast" if allowed and (size or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+
+
 def join_by_date(
     rows: DataFrame, per_date: DataFrame, how: str = "left", date: str = "date"
 ) -> DataFrame:
@@ -31,3 +47,12 @@ def join_by_date(
     and the rows stay where they are.
     """
     return rows.join(F.broadcast(per_date), date, how)
+
+
+def _bytes_of(field: StructField) -> Column:
+    """An upper estimate of the memory taken by a number, a text or an array of numbers."""
+    if isinstance(field.dataType, StringType):
+        return 24 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        return 32 + 9 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return F.lit(16)

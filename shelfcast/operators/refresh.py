@@ -5,20 +5,12 @@ since offsets count rows, a date that enters or leaves the calendar changes whic
 around it look at, in every unit. Both are decided on the calendar alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.features import Features, featurize
+from shelfcast.operators.features import Features, evaluate
 from shelfcast.operators.joins import join_by_date
-from shelfcast.operators.series import (
-    DAYS,
-    all_positions,
-    date_array,
-    fill_days,
-    gather_days,
-    observed_dates,
-    to_panel_with_spans,
-)
+from shelfcast.operators.series import date_array, observed_dates, to_panel, to_series
 from shelfcast.sources.folders import checkpoint
 
 
@@ -35,54 +27,53 @@ def feature_changes(
     units = checkpoint(
         _unit_list(stored, "was_listed").join(_unit_list(history, "is_listed"), "unit_id", "full")
     )
+
+    shifted = after.join(before, ["date", "reads"], "left_anti").select("date")
+    fresh = _stale_rows(history, restated, units.where("is_listed"), after, shifted, features)
+
     old_dates, new_dates = date_array(before.select("date")), date_array(after.select("date"))
+    lost_dates = F.when(F.col("is_listed"), F.array_except(old_dates, new_dates)).otherwise(old_dates)
+    gone = to_panel(units.where("was_listed").select("unit_id", lost_dates.alias("date")))
+    return fresh.select(*stored.columns).unionByName(gone, allowMissingColumns=True)
 
-    shifted = after.join(before, ["date", "reads"], "left_anti").select("position")
-    readers = after.select("position", F.explode(F.array_distinct(F.flatten("reads"))).alias("date"))
-    stale_by_unit = (
-        join_by_date(restated.select("unit_id", "date"), readers, "inner")
-        .groupBy("unit_id")
-        .agg(F.collect_set("position").alias("restated"))
-    )
-    stale_anywhere = join_by_date(readers, observed_dates(restated), "left_semi").select("position")
-    needed_dates = observed_dates(readers.join(stale_anywhere.union(shifted), "position", "left_semi"))
 
-    listed = units.where("is_listed")
-    needed = join_by_date(history.select("unit_id", "date", "unit_sales"), needed_dates, "left_semi")
-    days = needed.unionByName(listed.select("unit_id"), allowMissingColumns=True)
-    series = (
-        gather_days(days, ["unit_id"])
-        .join(listed.select("unit_id", "was_listed"), "unit_id")
-        .join(stale_by_unit, "unit_id", "left")
-        .withColumn("shifted", shifted.agg(F.collect_set("position")).scalar())
-    )
-    fresh = featurize(fill_days(series, new_dates), features, positions=_stale_positions())
+def _stale_rows(
+    history: DataFrame,
+    restated: DataFrame,
+    units: DataFrame,
+    calendar: DataFrame,
+    shifted: DataFrame,
+    features: Features,
+) -> DataFrame:
+    """Fresh rows for new units, for ``shifted`` dates, and wherever a restated day is looked at.
 
-    lost_dates = F.when(F.col("is_listed"), F.array_except(old_dates, new_dates)).otherwise(old_dates)
-    gone = (
-        units.where("was_listed")
-        .withColumn("dates", lost_dates)
-        .select("unit_id", F.explode("dates").alias("date"))
+    Only the history of dates that some stale row looks at is summed and shuffled.
+    """
+    readers = calendar.select(
+        F.col("date").alias("reader"), F.explode(F.array_distinct(F.flatten("reads"))).alias("date")
     )
-    return fresh.select(*stored.columns).unionByName(gone, allowMissingColumns=True)
+    hit = join_by_date(readers, observed_dates(restated), "left_semi").select("reader")
+    needed = observed_dates(readers.join(hit.union(shifted), "reader", "left_semi"))
+    marks = join_by_date(restated, readers, "inner").select(
+        "unit_id", F.col("reader").alias("date"), F.lit(1).alias("restated")
+    )
+    rows = (
+        join_by_date(history.select("unit_id", "date", "unit_sales"), needed, "left_semi")
+        .unionByName(marks, allowMissingColumns=True)
+        .unionByName(units.select("unit_id"), allowMissingColumns=True)
+    )
+    series = to_series(rows, ["unit_id"], {"unit_sales": F.sum, "restated": F.max}, calendar.select("date"))
+    panel = to_panel(series.hint("merge").join(units, "unit_id"), features.spans)
+    is_stale = (F.col("restated") == 1) | F.col("was_listed").isNull() | F.col("shifted")
+    return evaluate(join_by_date(panel, shifted.withColumn("shifted", F.lit(True))).where(is_stale), features)
 
 
 def _dates_read(calendar: DataFrame, features: Features) -> DataFrame:
-    """Each date, its ``position``, and in ``reads`` the dates its row looks at, span by span."""
-    numbered = F.transform(
-        F.sort_array(F.collect_set("date")),
-        lambda date, position: F.struct(date.alias("date"), position.alias("position")),
-    )
-    as_series = calendar.agg(numbered.alias(DAYS)).where(F.size(DAYS) > 0)
+    """Each date, and in ``reads`` the dates that its row looks at, span by span."""
+    as_series = calendar.agg(F.sort_array(F.collect_set("date")).alias("date"))
     reads = F.array(F.array("date"), *(span.name for span in sorted(features.spans)))
-    rows = to_panel_with_spans(as_series, "date", features.spans)
-    return rows.select("date", "position", reads.alias("reads"))
+    return to_panel(as_series, features.spans, "date").select("date", reads.alias("reads"))
 
 
 def _unit_list(rows: DataFrame, mark: str) -> DataFrame:
     return rows.select("unit_id").distinct().withColumn(mark, F.lit(True))
-
-
-def _stale_positions() -> Column:
-    stale = F.array_union("shifted", F.coalesce("restated", F.array()))
-    return F.when(F.col("was_listed"), stale).otherwise(all_positions())

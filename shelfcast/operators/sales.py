@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.values import flag, unit_key
-from shelfcast.operators.series import date_array, fill_days, gather_days, observed_dates
+from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.series import observed_dates, to_series
 
 UNIT = ("item_nbr", "store_nbr")
 
+# Far more rows than a calendar has days; only heavy repetition gets a unit there.
+HOT_UNIT_ROWS = 100_000
+
 
 def is_demand() -> Column:
     """True for a known quantity of 0 or more. Returns and missing values say nothing of demand."""
@@ -38,29 +42,38 @@ def sales_series(
 
     Pass those dates as ``calendar`` when they are known without another pass over the rows.
     """
-    dates = date_array(observed_dates(sales) if calendar is None else calendar)
-    series = gather_days(daily_unit_sales(sales, promotion), UNIT)
-    return fill_days(series.select(unit_key().alias("unit_id"), "*"), dates)
+    measures = {"unit_sales": F.sum, "onpromotion": F.max} if promotion else {"unit_sales": F.sum}
+    rows = sales.withColumn("onpromotion", flag("onpromotion")) if promotion else sales
+    series = to_series(rows, UNIT, measures, observed_dates(sales) if calendar is None else calendar)
+    return series.select(unit_key().alias("unit_id"), "*")
 
 
 def weekly_series(sales: DataFrame) -> DataFrame:
     """Every unit's zero-filled series of weekly sales, and of the days per week on which it sold."""
-    rows = sales.withColumn("week_start", week_start("date"))
-    weekdays_seen = F.bit_or(F.expr("shiftleft(1, weekday(date))"))
-    weekly = rows.groupBy(*UNIT, "week_start").agg(
-        F.sum("unit_sales").alias("unit_sales"), F.bit_count(weekdays_seen).alias("sale_dates")
-    )
-    series = gather_days(weekly, UNIT, "week_start").select(unit_key().alias("unit_id"), "*")
-    return fill_days(series, date_array(observed_dates(rows, "week_start")))
+    weekday_bit = F.expr("shiftleft(1, weekday(date))")
+    rows = sales.withColumns({"week_start": week_start("date"), "sale_dates": weekday_bit})
+    measures = {"unit_sales": F.sum, "sale_dates": lambda bits: F.bit_count(F.bit_or(bits))}
+    series = to_series(rows, UNIT, measures, observed_dates(rows, "week_start"))
+    return series.select(unit_key().alias("unit_id"), "*")
 
 
-def with_sale_gaps(sales: DataFrame) -> DataFrame:
-    """Add ``previous_sell``, the date of the unit's previous row, and ``date_delta``, the gap.
+def with_sale_gaps(sales: DataFrame, hot_rows: int = HOT_UNIT_ROWS) -> DataFrame:
+    """Add ``previous_sell``, the date of the unit's previous row by date and ``id``, and ``date_delta``.
 
-    Rows are ordered by date and ``id``. Only the first row of a day looks back to another date, so
-    the window runs over one row per day, and its result returns through the unique ``id``. A unit
-    with a great many repeated rows thus never sits in one task.
+    A window does this for ordinary units. It would put a unit of more than ``hot_rows`` rows into
+    one task, so such units take a longer way that spreads them out.
     """
+    hot_units = sized(sales.groupBy(*UNIT).count().where(F.col("count") > hot_rows).select(*UNIT))
+    in_order = Window.partitionBy(*UNIT).orderBy("date", "id")
+    ordinary = lookup(sales, hot_units, UNIT, "left_anti")
+    rows = ordinary.withColumn("previous_sell", F.lag("date").over(in_order))
+    if not hot_units.isEmpty():
+        rows = rows.unionByName(_previous_sell_by_day(lookup(sales, hot_units, UNIT, "left_semi")))
+    return rows.withColumn("date_delta", F.datediff("date", "previous_sell"))
+
+
+def _previous_sell_by_day(sales: DataFrame) -> DataFrame:
+    """Only the first row of a day looks back to another date, and its unique ``id`` finds it again."""
     by_date = Window.partitionBy(*UNIT).orderBy("date")
     day_openers = (
         sales.groupBy(*UNIT, "date")
@@ -68,8 +81,4 @@ def with_sale_gaps(sales: DataFrame) -> DataFrame:
         .select("id", F.struct(F.lag("date").over(by_date).alias("date")).alias("_previous"))
     )
     previous = F.when(F.col("_previous").isNull(), F.col("date")).otherwise(F.col("_previous.date"))
-    return (
-        sales.join(day_openers, "id", "left")
-        .withColumns({"previous_sell": previous, "date_delta": F.datediff("date", previous)})
-        .drop("_previous")
-    )
+    return sales.join(day_openers, "id", "left").withColumn("previous_sell", previous).drop("_previous")

@@ -13,36 +13,24 @@ from shelfcast.functions.errors import (
 )
 from shelfcast.functions.values import flag, is_finite
 from shelfcast.operators.distribution import MEDIAN, describe
-from shelfcast.operators.history import daily_history, keyed_rows
-from shelfcast.operators.joins import join_by_date, lookup
-from shelfcast.operators.series import observed_dates
-
-
-def scorable_forecasts(forecasts: DataFrame, history: DataFrame) -> DataFrame:
-    """The finite forecasts for units and dates that the history knows.
-
-    Closed days, future days and unknown units have no actual, which is not the same as selling 0.
-    """
-    known = keyed_rows(history)
-    finite = forecasts.where(is_finite("prediction"))
-    on_open_days = join_by_date(finite, observed_dates(known), "left_semi")
-    of_known_units = lookup(on_open_days, known.select("unit_id").distinct(), ["unit_id"], "left_semi")
-    return of_known_units.select(*forecasts.columns)
-
-
-def with_actuals(forecasts: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``actual``: the unit's net sales on the date, or 0 if the history has no row for it."""
-    paired = lookup(forecasts, daily_history(history), ["unit_id", "date"])
-    return paired.select(*forecasts.columns, F.coalesce("unit_sales", F.lit(0.0)).alias("actual"))
+from shelfcast.operators.history import history_dates, history_series
+from shelfcast.operators.joins import join_by_date, lookup, sized
+from shelfcast.operators.series import numbered_dates, observed_dates
+from shelfcast.sources.folders import checkpoint
 
 
 def raw_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
-    """Every scorable forecast, copies and re-runs too, with its actual.
+    """Every finite forecast for a unit and date that the history knows, with its ``actual``.
 
-    Only the history of the dates that were forecast is summed and shuffled.
+    The actual is the unit's net sales on the date, and 0 if it has no row then. Closed days, future
+    days and unknown units have no actual, which is not the same as selling nothing. Each forecast
+    finds its actual by position in its unit's series, which covers only the dates forecast.
     """
-    relevant = join_by_date(history, observed_dates(forecasts), "left_semi")
-    return with_actuals(scorable_forecasts(forecasts, history), relevant)
+    calendar = checkpoint(join_by_date(observed_dates(forecasts), history_dates(history), "inner"))
+    actuals = sized(history_series(history, calendar=calendar).select("unit_id", "unit_sales"))
+    placed = join_by_date(forecasts.where(is_finite("prediction")), numbered_dates(calendar), "inner")
+    actual = F.col("unit_sales")[F.col("position")]
+    return lookup(placed, actuals, ["unit_id"], "inner").select(*forecasts.columns, actual.alias("actual"))
 
 
 def cleaned_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:

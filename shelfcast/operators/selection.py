@@ -1,9 +1,9 @@
 """How actively each unit sells, and which units are stable enough to model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, sized
 from shelfcast.operators.sales import UNIT, sales_series
 from shelfcast.operators.series import observed_dates
 from shelfcast.settings import Stability
@@ -26,24 +26,32 @@ def sale_blocks(sales: DataFrame) -> DataFrame:
 
 def block_dates(blocks: DataFrame) -> DataFrame:
     """The distinct dates marked in any of the blocks."""
-    return (
-        blocks.groupBy("block")
-        .agg(F.bit_or("sold_on").alias("sold_on"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where(F.getbit("sold_on", "bit") == 1)
-        .select(F.date_from_unix_date(F.col("block") * 64 + F.col("bit")).alias("date"))
-    )
+    merged = blocks.groupBy("block").agg(F.bit_or("sold_on").alias("sold_on"))
+    return merged.select(F.explode(_marked_dates()).alias("date"))
+
 
+def activity_from_blocks(blocks: DataFrame, calendar: DataFrame, *further: Column) -> DataFrame:
+    """One row per unit: its total sales, its sale dates and any ``further`` aggregates of its blocks.
 
-def activity_from_blocks(blocks: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per unit: its total sales, its sale dates and the three measures of selection."""
+    The measures of selection are ``mean_gap``, the mean days between sale dates; ``presence``, their
+    share of the calendar; and ``recency_days``, from the last of them to the calendar's end.
+    """
+    summary = F.struct(F.count("*").alias("dates"), F.max("date").alias("newest"))
+    whole = calendar.agg(summary).scalar()
     units = blocks.groupBy(*UNIT).agg(
         F.sum(F.bit_count("sold_on")).alias("sale_dates"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.sum("total_sales").alias("total_sales"),
+        *further,
+    )
+    return units.withColumns(
+        {
+            "mean_gap": F.try_divide(F.datediff("last_date", "first_date"), F.col("sale_dates") - 1),
+            "presence": F.col("sale_dates") / whole["dates"],
+            "recency_days": F.datediff(whole["newest"], "last_date"),
+        }
     )
-    return _with_measures(units, calendar)
 
 
 def activity(sales: DataFrame) -> DataFrame:
@@ -52,27 +60,16 @@ def activity(sales: DataFrame) -> DataFrame:
 
 
 def activity_with_regularity(sales: DataFrame) -> DataFrame:
-    """The measures of selection, and ``gap_variance``: the sample variance of the days between sales.
+    """``activity`` with ``gap_variance``, the sample variance of the days between sale dates."""
+    before = F.lag("last_date").over(Window.partitionBy(*UNIT).orderBy("block"))
+    gaps = F.zip_with("dates", F.array_prepend("dates", F.col("before")), lambda a, b: F.datediff(a, b))
+    squares = F.aggregate(F.array_compact(gaps), F.lit(0.0), lambda total, gap: total + F.pow(gap, 2))
+    blocks = sale_blocks(sales).withColumn("before", before).withColumn("dates", _marked_dates())
+    units = activity_from_blocks(blocks, observed_dates(sales), F.sum(squares).alias("squares"))
 
-    This needs each unit's dates in order. A set of dates is no larger than the calendar.
-    """
-    count = F.size("dates")
-    gaps = F.zip_with(F.slice("dates", 2, count - 1), F.slice("dates", 1, count - 1), F.datediff)
-    squares = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + F.pow(gap, 2))
-    length = F.datediff(F.array_max("dates"), F.array_min("dates"))
-    variance = (squares - F.pow(length, 2) / (count - 1)) / (count - 2)
-    units = (
-        sales.groupBy(*UNIT)
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .select(
-            *UNIT,
-            count.cast("long").alias("sale_dates"),
-            F.array_min("dates").alias("first_date"),
-            F.array_max("dates").alias("last_date"),
-            F.when(count > 2, variance).alias("gap_variance"),
-        )
-    )
-    return _with_measures(units, observed_dates(sales))
+    count, length = F.col("sale_dates") - 1, F.datediff("last_date", "first_date")
+    variance = (F.col("squares") - F.pow(length, 2) / count) / (count - 1)
+    return units.withColumn("gap_variance", F.when(count > 1, variance)).drop("squares")
 
 
 def stability_tests(limits: Stability = Stability()) -> dict[str, Column]:
@@ -95,7 +92,7 @@ def stable_units(units: DataFrame, limits: Stability = Stability()) -> DataFrame
 
 def stable_sales(sales: DataFrame, limits: Stability = Stability()) -> DataFrame:
     """The sales rows of the stable units, unchanged."""
-    return lookup(sales, stable_units(activity(sales), limits), UNIT, "left_semi")
+    return lookup(sales, sized(stable_units(activity(sales), limits)), UNIT, "left_semi")
 
 
 def stable_selection(
@@ -106,7 +103,7 @@ def stable_selection(
     The units and the dates all come from the blocks, so the sales are read only twice in all.
     """
     blocks = checkpoint(sale_blocks(sales))
-    units = stable_units(activity_from_blocks(blocks, block_dates(blocks)), limits)
+    units = sized(stable_units(activity_from_blocks(blocks, block_dates(blocks)), limits))
     calendar = block_dates(lookup(blocks, units, UNIT, "left_semi"))
     return lookup(sales, units, UNIT, "left_semi"), calendar
 
@@ -119,14 +116,7 @@ def stable_series(
     return sales_series(selected, promotion, calendar)
 
 
-def _with_measures(units: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the mean days between sale dates, their share of the calendar, and days since the last."""
-    summary = F.struct(F.count("*").alias("dates"), F.max("date").alias("newest"))
-    whole = calendar.agg(summary).scalar()
-    return units.withColumns(
-        {
-            "mean_gap": F.try_divide(F.datediff("last_date", "first_date"), F.col("sale_dates") - 1),
-            "presence": F.col("sale_dates") / whole["dates"],
-            "recency_days": F.datediff(whole["newest"], "last_date"),
-        }
-    )
+def _marked_dates() -> Column:
+    """The dates whose bits are set in a block, in order."""
+    bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("sold_on", bit) == 1)
+    return F.transform(bits, lambda bit: F.date_from_unix_date(F.col("block") * 64 + bit))

@@ -1,22 +1,27 @@
-"""Series: one row per unit, holding the unit's days in an array.
+"""Series: one row per unit, in which every per-day column is an array as long as the calendar.
 
-Sales are sparse, while lags and labels need a row for every date. Shuffling and sorting that dense
-panel would dominate every job, so the sparse days are gathered per unit first, and zeros are added
-only after the last shuffle. Item and store attributes are then joined once per unit, and "k rows
-earlier" is an array index.
+Sales are sparse, while lags and labels need a value for every date. Shuffling and sorting that dense
+panel would dominate every job, so rows are summed into blocks of days first, and zeros are added only
+after the last shuffle. Item and store attributes are then joined once per unit, and "k rows earlier"
+is an array index.
 
-Days are always summed per unit and date before they are gathered. An array is therefore never
-longer than the calendar, however many raw rows its unit has.
+Blocks have a fixed size and are combined before they are shuffled. However many raw rows a unit has,
+no task receives more of it than a calendar's worth from each task before.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType
 
-DAYS = "days"
+from shelfcast.operators.joins import join_by_date
+from shelfcast.settings import Roles
+
+Aggregate = Callable[[Column], Column]
+
+BLOCK_DATES = 16
 
 
 def observed_dates(rows: DataFrame, date: str = "date") -> DataFrame:
@@ -24,46 +29,62 @@ def observed_dates(rows: DataFrame, date: str = "date") -> DataFrame:
     return rows.select(date).distinct()
 
 
+def last_dates(calendar: DataFrame, count: int) -> DataFrame:
+    """The newest dates of a calendar."""
+    (date,) = calendar.columns
+    return calendar.orderBy(F.desc(date)).limit(count)
+
+
 def date_array(calendar: DataFrame) -> Column:
     """A calendar as one ascending array, usable as a constant in any other DataFrame."""
+    return _in_one_row(calendar).scalar()
+
+
+def numbered_dates(calendar: DataFrame) -> DataFrame:
+    """Each date of a calendar with its ``position``, counted from 0."""
     (date,) = calendar.columns
-    return calendar.agg(F.sort_array(F.collect_set(date))).scalar()
+    return _in_one_row(calendar).select(F.posexplode(date).alias("position", date))
 
 
-def gather_days(daily: DataFrame, keys: Sequence[str], date: str = "date") -> DataFrame:
-    """Turn one row per unit and date into one row per unit, its days in no particular order.
+def to_series(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Aggregate], calendar: DataFrame
+) -> DataFrame:
+    """One row per unit, with the calendar's dates and one array of the same length per measure.
 
-    Columns other than the keys and the date are the day's measures. A row without a date adds its
-    unit but no day. The partition count is fixed because adaptive execution would merge partitions
-    by their sparse size, not knowing how much they are about to grow.
-    """
-    measures = [
-        F.coalesce(field.name, _zero(field)).alias(field.name)
-        for field in daily.schema
-        if field.name not in (*keys, date)
-    ]
-    day = F.when(F.col(date).isNotNull(), F.struct(date, *measures))
-    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return daily.repartition(partitions, *keys).groupBy(*keys).agg(F.collect_list(day).alias(DAYS))
-
-
-def fill_days(series: DataFrame, dates: Column) -> DataFrame:
-    """Add a day of zeros for each of the dates that a unit lacks, and put its days in order."""
-    date, *measures = _day_fields(series)
-    zeros = [_zero(field).alias(field.name) for field in measures]
-    idle_dates = F.array_except("_dates", F.col(DAYS)[date.name])
-    idle_days = F.transform(idle_dates, lambda idle: F.struct(idle.alias(date.name), *zeros))
-    filled = F.sort_array(F.concat(DAYS, idle_days))
-    return series.withColumn("_dates", dates).withColumn(DAYS, filled).drop("_dates")
-
-
-def to_panel(series: DataFrame) -> DataFrame:
-    """One row per unit and day.
-
-    Filled series are never empty. The outer form only keeps Spark from building each array a second
-    time to check that.
+    ``measures`` says how the rows of a unit and date combine in each column; a date without any
+    gives 0. A row dated outside the calendar adds its unit but no value.
+
+    The partition count is fixed because adaptive execution would merge partitions by their compact
+    size, not knowing how much they are about to grow.
     """
-    return series.select(*_unit_columns(series), F.inline_outer(DAYS))
+    (date,) = calendar.columns
+    places = numbered_dates(calendar).selectExpr(
+        f"`{date}`", f"int(position / {BLOCK_DATES}) AS _block", f"position % {BLOCK_DATES} AS _slot"
+    )
+
+    def block_of(name: str) -> Column:
+        slots = (F.expr(f"if(_slot = {slot}, `{name}`, NULL)") for slot in range(BLOCK_DATES))
+        return F.array(*(F.coalesce(measures[name](slot), zero) for slot in slots)).alias(name)
+
+    def whole(name: str) -> Column:
+        idle = F.array_repeat(zero, BLOCK_DATES)
+        numbers = F.sequence(zero, (F.size(date) / BLOCK_DATES).cast("int"))
+        parts = F.transform(numbers, lambda number: F.coalesce(F.col("_blocks")[number][name], idle))
+        return F.slice(F.flatten(parts), 1, F.size(date)).alias(name)
+
+    zero = F.lit(0)
+    entry = F.when(F.col("_block").isNotNull(), F.struct("_block", F.struct(*measures)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        join_by_date(rows, places, date=date)
+        .groupBy(*keys, "_block")
+        .agg(*map(block_of, measures))
+        .repartition(partitions, *keys)
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_blocks"))
+        .withColumn(date, date_array(calendar))
+        .select(*keys, date, *map(whole, measures))
+    )
 
 
 @dataclass(frozen=True, order=True)
@@ -84,53 +105,34 @@ class Span:
         return F.expr(f"get({self.name}, {distance - self.nearest})")
 
 
-def last_positions(count: Column | int) -> Column:
-    """The places, counted from 0, of a series' last days; of all its days if it has fewer."""
-    length = F.size(DAYS)
-    return F.sequence(F.greatest(length - count, F.lit(0)), length - 1)
-
-
-def all_positions() -> Column:
-    """The places of all days of a series."""
-    return F.sequence(F.lit(0), F.size(DAYS) - 1)
-
-
-def to_panel_with_spans(
-    series: DataFrame, value: str, spans: Iterable[Span], positions: Column | None = None
+def to_panel(
+    series: DataFrame, spans: Collection[Span] = (), value: str = Roles.value, last: int | None = None
 ) -> DataFrame:
-    """One row per unit and day, with one array column of neighbouring values per span.
+    """One row per unit and date, with one array column of neighbouring ``value``s per span.
 
-    ``positions`` limits the output to some of each unit's days; they still see the whole series.
+    With ``last``, only that many of each unit's newest rows are made; they still see the whole series.
     """
-    values = F.col(DAYS)[value]
+    daily = [field.name for field in series.schema if isinstance(field.dataType, ArrayType)]
     position = F.col("_position")
+    remaining = F.size(daily[0]) - position
 
     def neighbours(span: Span) -> Column:
-        source, own_place = (
-            ("_forward", position + 1) if span.ahead else ("_backward", F.size(DAYS) - position)
-        )
+        source, own_place = (value, position + 1) if span.ahead else ("_reversed", remaining)
         length = span.farthest - span.nearest + 1
         return F.slice(source, own_place + span.nearest, length).alias(span.name)
 
-    day = F.col(DAYS)[position]
-    return (
-        series.withColumns({"_forward": values, "_backward": F.reverse(values)})
-        .withColumn("_position", F.explode(all_positions() if positions is None else positions))
-        .select(
-            *_unit_columns(series),
-            *(day[field.name].alias(field.name) for field in _day_fields(series)),
-            *(neighbours(span) for span in sorted(spans)),
-        )
+    rows = series.withColumn("_reversed", F.reverse(value)) if spans else series
+    rows = rows.select("*", F.posexplode(daily[0]).alias("_position", "_first"))
+    if last is not None:
+        rows = rows.where(remaining <= last)
+    return rows.select(
+        *(name for name in series.columns if name not in daily),
+        F.col("_first").alias(daily[0]),
+        *(F.col(name)[position].alias(name) for name in daily[1:]),
+        *map(neighbours, sorted(spans)),
     )
 
 
-def _unit_columns(series: DataFrame) -> list[str]:
-    return [name for name in series.columns if name != DAYS]
-
-
-def _day_fields(series: DataFrame) -> list[StructField]:
-    return series.schema[DAYS].dataType.elementType.fields
-
-
-def _zero(field: StructField) -> Column:
-    return F.lit(0).cast(field.dataType)
+def _in_one_row(calendar: DataFrame) -> DataFrame:
+    (date,) = calendar.columns
+    return calendar.agg(F.sort_array(F.collect_set(date)).alias(date))

@@ -7,7 +7,7 @@ all count. Unless a job says otherwise, forecasts are first raised to 0 and made
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.errors import absolute_error, clean_forecast, error_summary, wape
+from shelfcast.functions.errors import absolute_error, error_summary, wape
 from shelfcast.functions.values import TINY
 from shelfcast.operators.distribution import describe, sketch_percentiles
 from shelfcast.operators.joins import lookup
@@ -15,9 +15,7 @@ from shelfcast.operators.scoring import (
     cleaned_pairs,
     percentage_error_report,
     raw_pairs,
-    scorable_forecasts,
     unguarded_error_report,
-    with_actuals,
 )
 from shelfcast.sources.folders import checkpoint
 from shelfcast.sources.tables import read_table
@@ -93,14 +91,10 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_unit_traces(spark: SparkSession, data_dir: str, units: int = 5, seed: int = 42) -> DataFrame:
     """All forecasts and actuals of a few units, drawn by hash so that the draw can be repeated."""
-    log, history = _log_and_history(spark, data_dir)
-    forecasts = scorable_forecasts(log, history)
+    pairs = _pairs(spark, data_dir)
     ticket = F.md5(F.concat(F.lit(str(seed)), "unit_id"))
-    drawn = forecasts.select("unit_id").distinct().orderBy(ticket, "unit_id").limit(units)
-    traces = with_actuals(
-        forecasts.join(drawn, "unit_id", "left_semi"), history.join(drawn, "unit_id", "left_semi")
-    )
-    return traces.select(*FORECAST, "actual", clean_forecast().alias("prediction"))
+    drawn = pairs.select("unit_id").distinct().orderBy(ticket, "unit_id").limit(units)
+    return pairs.join(drawn, "unit_id", "left_semi").select(*FORECAST, "actual", "prediction")
 
 
 def best_model_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:

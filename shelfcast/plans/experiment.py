@@ -16,7 +16,7 @@ from shelfcast.operators.folds import split_rows
 from shelfcast.operators.sales import UNIT, drop_returns, sales_series
 from shelfcast.operators.scoring import percentage_error_report
 from shelfcast.operators.selection import stable_sales
-from shelfcast.operators.series import DAYS, gather_days, observed_dates, to_panel
+from shelfcast.operators.series import observed_dates, to_panel, to_series
 from shelfcast.plans.features import build_enriched_features
 from shelfcast.plans.forecasting import TRIAL_BOOSTING
 from shelfcast.settings import FeatureSettings, FoldSettings, Stability
@@ -88,9 +88,10 @@ def run_experiment_end_to_end(
         return to_panel(with_stores(with_products(series, products.rows), stores.rows))
 
     def add_features() -> DataFrame:
-        gathered = gather_days(panel.rows, ["unit_id", *UNIT, *CATEGORIES, GROUP])
-        series = gathered.withColumn(DAYS, F.sort_array(DAYS))
-        return enriched_features(series, observed_dates(panel.rows), events.rows, *shape)
+        calendar = observed_dates(panel.rows)
+        daily = {"unit_sales": F.sum, "onpromotion": F.max}
+        series = to_series(panel.rows, ["unit_id", *UNIT, *CATEGORIES, GROUP], daily, calendar)
+        return enriched_features(series, calendar, events.rows, *shape)
 
     def forecasts_of(learner: Learner) -> DataFrame:
         with scratch_folder(spark) as work_dir:

@@ -21,7 +21,7 @@ from shelfcast.operators.joins import join_by_date
 from shelfcast.operators.profiling import aggregate_to_rows
 from shelfcast.operators.sales import daily_unit_sales
 from shelfcast.operators.selection import activity, stable_sales, stable_series, stable_units
-from shelfcast.operators.series import DAYS, to_panel
+from shelfcast.operators.series import to_panel
 from shelfcast.plans.inputs import read_demand
 from shelfcast.settings import Stability
 from shelfcast.sources.tables import read_table
@@ -177,8 +177,8 @@ def _groups_by_median(series: DataFrame, attributes: Sequence[str]) -> DataFrame
     """Describe the panel by each attribute. The ranking sees only one summary row per group."""
     keys = ["group_kind", "group_value"]
     members = (
-        series.select(DAYS, *(F.col(name).cast("string") for name in attributes))
-        .unpivot(DAYS, list(attributes), *keys)
+        series.select("unit_sales", *(F.col(name).cast("string") for name in attributes))
+        .unpivot("unit_sales", list(attributes), *keys)
         .dropna(subset=["group_value"])
     )
     summary = describe(to_panel(members), keys, "unit_sales")

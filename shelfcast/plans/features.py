@@ -22,7 +22,7 @@ from shelfcast.operators.features import (
 from shelfcast.operators.history import history_series, keyed_rows
 from shelfcast.operators.holidays import with_holiday_distances
 from shelfcast.operators.selection import stable_series
-from shelfcast.operators.series import last_positions, observed_dates, to_panel
+from shelfcast.operators.series import observed_dates, to_panel
 from shelfcast.plans.inputs import read_demand, read_history_series
 from shelfcast.settings import FeatureSettings, FoldSettings, Stability
 from shelfcast.sources.folders import checkpoint, output_folder
@@ -102,7 +102,7 @@ def build_enriched_features(
     """The backtests' table: the stable panel with items, stores, promotions, holidays and labels."""
     series = _modelled_series(spark, data_dir, limits)
     events = read_table(spark, data_dir, "holiday_events")
-    # Every filled series has the whole calendar, so any one of them gives it.
+    # Every series has the whole calendar, so any one of them gives it.
     return enriched_features(series, to_panel(series.limit(1)).select("date"), events, windows, horizons)
 
 
@@ -121,7 +121,7 @@ def forecast_rows(
     """Exactly what the demand model forecasts from: those inputs on the rows that have no label."""
     inputs = DemandInputs(features)
     series = inputs.latest_series(read_table(spark, data_dir, "unit_history"), features.horizon)
-    rows = featurize(series, inputs.features, positions=last_positions(features.horizon))
+    rows = featurize(series, inputs.features, last=features.horizon)
     return impute(rows, inputs.names)
 
 

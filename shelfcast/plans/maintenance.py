@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import Features, featurize, labels, lags, rolling_means, year_ago
-from shelfcast.operators.history import daily_history
+from shelfcast.operators.history import daily_history, history_series
 from shelfcast.operators.refresh import feature_changes
-from shelfcast.operators.series import date_array, fill_days, gather_days, observed_dates
 from shelfcast.operators.updates import DAY_KEY, FORECAST_KEY, latest_forecasts, latest_updates
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.folders import child, output_folder
@@ -40,9 +39,7 @@ def refresh_features_after_updates(
     numbers = ", ".join(f"{name} DOUBLE" for name in ("unit_sales", *features.columns))
     table = KeyedTable(spark, child(folder, "features"), f"unit_id STRING, date DATE, {numbers}", DAY_KEY)
     if not table.exists():
-        days = _present(history).select(*DAY_KEY, "unit_sales")
-        series = fill_days(gather_days(days, ["unit_id"]), date_array(observed_dates(days)))
-        table.replace(featurize(series, features))
+        table.replace(featurize(history_series(_present(history)), features))
 
     updates = read_table(spark, data_dir, "history_updates")
     history.merge(updates)

@@ -10,6 +10,9 @@ SESSION_OPTIONS = {
     # Lookups leave it to adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs build hundreds of expressions and generated classes; keep both cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the number of units, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -8,10 +8,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -76,11 +76,11 @@ def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
-def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``checkpoint``, and the number of rows, counted in the same pass."""
+def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint``, and the value of an aggregate over the rows, taken in the same pass."""
     observation = Observation()
-    kept = checkpoint(rows.observe(observation, F.count("*").alias("rows")))
-    return kept, observation.get["rows"]
+    kept = checkpoint(rows.observe(observation, measure.alias("measure")))
+    return kept, observation.get["measure"]
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:

@@ -8,7 +8,7 @@ from shelfcast.functions.values import finite_sum, zero_if_tiny
 from shelfcast.operators.features import featurize, lags, rolling_means, rolling_nonzero_shares
 from shelfcast.operators.history import keyed_rows, recent_series
 from shelfcast.operators.scoring import cleaned_pairs
-from shelfcast.operators.series import DAYS, last_positions, to_panel
+from shelfcast.operators.series import to_panel
 from shelfcast.operators.updates import DAY_KEY, latest_updates, summed_by
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.folders import child, output_folder
@@ -58,7 +58,7 @@ def stream_latest_features(
     table = KeyedTable(
         spark,
         child(output_folder(spark, output_dir), "recent_series"),
-        f"unit_id STRING, {DAYS} ARRAY<STRUCT<date: DATE, unit_sales: DOUBLE>>",
+        "unit_id STRING, date ARRAY<DATE>, unit_sales ARRAY<DOUBLE>",
         ["unit_id"],
     )
 
@@ -67,7 +67,7 @@ def stream_latest_features(
         table.replace(recent_series(rows, features.rows_back + 1), batch_id)
 
     for_each_batch(read_stream(spark, data_dir, "unit_history", files_per_batch), table.path, advance)
-    return featurize(table.read(), features, positions=last_positions(1))
+    return featurize(table.read(), features, last=1)
 
 
 def stream_history_upserts(

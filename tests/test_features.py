@@ -20,7 +20,7 @@ from shelfcast.operators.features import (
 )
 from shelfcast.operators.history import history_series, recent_series
 from shelfcast.operators.holidays import holiday_distances, with_holiday_count
-from shelfcast.operators.series import last_positions, to_panel
+from shelfcast.operators.series import to_panel
 from shelfcast.plans.features import build_enriched_features, build_feature_matrix, calendar_features
 from shelfcast.settings import FeatureSettings, Roles
 from shelfcast.sources.tables import SCHEMAS
@@ -93,7 +93,7 @@ def test_rolling_statistics_match_numpy_at_any_sales_level(spark, level):
 
 
 def test_a_window_may_span_more_than_a_year(spark):
-    result = featurize(series_of(spark, range(401)), rolling_statistics([400]), positions=last_positions(3))
+    result = featurize(series_of(spark, range(401)), rolling_statistics([400]), last=3)
     assert tuples(result, "unit_sales_roll_mean_w400") == [(None,), (199.5,), (200.5,)]
 
 

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from shelfcast.jobs import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_options
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -27,3 +27,21 @@ def test_job_matches_sql(spark, request, tables, name):
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in UNWANTED_NODES if node in plan]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("build_enriched_features", "category_target_encoding", "forecasts_with_actuals", "sale_gaps"),
+        *("refresh_features_after_updates", "sales_with_store_traffic", "unit_activity_histograms"),
+    ],
+)
+def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
+    unusual = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        "spark.sql.ansi.enabled": "false",
+    }
+    with session_options(spark, unusual):
+        assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.jobs import all_jobs
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, sized
 from tests.support import final_plan, session_options
 
 JOBS = all_jobs()
@@ -29,10 +29,17 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
         assert sum(found for _, found, _ in result.collect()) == 300_000
 
 
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_a_computed_table_is_broadcast_only_if_measured_small(spark, length, join):
+    table = spark.range(100).withColumn("values", F.array_repeat(F.col("id"), length))
+    result = lookup(spark.range(1000), sized(table), ["id"], "inner").select(F.get("values", "id"))
+    assert join in final_plan(result)
+
+
 @pytest.mark.parametrize("name", ["densify_panel", "promotion_panel", "build_feature_matrix"])
 def test_dense_rows_are_never_shuffled_or_sorted(spark, small_dir, name):
     plan = final_plan(JOBS[name](spark, small_dir))
-    dense_part, sparse_part = plan.split("Generate ")
+    dense_part, sparse_part = plan.split("Generate ", 1)
     assert "Exchange" not in dense_part and "Sort " not in plan and "Window" not in plan
     assert len(re.findall(r"Exchange hashpartitioning\((?:unit_id|item_nbr)", sparse_part)) == 2
 

@@ -3,10 +3,12 @@ import datetime as dt
 import pytest
 
 from shelfcast.operators.folds import fold_calendar, fold_roles
+from shelfcast.operators.sales import with_sale_gaps
 from shelfcast.operators.selection import activity, block_dates, sale_blocks, stability_tests
+from shelfcast.plans.inputs import read_demand
 from shelfcast.plans.selection import select_stable_sales
 from shelfcast.settings import FoldSettings, Stability
-from tests.support import day, tuples, write_tables
+from tests.support import assert_same_rows, day, tuples, write_tables
 
 
 def sales_of(spark, dates_by_item):
@@ -41,6 +43,12 @@ def test_blocks_give_back_their_dates_on_both_sides_of_1970(spark):
     assert tuples(block_dates(sale_blocks(sales_of(spark, {1: dates, 2: dates[:3]})))) == [*zip(dates)]
 
 
+@pytest.mark.parametrize("hot_rows", [0, 600])
+def test_hot_units_get_the_same_gaps_as_ordinary_ones(spark, awkward_dir, hot_rows):
+    sales = read_demand(spark, awkward_dir)
+    assert_same_rows(with_sale_gaps(sales, hot_rows), with_sale_gaps(sales))
+
+
 def test_other_thresholds_replace_the_stored_selection(spark, tmp_path):
     rows = [(n, day(n), 1, 1, 1.0, None) for n in range(10)]
     rows += [(10 + n, day(n), 1, 2, 1.0, None) for n in range(0, 10, 3)]
