@@ -43,6 +43,11 @@ def zero_if_tiny(value: Column) -> Column:
     return F.when(F.abs(value) < TINY, 0.0).otherwise(value)
 
 
+def net_sum(value: Column | str) -> Column:
+    """Aggregate: the sum, without floating-point residue where the values cancel."""
+    return zero_if_tiny(F.sum(value))
+
+
 def flag(value: Column | str) -> Column:
     """1 for true; 0 for false and for unknown."""
     return F.when(as_column(value), 1).otherwise(0)

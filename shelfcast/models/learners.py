@@ -30,9 +30,9 @@ VECTOR = "features"
 # MLlib takes no missing values. This one lies below any real feature, so one split sets it apart.
 MISSING = -999.0
 
-# Every tree level is a Spark job. Smaller tasks than this cost more to schedule than to run, and
-# larger ones strain an executor's cache.
-MIN_ROWS_PER_TASK = 5_000
+# Scheduling one more task for a tree level takes about as long as processing this many rows.
+TASK_COST_IN_ROWS = 7_500
+# More rows than this in one task strain an executor's cache.
 MAX_ROWS_PER_TASK = 500_000
 
 CONCURRENT_FITS = 8
@@ -104,6 +104,9 @@ class Forest:
 
 Learner = Boosting | Forest
 
+# A few trees with long steps, for a first look that takes seconds rather than most of an hour.
+TRIAL_BOOSTING = Boosting(rounds=10)
+
 
 def impute(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Make the input columns doubles, with ``MISSING`` in place of null."""
@@ -133,11 +136,16 @@ def labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(F.col(label).isNotNull())
 
 
-def training_partitions(spark: SparkSession, row_count: int) -> int:
-    """How many tasks should share a fit. Settings decide, so every run splits the rows alike."""
-    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = min(parallelism, row_count // MIN_ROWS_PER_TASK)
-    return max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK), 1)
+def deal_out(rows: DataFrame, training_rows: int, *key: str) -> DataFrame:
+    """Spread the rows over the tasks of a fit, in the order of a unique key.
+
+    MLlib draws its samples task by task. The layout therefore depends on the data alone, which makes
+    the same rows give the same model on any cluster. A square root of the size balances the cost of
+    scheduling tasks against the work in each.
+    """
+    balanced = int(math.sqrt(training_rows / TASK_COST_IN_ROWS) + 0.5)
+    tasks = max(balanced, math.ceil(training_rows / MAX_ROWS_PER_TASK), 1)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 def side_by_side(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import as_column
 from shelfcast.operators.joins import lookup
 from shelfcast.settings import require
-from shelfcast.sources.folders import measured_checkpoint
+from shelfcast.sources.folders import checkpoint
 
 DECILES = (10, 20, 30, 40, 50, 60, 70, 80, 90)
 QUARTILES = (25, 50, 75)
@@ -46,11 +46,11 @@ def describe(
     """
     require(all(0 <= percent <= 100 for percent in percents), "percents lie between 0 and 100")
     totals = totals or {}
-    counts, distinct_values = measured_checkpoint(_value_counts(rows, keys, value, totals), F.count("*"))
+    counts = checkpoint(_value_counts(rows, keys, value, totals))
     moments = _moments() + [F.sum(name).alias(name) for name in totals]
     percentiles = [_percentile(percent) for percent in percents]
 
-    if distinct_values <= direct_limit:
+    if counts.count() <= direct_limit:
         group = Window.partitionBy("_group")
         size = F.sum("_weight").over(group)
         values = counts.withColumns(

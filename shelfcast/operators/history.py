@@ -3,10 +3,10 @@
 Returns count as negative sales, and rows of the same unit and date add up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import finite_or_null, finite_sum, zero_if_tiny
+from shelfcast.functions.values import finite_or_null, finite_sum, net_sum, zero_if_tiny
 from shelfcast.operators.series import last_dates, observed_dates, to_series
 from shelfcast.settings import Roles
 
@@ -33,13 +33,9 @@ def history_series(
     """Every unit's zero-filled series of net sales, over the history's dates or those given."""
     rows = keyed_rows(history, roles).withColumn(roles.value, finite_or_null(roles.value))
     calendar = history_dates(history, roles) if calendar is None else calendar
-    return to_series(rows, [roles.unit], {roles.value: _net_sum}, calendar)
+    return to_series(rows, [roles.unit], {roles.value: net_sum}, calendar)
 
 
 def recent_series(history: DataFrame, length: int, roles: Roles = Roles()) -> DataFrame:
     """The series over only the last ``length`` dates. Units idle for all of them are still there."""
     return history_series(history, roles, last_dates(history_dates(history, roles), length))
-
-
-def _net_sum(quantity: Column) -> Column:
-    return zero_if_tiny(F.sum(quantity))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from shelfcast.sources.folders import measured_checkpoint
+from shelfcast.sources.folders import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -33,9 +33,10 @@ def sized(table: DataFrame) -> DataFrame:
     Spark can only guess how large an aggregate is, and while it finds out it already shuffles the
     other side. With the size known, a small table is broadcast at once and a large one never is.
     """
-    kept, size = measured_checkpoint(table, F.sum(sum(map(_bytes_of, table.schema))))
+    kept = checkpoint(table)
+    size = kept.agg(F.sum(sum(map(_bytes_of, kept.schema)))).first()[0] or 0
     allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return kept.hint("broadcast" if allowed and (size or 0) <= BROADCAST_LIMIT_BYTES else "merge")
+    return kept.hint("broadcast" if allowed and size <= BROADCAST_LIMIT_BYTES else "merge")
 
 
 def join_by_date(

@@ -8,9 +8,10 @@ around it look at, in every unit. Both are decided on the calendar alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import net_sum
 from shelfcast.operators.features import Features, evaluate
 from shelfcast.operators.joins import join_by_date
-from shelfcast.operators.series import date_array, observed_dates, to_panel, to_series
+from shelfcast.operators.series import date_array, observed_dates, spread, to_panel, to_series
 from shelfcast.sources.folders import checkpoint
 
 
@@ -54,7 +55,8 @@ def _stale_rows(
     )
     hit = join_by_date(readers, observed_dates(restated), "left_semi").select("reader")
     needed = observed_dates(readers.join(hit.union(shifted), "reader", "left_semi"))
-    marks = join_by_date(restated, readers, "inner").select(
+    restated_days = spread(restated.select("unit_id", "date").distinct(), ["unit_id"])
+    marks = join_by_date(restated_days, readers, "inner").select(
         "unit_id", F.col("reader").alias("date"), F.lit(1).alias("restated")
     )
     rows = (
@@ -62,7 +64,8 @@ def _stale_rows(
         .unionByName(marks, allowMissingColumns=True)
         .unionByName(units.select("unit_id"), allowMissingColumns=True)
     )
-    series = to_series(rows, ["unit_id"], {"unit_sales": F.sum, "restated": F.max}, calendar.select("date"))
+    measures = {"unit_sales": net_sum, "restated": F.max}
+    series = to_series(rows, ["unit_id"], measures, calendar.select("date"))
     panel = to_panel(series.hint("merge").join(units, "unit_id"), features.spans)
     is_stale = (F.col("restated") == 1) | F.col("was_listed").isNull() | F.col("shifted")
     return evaluate(join_by_date(panel, shifted.withColumn("shifted", F.lit(True))).where(is_stale), features)

@@ -81,4 +81,4 @@ def _previous_sell_by_day(sales: DataFrame) -> DataFrame:
         .select("id", F.struct(F.lag("date").over(by_date).alias("date")).alias("_previous"))
     )
     previous = F.when(F.col("_previous").isNull(), F.col("date")).otherwise(F.col("_previous.date"))
-    return sales.join(day_openers, "id", "left").withColumn("previous_sell", previous).drop("_previous")
+    return lookup(sales, sized(day_openers), ["id"]).withColumn("previous_sell", previous).drop("_previous")

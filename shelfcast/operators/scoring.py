@@ -1,18 +1,10 @@
-"""Forecasts beside what really sold, and the error measures that need an exact median."""
-
-from collections.abc import Sequence
+"""Pair logged forecasts with what really sold."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.errors import (
-    absolute_error,
-    clean_forecast,
-    percentage_error,
-    unguarded_percentage_error,
-)
-from shelfcast.functions.values import flag, is_finite
-from shelfcast.operators.distribution import MEDIAN, describe
+from shelfcast.functions.errors import clean_forecast, percentage_error
+from shelfcast.functions.values import is_finite
 from shelfcast.operators.history import history_dates, history_series
 from shelfcast.operators.joins import join_by_date, lookup, sized
 from shelfcast.operators.series import numbered_dates, observed_dates
@@ -41,37 +33,3 @@ def cleaned_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
         .withColumn("prediction", clean_forecast("raw_prediction"))
         .withColumn("ape", percentage_error())
     )
-
-
-def percentage_error_report(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, ``actual_total``, ``wape``, and the mean and median percentage error."""
-    totals = {"error_total": absolute_error(), "actual_total": F.col("actual")}
-    return describe(pairs, keys, percentage_error(), MEDIAN, totals).select(
-        *keys,
-        "n",
-        "actual_total",
-        F.try_divide("error_total", "actual_total").alias("wape"),
-        F.col("mean").alias("mape"),
-        F.col("p50").alias("median_ape"),
-    )
-
-
-def unguarded_error_report(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, ``actual_total``, ``wape``, ``mae`` and the unguarded ``median_ape``.
-
-    That median can be infinite, and one exact hit on an actual of 0 leaves it undefined.
-    """
-    error = unguarded_percentage_error()
-    totals = {
-        "error_total": absolute_error(),
-        "actual_total": F.col("actual"),
-        "undefined": flag(error.isNull()),
-    }
-    return describe(pairs, keys, F.coalesce(error, absolute_error()), MEDIAN, totals).select(
-        *keys,
-        "n",
-        "actual_total",
-        F.try_divide("error_total", "actual_total").alias("wape"),
-        F.try_divide("error_total", "n").alias("mae"),
-        F.when(F.col("undefined") == 0, F.col("p50")).alias("median_ape"),
-    )

@@ -46,6 +46,15 @@ def numbered_dates(calendar: DataFrame) -> DataFrame:
     return _in_one_row(calendar).select(F.posexplode(date).alias("position", date))
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to be exploded.
+
+    The partition count is given because adaptive execution would otherwise merge partitions by their
+    present size, not knowing how much they will grow.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def to_series(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Aggregate], calendar: DataFrame
 ) -> DataFrame:
@@ -53,37 +62,23 @@ def to_series(
 
     ``measures`` says how the rows of a unit and date combine in each column; a date without any
     gives 0. A row dated outside the calendar adds its unit but no value.
-
-    The partition count is fixed because adaptive execution would merge partitions by their compact
-    size, not knowing how much they are about to grow.
     """
     (date,) = calendar.columns
     places = numbered_dates(calendar).selectExpr(
         f"`{date}`", f"int(position / {BLOCK_DATES}) AS _block", f"position % {BLOCK_DATES} AS _slot"
     )
-
-    def block_of(name: str) -> Column:
-        slots = (F.expr(f"if(_slot = {slot}, `{name}`, NULL)") for slot in range(BLOCK_DATES))
-        return F.array(*(F.coalesce(measures[name](slot), zero) for slot in slots)).alias(name)
-
-    def whole(name: str) -> Column:
-        idle = F.array_repeat(zero, BLOCK_DATES)
-        numbers = F.sequence(zero, (F.size(date) / BLOCK_DATES).cast("int"))
-        parts = F.transform(numbers, lambda number: F.coalesce(F.col("_blocks")[number][name], idle))
-        return F.slice(F.flatten(parts), 1, F.size(date)).alias(name)
-
-    zero = F.lit(0)
-    entry = F.when(F.col("_block").isNotNull(), F.struct("_block", F.struct(*measures)))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    blocks = (
         join_by_date(rows, places, date=date)
         .groupBy(*keys, "_block")
-        .agg(*map(block_of, measures))
-        .repartition(partitions, *keys)
+        .agg(*(_block_of(name, aggregate) for name, aggregate in measures.items()))
+    )
+    entry = F.when(F.col("_block").isNotNull(), F.struct("_block", F.struct(*measures)))
+    return (
+        spread(blocks, keys)
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("_blocks"))
         .withColumn(date, date_array(calendar))
-        .select(*keys, date, *map(whole, measures))
+        .select(*keys, date, *(_end_to_end(name, F.size(date)) for name in measures))
     )
 
 
@@ -133,6 +128,20 @@ def to_panel(
     )
 
 
+def _block_of(measure: str, aggregate: Aggregate) -> Column:
+    """Aggregate: the measure's value for each date of a block, as an array."""
+    slots = (F.expr(f"if(_slot = {slot}, `{measure}`, NULL)") for slot in range(BLOCK_DATES))
+    return F.array(*(F.coalesce(aggregate(slot), F.lit(0)) for slot in slots)).alias(measure)
+
+
+def _end_to_end(measure: str, length: Column) -> Column:
+    """A unit's blocks of the measure in order, with zeros for the blocks in which it has no row."""
+    idle = F.array_repeat(F.lit(0), BLOCK_DATES)
+    numbers = F.sequence(F.lit(0), (length / BLOCK_DATES).cast("int"))
+    blocks = F.transform(numbers, lambda number: F.coalesce(F.col("_blocks")[number][measure], idle))
+    return F.slice(F.flatten(blocks), 1, length).alias(measure)
+
+
 def _in_one_row(calendar: DataFrame) -> DataFrame:
     (date,) = calendar.columns
     return calendar.agg(F.sort_array(F.collect_set(date)).alias(date))

@@ -4,20 +4,12 @@ A forecast is scored if it is finite and the history knows its unit and its date
 all count. Unless a job says otherwise, forecasts are first raised to 0 and made whole numbers.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.errors import absolute_error, error_summary, wape
-from shelfcast.functions.values import TINY
+from shelfcast.operators import accuracy
 from shelfcast.operators.distribution import describe, sketch_percentiles
-from shelfcast.operators.joins import lookup
-from shelfcast.operators.scoring import (
-    cleaned_pairs,
-    percentage_error_report,
-    raw_pairs,
-    unguarded_error_report,
-)
-from shelfcast.sources.folders import checkpoint
+from shelfcast.operators.scoring import cleaned_pairs, raw_pairs
 from shelfcast.sources.tables import read_table
 
 FORECAST = ("unit_id", "date", "model", "run_date")
@@ -31,7 +23,7 @@ def forecasts_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three training metrics for each model, on its forecasts exactly as they were logged."""
     pairs = raw_pairs(*_log_and_history(spark, data_dir))
-    return unguarded_error_report(pairs, ["model"]).drop("actual_total")
+    return accuracy.unguarded_error_report(pairs, ["model"]).drop("actual_total")
 
 
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +34,7 @@ def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's WAPE and median percentage error by month of the year, years pooled."""
     pairs = _pairs(spark, data_dir).withColumn("month", F.month("date"))
-    return percentage_error_report(pairs, ["model", "month"]).drop("actual_total", "mape")
+    return accuracy.percentage_error_report(pairs, ["model", "month"]).drop("actual_total", "mape")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,79 +45,29 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's overall errors, and its errors in a typical month: the medians over the months.
-
-    Each pair counts under its month and under a null month for the whole, so one pass gives both.
-    """
-    periods = F.explode(F.array(F.month("date"), F.lit(None)))
-    pairs = _pairs(spark, data_dir).withColumn("month", periods)
-    is_whole = F.col("month").isNull()
-
-    def typical(measure: str) -> Column:
-        return F.median(F.when(~is_whole, F.col(measure)))
-
-    overall = ("n", "wape", "mape", "median_ape")
-    return (
-        percentage_error_report(pairs, ["model", "month"])
-        .groupBy("model")
-        .agg(
-            *(F.max(F.when(is_whole, F.col(measure))).alias(measure) for measure in overall),
-            typical("wape").alias("median_monthly_wape"),
-            typical("median_ape").alias("median_monthly_ape"),
-        )
-    )
+    """Each model's overall errors, and its errors in a typical month."""
+    return accuracy.model_comparison(_pairs(spark, data_dir))
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total forecast against total sales of the forecast units, per day and model."""
-    return (
-        _pairs(spark, data_dir)
-        .groupBy("date", "model")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("actual").alias("total_actual"),
-            F.sum("prediction").alias("total_prediction"),
-        )
-    )
+    return accuracy.totals_by_date(_pairs(spark, data_dir))
 
 
 def sample_unit_traces(spark: SparkSession, data_dir: str, units: int = 5, seed: int = 42) -> DataFrame:
-    """All forecasts and actuals of a few units, drawn by hash so that the draw can be repeated."""
-    pairs = _pairs(spark, data_dir)
-    ticket = F.md5(F.concat(F.lit(str(seed)), "unit_id"))
-    drawn = pairs.select("unit_id").distinct().orderBy(ticket, "unit_id").limit(units)
-    return pairs.join(drawn, "unit_id", "left_semi").select(*FORECAST, "actual", "prediction")
+    """All forecasts and actuals of a few repeatably drawn units, to be looked at by eye."""
+    traces = accuracy.sample_units(_pairs(spark, data_dir), units, seed)
+    return traces.select(*FORECAST, "actual", "prediction")
 
 
 def best_model_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unit, the model with the lowest mean absolute error; on a tie, the first by name."""
-    errors = _pairs(spark, data_dir).groupBy("unit_id", "model").agg(*error_summary())
-    is_best = F.col("mae") - F.min("mae").over(Window.partitionBy("unit_id")) <= TINY
-    return (
-        errors.withColumn("candidate", F.when(is_best, F.struct("model", "n", "mae")))
-        .groupBy("unit_id")
-        .agg(F.min("candidate").alias("winner"), F.count("*").cast("int").alias("n_models"))
-        .select("unit_id", "winner.*", "n_models")
-    )
+    """For each unit, the model whose forecasts had the lowest mean absolute error."""
+    return accuracy.best_models(_pairs(spark, data_dir))
 
 
 def worst_forecast_units(spark: SparkSession, data_dir: str, units: int = 10) -> DataFrame:
-    """The units that add most to each model's error, and their share of it.
-
-    Spark applies the rank limit within each task first, so a model's units are never brought together.
-    """
-    errors = checkpoint(
-        _pairs(spark, data_dir)
-        .groupBy("model", "unit_id")
-        .agg(F.sum(absolute_error()).alias("abs_error"), wape().alias("wape"))
-    )
-    ranking = Window.partitionBy("model").orderBy(F.round("abs_error", 6).desc(), "unit_id")
-    worst = errors.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= units)
-    totals = errors.groupBy("model").agg(F.sum("abs_error").alias("model_error"))
-    share = F.try_divide("abs_error", "model_error").alias("error_share")
-    return lookup(worst, totals, ["model"]).select(
-        "model", "position", "unit_id", "abs_error", share, "wape"
-    )
+    """The units that add most to each model's error, which is where a better forecast pays most."""
+    return accuracy.worst_units(_pairs(spark, data_dir), units)
 
 
 def _log_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

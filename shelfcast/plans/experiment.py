@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions.errors import clean_forecast
 from shelfcast.models.backtest import backtest
 from shelfcast.models.categories import add_categories
-from shelfcast.models.learners import Boosting, Forest, Learner, with_vector
+from shelfcast.models.learners import TRIAL_BOOSTING, Boosting, Forest, Learner, with_vector
+from shelfcast.operators.accuracy import percentage_error_report
 from shelfcast.operators.enrichment import CATEGORIES, enriched_features, with_products, with_stores
 from shelfcast.operators.features import label_name
 from shelfcast.operators.folds import split_rows
 from shelfcast.operators.sales import UNIT, drop_returns, sales_series
-from shelfcast.operators.scoring import percentage_error_report
 from shelfcast.operators.selection import stable_sales
 from shelfcast.operators.series import observed_dates, to_panel, to_series
 from shelfcast.plans.features import build_enriched_features
-from shelfcast.plans.forecasting import TRIAL_BOOSTING
 from shelfcast.settings import FeatureSettings, FoldSettings, Stability
 from shelfcast.sources.folders import content_stamp, output_folder, scratch_folder
 from shelfcast.sources.stages import Stage, run_stage
@@ -109,7 +108,7 @@ def run_experiment_end_to_end(
     panel = run_stage(spark, folder, "panel", zero_fill, [selected, products, stores])
     features = run_stage(spark, folder, "features", add_features, [panel, events], shape)
     forecasts = forecasts_of(experiment.boosting).unionByName(forecasts_of(experiment.forest))
-    return compare_backtests(forecasts, experiment.horizons)
+    return _comparison(backtest_pairs(forecasts, experiment.horizons))
 
 
 def backtest_by_cluster(
@@ -141,10 +140,13 @@ def backtest_by_cluster(
     )
 
 
-def compare_backtests(forecasts: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Per model: the units and rows tested, and the errors of its cleaned forecasts."""
+def backtest_pairs(forecasts: DataFrame, horizons: Sequence[int] = Experiment.horizons) -> DataFrame:
+    """Backtest forecasts, cleaned and beside their ``actual``, for any report of ``operators.accuracy``."""
     own_label = (F.when(F.col("horizont").cast("int") == h, F.col(label_name(h))) for h in horizons)
-    pairs = forecasts.withColumns({"actual": F.coalesce(*own_label), "prediction": clean_forecast()})
+    return forecasts.withColumns({"actual": F.coalesce(*own_label), "prediction": clean_forecast()})
+
+
+def _comparison(pairs: DataFrame) -> DataFrame:
     tested = pairs.groupBy("model").agg(
         F.count_distinct("unit_id").alias("n_units"),
         F.count("*").alias("test_rows"),

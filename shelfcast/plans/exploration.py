@@ -129,10 +129,10 @@ def oil_sales_correlation(
     panel = to_panel(with_stores(series, read_table(spark, data_dir, "stores")))
     totals = panel.groupBy("date").agg(F.sum("unit_sales").alias("total"))
     oil = read_table(spark, data_dir, "oil_prices").withColumnRenamed("dcoilwtico", "price")
-    spread = F.stddev_samp("total") * F.stddev_samp("price")
+    both_vary = (F.min("total") < F.max("total")) & (F.min("price") < F.max("price"))
+    pearson = F.try_divide(F.covar_samp("total", "price"), F.stddev_samp("total") * F.stddev_samp("price"))
     return join_by_date(totals, oil.where(is_finite("price")), "inner").agg(
-        F.count("*").alias("n_dates"),
-        F.try_divide(F.covar_samp("total", "price"), spread).alias("correlation"),
+        F.count("*").alias("n_dates"), F.when(both_vary, pearson).alias("correlation")
     )
 
 

@@ -87,15 +87,15 @@ def sales_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 
 def unmatched_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold items and stores missing from their lists; their sales lose attributes or are dropped."""
-    sales = read_table(spark, data_dir, "daily_sales")
+    units = (
+        read_table(spark, data_dir, "daily_sales")
+        .groupBy(*UNIT)
+        .agg(F.count("*").alias("n_rows"), finite_sum("unit_sales").alias("total_sales"))
+    )
 
     def unmatched(dimension: str, table: str, key: str) -> DataFrame:
-        units = (
-            lookup(sales, read_table(spark, data_dir, table).select(key), [key], "left_anti")
-            .groupBy(*UNIT)
-            .agg(F.count("*").alias("n_rows"), finite_sum("unit_sales").alias("total_sales"))
-        )
-        return units.groupBy(F.lit(dimension).alias("dimension"), F.col(key).alias("missing_key")).agg(
+        unlisted = lookup(units, read_table(spark, data_dir, table).select(key), [key], "left_anti")
+        return unlisted.groupBy(F.lit(dimension).alias("dimension"), F.col(key).alias("missing_key")).agg(
             F.sum("n_rows").alias("n_rows"),
             F.count("*").alias("n_units"),
             F.sum("total_sales").alias("total_sales"),

@@ -51,8 +51,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     left out.
     """
     line, status = F.col("line"), F.col("status")
+    # Empty fields are common, and a cast that fails costs an exception, so they become null first.
     typed = {
-        name: F.get("_fields", place).try_cast(kind)
+        name: F.nullif(F.get("_fields", place), F.lit("")).try_cast(kind)
         for place, (name, kind, _) in enumerate(FIELDS)
         if name != "id"
     }

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from shelfcast.functions.errors import clean_forecast, error_summary, percentage_error
-from shelfcast.operators.scoring import percentage_error_report, unguarded_error_report
+from shelfcast.operators.accuracy import percentage_error_report, unguarded_error_report
 
 PAIRS = [(10.0, 8.0), (0.0, 0.0), (0.0, 2.0), (4.0, 4.0), (5.0, 6.0)]
 HALF_PAIRS = [(100.0, None), (None, 100.0), (0.0, None)]
