@@ -45,7 +45,7 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest_sales(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn sales CSV files into a typed table, setting bad lines aside."""
-    return ingest_sales_files(spark, args.csv_path, args.output_dir)
+    return ingest_sales_files(spark, args.csv_path, args.output_dir, args.publish)
 
 
 def _ingest_tables(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -97,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     option("data_dir")
     option("--output-dir", help="where to store the result")
 
-    command("ingest-sales", _ingest_sales, "csv_path", "output_dir")
+    option = command("ingest-sales", _ingest_sales, "csv_path", "output_dir")
+    option("--publish", action="store_true", help="make the valid rows the folder's daily_sales")
 
     option = command("ingest-tables", _ingest_tables, "csv_dir", "output_dir")
     option("--tables", nargs="+", choices=SCHEMAS, default=SIDE_TABLES)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.profiling import column_contents
 from shelfcast.sources.csv_files import read_csv
@@ -28,9 +29,18 @@ def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return valid_sales(store_sales_lines(lines, output_folder(spark, output_dir)))
 
 
-def ingest_sales_files(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
-    """Do the same for CSV files on disk, and account for every line of each file."""
-    return file_accounts(store_sales_lines(read_lines(spark, csv_path), output_dir))
+def ingest_sales_files(
+    spark: SparkSession, csv_path: str, output_dir: str, publish: bool = False
+) -> DataFrame:
+    """Do the same for CSV files on disk, and account for every line of each file.
+
+    With ``publish``, the valid rows also become the folder's ``daily_sales``, under new row ids.
+    """
+    parsed = store_sales_lines(read_lines(spark, csv_path), output_dir)
+    if publish:
+        sales = valid_sales(parsed).drop("file_name", "line_no")
+        store_table(sales.select(F.monotonically_increasing_id().alias("id"), "*"), output_dir, "daily_sales")
+    return file_accounts(parsed)
 
 
 def ingest_tables(
