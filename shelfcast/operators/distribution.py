@@ -1,7 +1,7 @@
 """Exact summary statistics of groups of any size.
 
 Spark's own exact percentile holds all distinct values of a group in one task's memory. Here equal
-values are counted first. When few distinct values remain, they are ranked directly. Otherwise the
+values are counted first. When no group has many left, they are ranked directly. Otherwise the
 number line is cut into cells, running totals over the cells show which of them hold a wanted rank,
 and only those are cut further. No task then ranks more than a few million cells or values of one
 group, whatever the data.
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.ranking import DIRECT_RANKING_LIMIT
 from shelfcast.settings import require
 from shelfcast.sources.folders import checkpoint
 
@@ -23,8 +24,6 @@ DECILES = (10, 20, 30, 40, 50, 60, 70, 80, 90)
 QUARTILES = (25, 50, 75)
 MEDIAN = (50,)
 
-DIRECT_RANKING_LIMIT = 1_000_000
-
 # Cells per doubling of magnitude. All doubles fit in about 2**21 cells of the first size, each of
 # those in 2**21 of the second, and each of those holds about 2**22 doubles.
 CELLS_PER_DOUBLING = (2**9, 2**30)
@@ -50,7 +49,7 @@ def describe(
     moments = _moments() + [F.sum(name).alias(name) for name in totals]
     percentiles = [_percentile(percent) for percent in percents]
 
-    if counts.count() <= direct_limit:
+    if counts.groupBy("_group").count().where(F.col("count") > direct_limit).isEmpty():
         group = Window.partitionBy("_group")
         size = F.sum("_weight").over(group)
         values = counts.withColumns(
@@ -63,7 +62,7 @@ def describe(
         centres = counts.groupBy("_group").agg(
             size.alias("_n"), (_weighted_sum() / size).alias("_mean")
         )
-        values = lookup(counts, centres, ["_group"], "inner")
+        values = lookup(counts, sized(centres), ["_group"], "inner")
         picked = _values_near_ranks(values, percents).groupBy("_group").agg(*percentiles)
         summary = values.groupBy("_group").agg(*moments).join(picked, "_group")
 
@@ -130,7 +129,7 @@ def _values_near_ranks(values: DataFrame, percents: Sequence[int]) -> DataFrame:
             F.sum("_weight").alias("_weight")
         )
         chosen = _ranked(cells, "_cell").where(wanted).select("_group", "_cell", "_before")
-        values = lookup(values.drop("_before"), chosen, ["_group", "_cell"], "inner")
+        values = lookup(values.drop("_before"), sized(chosen), ["_group", "_cell"], "inner")
     return _ranked(values, "_value")
 
 

@@ -60,8 +60,9 @@ def to_series(
 ) -> DataFrame:
     """One row per unit, with the calendar's dates and one array of the same length per measure.
 
-    ``measures`` says how the rows of a unit and date combine in each column; a date without any
-    gives 0. A row dated outside the calendar adds its unit but no value.
+    ``measures`` says how the rows of a unit and date combine in each column, by an aggregate that
+    extra zeros do not change. Null counts as 0, as does a date without rows. A row dated outside
+    the calendar adds its unit but no value.
     """
     (date,) = calendar.columns
     places = numbered_dates(calendar).selectExpr(
@@ -130,7 +131,8 @@ def to_panel(
 
 def _block_of(measure: str, aggregate: Aggregate) -> Column:
     """Aggregate: the measure's value for each date of a block, as an array."""
-    slots = (F.expr(f"if(_slot = {slot}, `{measure}`, NULL)") for slot in range(BLOCK_DATES))
+    slots = (F.expr(f"if(_slot = {slot}, coalesce(`{measure}`, 0), 0)") for slot in range(BLOCK_DATES))
+    # Declaring the elements free of nulls lets Spark copy and sort them as primitives.
     return F.array(*(F.coalesce(aggregate(slot), F.lit(0)) for slot in slots)).alias(measure)
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import flag, is_finite
@@ -16,14 +16,17 @@ from shelfcast.operators.enrichment import (
     with_products,
     with_stores,
 )
+from shelfcast.operators.histograms import BINS, histogram
 from shelfcast.operators.holidays import counts_by_locale, with_holiday_count
 from shelfcast.operators.joins import join_by_date
 from shelfcast.operators.profiling import aggregate_to_rows
+from shelfcast.operators.ranking import with_position
 from shelfcast.operators.sales import daily_unit_sales
 from shelfcast.operators.selection import activity, stable_sales, stable_series, stable_units
 from shelfcast.operators.series import to_panel
 from shelfcast.plans.inputs import read_demand
 from shelfcast.settings import Stability
+from shelfcast.sources.folders import checkpoint
 from shelfcast.sources.tables import read_table
 
 
@@ -52,6 +55,14 @@ def holiday_unit_means(
     )
 
 
+def holiday_mean_histograms(
+    spark: SparkSession, data_dir: str, bins: int = BINS, limits: Stability = Stability()
+) -> DataFrame:
+    """How the units' mean sales are spread, for days with no, one or two holidays."""
+    means = checkpoint(holiday_unit_means(spark, data_dir, limits))
+    return histogram(means, "is_holiday", "mean_sales", bins).withColumnRenamed("n", "n_units")
+
+
 def product_groups_by_median(
     spark: SparkSession, data_dir: str, limits: Stability = Stability()
 ) -> DataFrame:
@@ -174,7 +185,7 @@ def _holiday_panel(spark: SparkSession, data_dir: str, limits: Stability) -> Dat
 
 
 def _groups_by_median(series: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Describe the panel by each attribute. The ranking sees only one summary row per group."""
+    """Describe the panel by each attribute, and rank that attribute's values by their median."""
     keys = ["group_kind", "group_value"]
     members = (
         series.select("unit_sales", *(F.col(name).cast("string") for name in attributes))
@@ -182,6 +193,5 @@ def _groups_by_median(series: DataFrame, attributes: Sequence[str]) -> DataFrame
         .dropna(subset=["group_value"])
     )
     summary = describe(to_panel(members), keys, "unit_sales")
-    by_median = Window.partitionBy("group_kind").orderBy(F.round("p50", 6), "group_value")
-    statistics = summary.columns[len(keys) :]
-    return summary.select(*keys, F.row_number().over(by_median).alias("position"), *statistics)
+    ranked = with_position(summary, ["group_kind"], [F.round("p50", 6), "group_value"])
+    return ranked.select(*keys, F.col("position").cast("int"), *summary.drop(*keys).columns)

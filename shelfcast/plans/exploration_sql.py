@@ -7,6 +7,7 @@ from shelfcast.plans.inputs_sql import (
     IS_HOLIDAY,
     KEPT_TABLES,
     STABLE_PANEL_TABLES,
+    histogram_of,
     statistics_of,
 )
 
@@ -27,6 +28,8 @@ SELECT unit_id, {IS_HOLIDAY}, count(*) AS n_days, avg(unit_sales) AS mean_sales
 FROM panel LEFT JOIN holidays USING (date) WHERE is_holiday <= 2 GROUP BY ALL
 """
 
+HOLIDAY_MEAN_HISTOGRAMS = histogram_of(f"({HOLIDAY_UNIT_MEANS})", "is_holiday", "mean_sales")
+
 
 def _groups_by_median(table: str, key: str, attributes: tuple[str, ...]) -> str:
     members = "UNION ALL".join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.profiling import column_contents
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.folders import child, output_folder
-from shelfcast.sources.sales_lines import file_accounts, parse_lines, read_lines, valid_sales
+from shelfcast.sources.sales_lines import file_accounts, numbered_lines, parse_lines, valid_sales
 from shelfcast.sources.tables import SCHEMAS, read_table, store_table
 
 SIDE_TABLES = ("products", "stores", "store_transactions", "oil_prices", "holiday_events")
@@ -36,7 +36,8 @@ def ingest_sales_files(
 
     With ``publish``, the valid rows also become the folder's ``daily_sales``, under new row ids.
     """
-    parsed = store_sales_lines(read_lines(spark, csv_path), output_dir)
+    with numbered_lines(spark, csv_path) as lines:
+        parsed = store_sales_lines(lines, output_dir)
     if publish:
         sales = valid_sales(parsed).drop("file_name", "line_no")
         store_table(sales.select(F.monotonically_increasing_id().alias("id"), "*"), output_dir, "daily_sales")

@@ -100,6 +100,16 @@ def statistics_of(value: str, percents: range | tuple[int, ...] = range(10, 100,
        min({value}) AS min_value, {percentiles}, max({value}) AS max_value"""
 
 
+def histogram_of(table: str, key: str, value: str) -> str:
+    """The statement that counts a table's units in 50 equal bins of a value, for each key."""
+    return f"""
+SELECT {key}, bin, lo + bin * (hi - lo) / 50 AS bin_start, count(*) AS n_units, count(*) / max(units) AS share
+FROM (SELECT *, CAST(if(hi = lo, 0, least(floor(50 * ({value} - lo) / (hi - lo) + 1e-9), 49)) AS INT) AS bin
+      FROM (SELECT *, min({value}) OVER w AS lo, max({value}) OVER w AS hi, count(*) OVER w AS units
+            FROM {table} WINDOW w AS (PARTITION BY {key})))
+GROUP BY ALL"""
+
+
 def earlier(rows: int) -> str:
     """The unit's sales that many rows earlier."""
     return f"lag(unit_sales, {rows}) OVER ({BY_DATE})"

@@ -32,18 +32,22 @@ def merge_history_updates(
 def refresh_features_after_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the updates, then bring the stored feature table in line by writing only what changed."""
+    """Merge the updates, then bring the stored feature table in line by writing only what changed.
+
+    The table notes which version of the history it reflects, so it also catches up with updates that
+    were merged by another job or by a run that stopped halfway.
+    """
     folder = output_folder(spark, output_dir)
     history = _stored_history(spark, data_dir, folder)
     features = _maintained_features()
     numbers = ", ".join(f"{name} DOUBLE" for name in ("unit_sales", *features.columns))
     table = KeyedTable(spark, child(folder, "features"), f"unit_id STRING, date DATE, {numbers}", DAY_KEY)
     if not table.exists():
-        table.replace(featurize(history_series(_present(history)), features))
+        table.replace(featurize(history_series(_present(history)), features), history.version())
 
-    updates = read_table(spark, data_dir, "history_updates")
-    history.merge(updates)
-    table.merge(feature_changes(_present(table), _present(history), updates, features))
+    history.merge(read_table(spark, data_dir, "history_updates"))
+    restated = history.changes_since(table.last_batch())
+    table.merge(feature_changes(_present(table), _present(history), restated, features), history.version())
     return _present(table)
 
 

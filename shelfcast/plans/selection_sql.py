@@ -1,6 +1,6 @@
 """DuckDB statements of the selection jobs."""
 
-from shelfcast.plans.inputs_sql import ACTIVITY_TABLES, KEPT_TABLES
+from shelfcast.plans.inputs_sql import ACTIVITY_TABLES, KEPT_TABLES, histogram_of
 
 SALE_GAPS = f"""
 WITH {KEPT_TABLES}
@@ -25,18 +25,8 @@ measures AS (
     UNION ALL
     SELECT 'recency_days', recency_days FROM activity
     WHERE recency_days < (SELECT quantile_cont(recency_days, 0.95) FROM activity)
-),
-ranged AS (
-    SELECT *, min(value) OVER whole AS lo, max(value) OVER whole AS hi, count(*) OVER whole AS units
-    FROM measures WINDOW whole AS (PARTITION BY measure)
-),
-binned AS (
-    SELECT *, CAST(if(hi = lo, 0, least(floor(50 * (value - lo) / (hi - lo) + 1e-9), 49)) AS INT) AS bin
-    FROM ranged
 )
-SELECT measure, bin, lo + bin * (hi - lo) / 50 AS bin_start,
-       count(*) AS n_units, count(*) / max(units) AS share
-FROM binned GROUP BY ALL
+{histogram_of("measures", "measure", "value")}
 """
 
 SELECTION_FUNNEL = f"WITH {ACTIVITY_TABLES}" + "UNION ALL".join(

@@ -27,8 +27,8 @@ class KeyedTable:
     Its result must not depend on how the rows are split between calls. Without it, incoming rows
     must be unique per key and replace what was written before them.
 
-    A streaming job passes its ``batch_id`` along with each write, so that a batch replayed after a
-    restart is not applied twice.
+    A job that writes in numbered batches passes the ``batch_id`` along, so that its last batch,
+    replayed after a restart, is not applied twice.
     """
 
     spark: SparkSession
@@ -45,11 +45,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Of the oldest part, only rows whose key has changed are regrouped."""
         parts = self._live_parts()
-        if not parts:
-            fields = self.spark.createDataFrame([], self.schema).schema
-            return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
         base = self._scan(parts[:1])
-        if len(parts) == 1:
+        if len(parts) <= 1:
             return base
 
         keys, changes = list(self.keys), self._scan(parts[1:])
@@ -71,20 +68,32 @@ class KeyedTable:
         if len(self._live_parts()) > self.compact_after:
             self.replace(self.read())
 
+    def version(self) -> int | None:
+        """A number that grows with every completed write."""
+        return max((int(part["number"]) for part in self._live_parts()), default=None)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """All rows merged in after that version, for keeping a derived table in step."""
+        later = [part for part in self._parts() if int(part["number"]) > version]
+        return self._scan([part for part in later if part["kind"] == "changes" and self._is_complete(part)])
+
+    def last_batch(self) -> int | None:
+        """The id of the newest batch that was written completely."""
+        written = (part for part in reversed(self._parts()) if part["batch"] and self._is_complete(part))
+        return next((int(part["batch"]) for part in written), None)
+
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer open, for the owner's retention job to remove."""
+        """The folders that ``read`` no longer opens, for the owner's retention job to remove."""
         parts = self._live_parts()
         names = [part.string for part in self._parts()]
         return [child(self.path, name) for name in names if parts and name < parts[0].string]
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        parts = self._parts()
-        if batch_id is not None and any(
-            part["batch"] == str(batch_id) and self._is_complete(part) for part in parts
-        ):
+        if batch_id is not None and batch_id == self.last_batch():
             # A stateful stream saves its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
+        parts = self._parts()
         number = int(parts[-1]["number"]) + 1 if parts else 0
         batch = "" if batch_id is None else f"batch{batch_id}-"
         name = f"{number:010d}-{kind}-{batch}{uuid.uuid4().hex[:8]}"

@@ -1,8 +1,14 @@
 """Lines of the CSV files in which sales are delivered, and the rules a line must meet."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ranking import number_across_parts
+from shelfcast.sources.folders import temporary_checkpoint
+
 # Name, type and accepted text of each field, in file order. Nothing is unquoted or trimmed.
 FIELDS = (
     ("id", "STRING", r"[^,]*"),
@@ -18,30 +24,23 @@ LINE_PATTERN = r"\A" + ",".join(pattern for _, _, pattern in FIELDS) + r"\z"
 VALID, REJECTED, SKIPPED = "valid", "rejected", "skipped"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as rows of ``file_name``, ``line_no`` (from 1) and ``line``.
+@contextmanager
+def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Text files as rows of ``file_name``, ``line_no`` (from 1) and ``line``, for use within a block.
 
-    A large file is read in blocks by many tasks. Lines are numbered within their block, and a
-    separate count of each block's lines says where the block starts.
+    A large file is read in parts by many tasks. Spark chooses those parts anew for every scan, so
+    the lines are checkpointed before the parts are counted.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("line"),
     )
-    earlier_blocks = (
-        Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0))
-    starts = lines.groupBy("file", "block").count().select("file", "block", start.alias("start"))
-    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("order"))
-    return (
-        lines.withColumn("order", F.monotonically_increasing_id())
-        .withColumn("in_block", in_block)
-        .join(starts, ["file", "block"])
-        .select("file_name", (F.col("start") + F.col("in_block")).alias("line_no"), "line")
-    )
+    with temporary_checkpoint(lines) as kept:
+        numbered = number_across_parts(kept, ["file"], "part", ["order"])
+        yield numbered.select("file_name", F.col("position").alias("line_no"), "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

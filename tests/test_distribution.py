@@ -4,15 +4,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.operators.distribution import DECILES, DIRECT_RANKING_LIMIT, describe
+from shelfcast.operators.distribution import DECILES, describe
 from shelfcast.operators.histograms import date_histogram, histogram, trim_tails
+from shelfcast.operators.ranking import DIRECT_RANKING_LIMIT, with_position
 from shelfcast.plans.evaluation import approx_error_quantiles
 from shelfcast.plans.inputs_sql import KEPT_TABLES, PAIR_TABLES
 from shelfcast.plans.profiling import approx_monthly_coverage, approx_sales_deciles
-from tests.support import day, frame, run_sql, tuples
+from tests.support import day, frame, run_sql, session_options, tuples
 
 PERCENTS = (0, 1, 10, 50, 95, 100)
-both_ways = pytest.mark.parametrize("limit", [DIRECT_RANKING_LIMIT, 0], ids=["direct", "by_cells"])
+both_ways = pytest.mark.parametrize("limit", [DIRECT_RANKING_LIMIT, 0], ids=["direct", "in_parts"])
 
 
 def assert_described(spark, groups, limit):
@@ -62,6 +63,14 @@ def test_missing_values_are_left_out_and_infinity_takes_part(spark, limit):
     assert (row.n, row.p10, row.p50, row.p90) == (4, pytest.approx(1.6), np.inf, np.inf)
 
 
+@both_ways
+def test_positions_run_through_each_group(spark, limit):
+    rows = spark.range(3000).selectExpr("nullif(id % 3, 0) AS key", "id")
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = tuples(with_position(rows, ["key"], [-rows.id], limit), "id", "position")
+    assert ranked == [(number, 1000 - number // 3) for number in range(3000)]
+
+
 def test_histogram_closes_the_last_bin_and_takes_constants(spark):
     rows = [("a", v) for v in (0.0, 0.5, 0.6, 1.0, None)] + [("b", 3.0)] * 2
     values = spark.createDataFrame(rows, "key STRING, value DOUBLE")

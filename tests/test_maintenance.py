@@ -72,3 +72,14 @@ def test_refresh_follows_units_and_dates_that_come_and_go(spark, tmp_path):
         write_tables(tmp_path / "in", history_updates=delivery)
         refreshed = refresh_features_after_updates(spark, data_dir, tmp_path / "out")
         assert_same_rows(refreshed, run_sql(data_dir, maintenance_sql.REFRESH_FEATURES_AFTER_UPDATES))
+
+
+def test_refresh_catches_up_with_updates_merged_without_it(spark, tmp_path):
+    updates = [(n, NOON, unit, day(100 * n), 50.0) for n, unit in enumerate("ABC")]
+    jobs = [refresh_features_after_updates, merge_history_updates, refresh_features_after_updates]
+    for job, update in zip(jobs, updates):
+        delivery = write_tables(tmp_path / update[2], unit_history=HISTORY, history_updates=[update])
+        result = job(spark, delivery, tmp_path / "out")
+
+    data_dir = write_tables(tmp_path / "all", unit_history=HISTORY, history_updates=updates)
+    assert_same_rows(result, run_sql(data_dir, maintenance_sql.REFRESH_FEATURES_AFTER_UPDATES))
