@@ -42,6 +42,8 @@ def describe(
     Percentiles are exact, interpolated linearly and named like ``p50``. Rows whose value is null or
     NaN are left out. ``totals`` names further columns to sum over the same rows in the same pass.
     Without keys there is always one row, with ``n`` of 0 if there are no values.
+
+    The rows are read once, during this call; the result no longer depends on them.
     """
     require(all(0 <= percent <= 100 for percent in percents), "percents lie between 0 and 100")
     totals = totals or {}

@@ -35,7 +35,7 @@ def sized(table: DataFrame) -> DataFrame:
     """
     kept = checkpoint(table)
     size = kept.agg(F.sum(sum(map(_bytes_of, kept.schema)))).first()[0] or 0
-    allowed = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return kept.hint("broadcast" if allowed and size <= BROADCAST_LIMIT_BYTES else "merge")
 
 

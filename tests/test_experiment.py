@@ -19,7 +19,7 @@ from shelfcast.plans.features_sql import BUILD_ENRICHED_FEATURES
 from shelfcast.settings import FoldSettings
 from shelfcast.sources.folders import list_folder, shared_root
 from tests.made_up import FIRST
-from tests.support import assert_same_rows, day, frame, run_sql, tuples
+from tests.support import assert_same_rows, day, frame, run_sql, tuples, write_tables
 
 KEY = ["unit_id", "date"]
 TINY = Experiment(boosting=Boosting(rounds=2, max_depth=2), forest=Forest(trees=3, max_depth=2))
@@ -96,6 +96,19 @@ def test_every_fit_gets_87_features_and_a_fold_without_history_gets_nulls(spark,
     assert tuples(summary) == [("01", FIRST + dt.timedelta(1), 300), ("07", FIRST + dt.timedelta(7), 300)]
 
 
+@pytest.mark.parametrize("job", [backtest_boosting_by_cluster, backtest_forest_by_cluster])
+def test_a_single_training_row_is_enough(spark, tmp_path, job):
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[(n, day(n), 1, 1, 5.0, None) for n in range(10)],
+        products=[(1, "DAIRY", 1, 0)],
+        stores=[(1, None, "State", "local", 1)],
+        holiday_events=[],
+    )
+    forecasts = frame(job(spark, data_dir, None, replace(TINY, folds=FoldSettings(day(1)))), "date")
+    assert list(forecasts["date"]) == [day(8), day(9)] and forecasts["prediction"].between(0, 5).all()
+
+
 def test_no_stable_units_give_an_empty_comparison(spark, empty_dir):
     assert run_experiment_end_to_end(spark, empty_dir).collect() == []
 
