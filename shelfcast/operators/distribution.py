@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column
-from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.joins import MeasuredTable
 from shelfcast.operators.ranking import DIRECT_RANKING_LIMIT
 from shelfcast.settings import require
 from shelfcast.sources.folders import checkpoint
@@ -64,7 +64,7 @@ def describe(
         centres = counts.groupBy("_group").agg(
             size.alias("_n"), (_weighted_sum() / size).alias("_mean")
         )
-        values = lookup(counts, sized(centres), ["_group"], "inner")
+        values = MeasuredTable(centres, ["_group"]).join(counts, "inner")
         picked = _values_near_ranks(values, percents).groupBy("_group").agg(*percentiles)
         summary = values.groupBy("_group").agg(*moments).join(picked, "_group")
 
@@ -131,7 +131,7 @@ def _values_near_ranks(values: DataFrame, percents: Sequence[int]) -> DataFrame:
             F.sum("_weight").alias("_weight")
         )
         chosen = _ranked(cells, "_cell").where(wanted).select("_group", "_cell", "_before")
-        values = lookup(values.drop("_before"), sized(chosen), ["_group", "_cell"], "inner")
+        values = MeasuredTable(chosen, ["_group", "_cell"]).join(values.drop("_before"), "inner")
     return _ranked(values, "_value")
 
 

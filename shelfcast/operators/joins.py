@@ -4,12 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelfcast.sources.folders import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
+# A key is hot if it has more rows than this, far more than a calendar has days.
+HOT_KEY_ROWS = 100_000
+# Only the heaviest keys need separate treatment: any further one has under 0.1% of the rows.
+MAX_HOT_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, of which any share may have the same key, to a table with one row per key.
@@ -27,16 +32,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def sized(table: DataFrame) -> DataFrame:
-    """A computed table made ready for ``lookup``: checkpointed, measured, and marked by its size.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys of the rows, few enough to be broadcast."""
+    counts = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
+    return F.broadcast(checkpoint(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*keys)))
+
+
+class MeasuredTable:
+    """A computed table with one row per key, checkpointed and measured before rows are joined to it.
 
     Spark can only guess how large an aggregate is, and while it finds out it already shuffles the
-    other side. With the size known, a small table is broadcast at once and a large one never is.
+    other side. With the size known, a small table is broadcast at once. A large one is joined by
+    shuffle, except that rows with a hot key stay where they are and have their few matches sent to them.
     """
-    kept = checkpoint(table)
-    size = kept.agg(F.sum(sum(map(_bytes_of, kept.schema)))).first()[0] or 0
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return kept.hint("broadcast" if allowed and size <= BROADCAST_LIMIT_BYTES else "merge")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys = checkpoint(table), keys
+        self._bytes = self._table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0] or 0
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """What ``lookup`` gives for these rows and this table."""
+        table, keys = self._table, self._keys
+        if self._bytes <= BROADCAST_LIMIT_BYTES:
+            return lookup(rows, F.broadcast(table), keys, how)
+        hot = hot_keys(rows, keys)
+        if hot.isEmpty():
+            return lookup(rows, table.hint("merge"), keys, how)
+
+        shuffled = lookup(lookup(rows, hot, keys, "left_anti"), table.hint("merge"), keys, how)
+        hot_matches = F.broadcast(lookup(table, hot, keys, "left_semi"))
+        return shuffled.unionByName(lookup(lookup(rows, hot, keys, "left_semi"), hot_matches, keys, how))
 
 
 def join_by_date(
@@ -50,10 +75,12 @@ def join_by_date(
     return rows.join(F.broadcast(per_date), date, how)
 
 
-def _bytes_of(field: StructField) -> Column:
-    """An upper estimate of the memory taken by a number, a text or an array of numbers."""
-    if isinstance(field.dataType, StringType):
-        return 24 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 32 + 9 * F.coalesce(F.array_size(field.name), F.lit(0))
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """An upper estimate of the memory taken by a number, a text, an array of numbers or a struct."""
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType):
+        return 24 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        return 32 + 9 * F.coalesce(F.array_size(value), F.lit(0))
     return F.lit(16)

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.values import flag, unit_key
-from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.joins import MeasuredTable, hot_keys, lookup
 from shelfcast.operators.series import observed_dates, to_series
 
 UNIT = ("item_nbr", "store_nbr")
 
-# Far more rows than a calendar has days; only heavy repetition gets a unit there.
-HOT_UNIT_ROWS = 100_000
-
 
 def is_demand() -> Column:
     """True for a known quantity of 0 or more. Returns and missing values say nothing of demand."""
@@ -57,13 +54,13 @@ def weekly_series(sales: DataFrame) -> DataFrame:
     return series.select(unit_key().alias("unit_id"), "*")
 
 
-def with_sale_gaps(sales: DataFrame, hot_rows: int = HOT_UNIT_ROWS) -> DataFrame:
+def with_sale_gaps(sales: DataFrame) -> DataFrame:
     """Add ``previous_sell``, the date of the unit's previous row by date and ``id``, and ``date_delta``.
 
-    A window does this for ordinary units. It would put a unit of more than ``hot_rows`` rows into
-    one task, so such units take a longer way that spreads them out.
+    A window does this for ordinary units. It would put all rows of a hot unit into one task, so such
+    units take a longer way that spreads them out.
     """
-    hot_units = sized(sales.groupBy(*UNIT).count().where(F.col("count") > hot_rows).select(*UNIT))
+    hot_units = hot_keys(sales, UNIT)
     in_order = Window.partitionBy(*UNIT).orderBy("date", "id")
     ordinary = lookup(sales, hot_units, UNIT, "left_anti")
     rows = ordinary.withColumn("previous_sell", F.lag("date").over(in_order))
@@ -81,4 +78,5 @@ def _previous_sell_by_day(sales: DataFrame) -> DataFrame:
         .select("id", F.struct(F.lag("date").over(by_date).alias("date")).alias("_previous"))
     )
     previous = F.when(F.col("_previous").isNull(), F.col("date")).otherwise(F.col("_previous.date"))
-    return lookup(sales, sized(day_openers), ["id"]).withColumn("previous_sell", previous).drop("_previous")
+    matched = MeasuredTable(day_openers, ["id"]).join(sales)
+    return matched.withColumn("previous_sell", previous).drop("_previous")

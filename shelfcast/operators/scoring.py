@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.errors import clean_forecast, percentage_error
 from shelfcast.functions.values import is_finite
 from shelfcast.operators.history import history_dates, history_series
-from shelfcast.operators.joins import join_by_date, lookup, sized
+from shelfcast.operators.joins import MeasuredTable, join_by_date
 from shelfcast.operators.series import numbered_dates, observed_dates
 from shelfcast.sources.folders import checkpoint
 
@@ -19,10 +19,10 @@ def raw_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     finds its actual by position in its unit's series, which covers only the dates forecast.
     """
     calendar = checkpoint(join_by_date(observed_dates(forecasts), history_dates(history), "inner"))
-    actuals = sized(history_series(history, calendar=calendar).select("unit_id", "unit_sales"))
+    series = MeasuredTable(history_series(history, calendar=calendar).drop("date"), ["unit_id"])
     placed = join_by_date(forecasts.where(is_finite("prediction")), numbered_dates(calendar), "inner")
     actual = F.col("unit_sales")[F.col("position")]
-    return lookup(placed, actuals, ["unit_id"], "inner").select(*forecasts.columns, actual.alias("actual"))
+    return series.join(placed, "inner").select(*forecasts.columns, actual.alias("actual"))
 
 
 def cleaned_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.joins import MeasuredTable
 from shelfcast.operators.sales import UNIT, sales_series
 from shelfcast.operators.series import observed_dates
 from shelfcast.settings import Stability
@@ -92,7 +92,7 @@ def stable_units(units: DataFrame, limits: Stability = Stability()) -> DataFrame
 
 def stable_sales(sales: DataFrame, limits: Stability = Stability()) -> DataFrame:
     """The sales rows of the stable units, unchanged."""
-    return lookup(sales, sized(stable_units(activity(sales), limits)), UNIT, "left_semi")
+    return MeasuredTable(stable_units(activity(sales), limits), UNIT).join(sales, "left_semi")
 
 
 def stable_selection(
@@ -100,12 +100,11 @@ def stable_selection(
 ) -> tuple[DataFrame, DataFrame]:
     """``stable_sales`` together with their calendar.
 
-    The units and the dates all come from the blocks, so the sales are read only twice in all.
+    The units and the dates all come from the blocks, which saves two passes over the sales.
     """
     blocks = checkpoint(sale_blocks(sales))
-    units = sized(stable_units(activity_from_blocks(blocks, block_dates(blocks)), limits))
-    calendar = block_dates(lookup(blocks, units, UNIT, "left_semi"))
-    return lookup(sales, units, UNIT, "left_semi"), calendar
+    units = MeasuredTable(stable_units(activity_from_blocks(blocks, block_dates(blocks)), limits), UNIT)
+    return units.join(sales, "left_semi"), block_dates(units.join(blocks, "left_semi"))
 
 
 def stable_series(

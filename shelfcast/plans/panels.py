@@ -14,7 +14,7 @@ from shelfcast.operators.enrichment import (
 )
 from shelfcast.operators.history import daily_history
 from shelfcast.operators.holidays import with_holiday_count
-from shelfcast.operators.joins import lookup, sized
+from shelfcast.operators.joins import MeasuredTable
 from shelfcast.operators.sales import UNIT, daily_unit_sales, sales_series, weekly_series
 from shelfcast.operators.selection import stable_series
 from shelfcast.operators.series import to_panel
@@ -79,5 +79,5 @@ def slice_panel(
 
 def sales_with_store_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's daily sales beside its store's transaction count and that count's change."""
-    traffic = sized(store_traffic(read_table(spark, data_dir, "store_transactions")))
-    return lookup(daily_unit_sales(read_demand(spark, data_dir)), traffic, ["store_nbr", "date"])
+    traffic = store_traffic(read_table(spark, data_dir, "store_transactions"))
+    return MeasuredTable(traffic, ["store_nbr", "date"]).join(daily_unit_sales(read_demand(spark, data_dir)))

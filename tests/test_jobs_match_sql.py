@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from shelfcast.jobs import all_jobs
+from shelfcast.operators import joins
 from tests.support import assert_same_rows, run_sql, session_options
 
 JOBS = all_jobs()
@@ -36,7 +37,10 @@ def test_job_matches_sql(spark, request, tables, name):
         *("refresh_features_after_updates", "sales_with_store_traffic", "unit_activity_histograms"),
     ],
 )
-def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
+def test_results_do_not_depend_on_session_settings_or_join_method(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     unusual = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "3",

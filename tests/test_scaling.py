@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.jobs import all_jobs
-from shelfcast.operators.joins import lookup, sized
-from tests.support import final_plan, session_options
+from shelfcast.operators import joins
+from shelfcast.operators.joins import HOT_KEY_ROWS, MeasuredTable, lookup
+from tests.support import final_plan, session_options, tuples
 
 JOBS = all_jobs()
 LARGEST_COMPILED_METHOD = 8000
@@ -32,10 +33,25 @@ def test_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
 @pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
 def test_a_computed_table_is_broadcast_only_if_measured_small(spark, length, join):
     table = spark.range(100).withColumn("values", F.array_repeat(F.col("id"), length))
-    result = lookup(spark.range(1000), sized(table), ["id"], "inner").select(F.get("values", "id"))
+    result = MeasuredTable(table, ["id"]).join(spark.range(1000), "inner").select(F.get("values", "id"))
     assert join in final_plan(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_table_is_joined_without_gathering_hot_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    third = HOT_KEY_ROWS + 1
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 1000)
+    rows = spark.range(0, 3 * third, numPartitions=16).select(key.alias("key"))
+    table = spark.range(500).select(F.col("id").alias("key"))
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_options(spark, no_help):
+        joined = MeasuredTable(table, ["key"]).join(rows, how)
+        assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (third / 4,)
+        plainly = lookup(rows, table, ["key"], how)
+        assert tuples(joined.groupBy("key").count()) == tuples(plainly.groupBy("key").count())
+
+
 @pytest.mark.parametrize("name", ["densify_panel", "promotion_panel", "build_feature_matrix"])
 def test_dense_rows_are_never_shuffled_or_sorted(spark, small_dir, name):
     plan = final_plan(JOBS[name](spark, small_dir))

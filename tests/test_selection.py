@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from shelfcast.operators import joins
 from shelfcast.operators.folds import fold_calendar, fold_roles
 from shelfcast.operators.sales import with_sale_gaps
 from shelfcast.operators.selection import activity, block_dates, sale_blocks, stability_tests
@@ -44,9 +45,11 @@ def test_blocks_give_back_their_dates_on_both_sides_of_1970(spark):
 
 
 @pytest.mark.parametrize("hot_rows", [0, 600])
-def test_hot_units_get_the_same_gaps_as_ordinary_ones(spark, awkward_dir, hot_rows):
+def test_hot_units_get_the_same_gaps_as_ordinary_ones(spark, awkward_dir, monkeypatch, hot_rows):
     sales = read_demand(spark, awkward_dir)
-    assert_same_rows(with_sale_gaps(sales, hot_rows), with_sale_gaps(sales))
+    ordinary = with_sale_gaps(sales)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
+    assert_same_rows(with_sale_gaps(sales), ordinary)
 
 
 def test_other_thresholds_replace_the_stored_selection(spark, tmp_path):
