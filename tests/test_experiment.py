@@ -63,6 +63,7 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, awkward_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Forest, "fit", stop)
         run_experiment_end_to_end(spark, awkward_dir, tmp_path, TINY)
+    caplog.clear()
     with caplog.at_level(logging.INFO, "shelfcast"):
         run_experiment_end_to_end(spark, awkward_dir, tmp_path, TINY)
 
