@@ -27,7 +27,7 @@ Result = TypeVar("Result")
 
 VECTOR = "features"
 
-# MLlib takes no missing values. This one lies below any real feature, so one split sets it apart.
+# MLlib takes no missing values. This one lies far below ordinary features, so one split sets it apart.
 MISSING = -999.0
 
 # Scheduling one more task for a tree level takes about as long as processing this many rows.

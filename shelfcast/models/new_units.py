@@ -16,7 +16,7 @@ from shelfcast.functions.values import unit_key
 from shelfcast.operators.enrichment import with_products
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.sales import UNIT
-from shelfcast.operators.series import date_array, observed_dates
+from shelfcast.operators.series import date_array, last_dates, observed_dates
 from shelfcast.settings import require
 from shelfcast.sources.folders import checkpoint
 
@@ -85,7 +85,7 @@ def forecast_from_peers(
 def _recent_units(sales: DataFrame, settings: NewUnitSettings) -> DataFrame:
     """Per unit: its first date, and its rate, overall and by weekday, on the recent dates since."""
     date = F.col("date")
-    recent = date_array(observed_dates(sales).orderBy(date.desc()).limit(settings.recent_dates))
+    recent = date_array(last_dates(observed_dates(sales), settings.recent_dates))
     rows = sales.withColumn("weekday", F.when(date >= F.get(recent, 0), F.weekday(date)))
     by_weekday = [
         F.sum(F.when(F.col("weekday") == day, F.col("unit_sales")).otherwise(0.0)) for day in range(7)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, independent of where the rows are stored."""
+"""Transformations from DataFrames to DataFrames, independent of where the rows are stored.
+
+Most are lazy. Those that must know a size, or that use a result several times, checkpoint it in the
+shared folder while they are called.
+"""

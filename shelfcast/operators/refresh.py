@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import net_sum
 from shelfcast.operators.features import Features, evaluate
 from shelfcast.operators.joins import join_by_date
-from shelfcast.operators.series import date_array, observed_dates, spread, to_panel, to_series
+from shelfcast.operators.series import date_array, in_one_row, observed_dates, spread, to_panel, to_series
 from shelfcast.sources.folders import checkpoint
 
 
@@ -73,9 +73,8 @@ def _stale_rows(
 
 def _dates_read(calendar: DataFrame, features: Features) -> DataFrame:
     """Each date, and in ``reads`` the dates that its row looks at, span by span."""
-    as_series = calendar.agg(F.sort_array(F.collect_set("date")).alias("date"))
     reads = F.array(F.array("date"), *(span.name for span in sorted(features.spans)))
-    return to_panel(as_series, features.spans, "date").select("date", reads.alias("reads"))
+    return to_panel(in_one_row(calendar), features.spans, "date").select("date", reads.alias("reads"))
 
 
 def _unit_list(rows: DataFrame, mark: str) -> DataFrame:

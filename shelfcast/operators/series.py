@@ -35,15 +35,21 @@ def last_dates(calendar: DataFrame, count: int) -> DataFrame:
     return calendar.orderBy(F.desc(date)).limit(count)
 
 
+def in_one_row(calendar: DataFrame) -> DataFrame:
+    """A calendar as a series with nothing but its dates: one row holding one ascending array."""
+    (date,) = calendar.columns
+    return calendar.agg(F.sort_array(F.collect_set(date)).alias(date))
+
+
 def date_array(calendar: DataFrame) -> Column:
     """A calendar as one ascending array, usable as a constant in any other DataFrame."""
-    return _in_one_row(calendar).scalar()
+    return in_one_row(calendar).scalar()
 
 
 def numbered_dates(calendar: DataFrame) -> DataFrame:
     """Each date of a calendar with its ``position``, counted from 0."""
     (date,) = calendar.columns
-    return _in_one_row(calendar).select(F.posexplode(date).alias("position", date))
+    return in_one_row(calendar).select(F.posexplode(date).alias("position", date))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,8 +148,3 @@ def _end_to_end(measure: str, length: Column) -> Column:
     numbers = F.sequence(F.lit(0), (length / BLOCK_DATES).cast("int"))
     blocks = F.transform(numbers, lambda number: F.coalesce(F.col("_blocks")[number][measure], idle))
     return F.slice(F.flatten(blocks), 1, length).alias(measure)
-
-
-def _in_one_row(calendar: DataFrame) -> DataFrame:
-    (date,) = calendar.columns
-    return calendar.agg(F.sort_array(F.collect_set(date)).alias(date))

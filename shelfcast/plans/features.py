@@ -19,7 +19,7 @@ from shelfcast.operators.features import (
     rolling_statistics,
     year_ago,
 )
-from shelfcast.operators.history import history_series, keyed_rows
+from shelfcast.operators.history import history_dates, history_series
 from shelfcast.operators.holidays import with_holiday_distances
 from shelfcast.operators.selection import stable_series
 from shelfcast.operators.series import observed_dates, to_panel
@@ -67,9 +67,9 @@ def horizon_labels(
 
 def holiday_distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's panel with the days to the next holiday and since the last."""
-    history = keyed_rows(read_table(spark, data_dir, "unit_history"))
+    history = read_table(spark, data_dir, "unit_history")
     events = read_table(spark, data_dir, "holiday_events")
-    return with_holiday_distances(to_panel(history_series(history)), observed_dates(history), events)
+    return with_holiday_distances(to_panel(history_series(history)), history_dates(history), events)
 
 
 def category_target_encoding(
