@@ -105,9 +105,14 @@ def content_stamp(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, path = _resolve(spark, location)
     with closing(file_system.create(path, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
