@@ -9,7 +9,6 @@ import base64
 import heapq
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +52,7 @@ class BytePairCodec:
     ) -> None:
         ids = {token: number for number, token in enumerate(tokens)}
         require(all(bytes([byte]) in ids for byte in range(256)), "every byte must be a token")
+        require(not regex.compile(pattern).groups, "the pattern must have no capturing groups")
         self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = HashTable(_pair_keys(*np.array(list(ranks), np.int32).reshape(-1, 2).T))
@@ -99,14 +99,12 @@ class BytePairCodec:
         data, offsets = flat_bytes(texts)
         cuts = self._safe_cuts(data, offsets)
         words = byte_strings(data, cuts).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        pieces = list(map(regex.compile(self._pattern).findall, distinct))
-        piece_offsets = running_total(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        pieces = pa.array(list(chain.from_iterable(pieces)), pa.large_binary()).dictionary_encode()
+        pieces = self._split(words.dictionary.view(pa.large_string()))
+        distinct = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
 
         # Lists of ids are passed on as strings of four bytes per id, which Arrow copies fastest.
-        ids, ends = flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
-        ids, ends = flat_bytes(byte_strings(ids, ends[piece_offsets]).take(words.indices))
+        ids, ends = flat_bytes(self._encode_pieces(distinct.dictionary).take(distinct.indices))
+        ids, ends = flat_bytes(byte_strings(ids, ends[pieces.offsets]).take(words.indices))
         return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -117,18 +115,30 @@ class BytePairCodec:
         return byte_strings(data, ends[offsets]).cast(pa.binary())
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Places at which texts can be cut without changing their pieces, the texts' own ends included.
+        """Places at which texts can be cut into words without changing their pieces.
 
-        Under the usual pattern, a piece always starts at the last white space before anything else.
+        Under the usual pattern a piece always ends with a run of letters, and one always starts at the last
+        white space before anything else. Under any other pattern each text stays whole.
         """
         is_cut = np.zeros(len(data) + 1, bool)
         if self._pattern == PATTERN:
-            spaces = np.flatnonzero(is_space(data[:-1]))
+            is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+            is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+            spaces = np.flatnonzero((is_space(data) & ~is_cut[:-1])[:-1])
             is_cut[spaces] = ~MAY_OPEN_SPACE[data[1:][spaces]]
             is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
+    def _split(self, words: pa.Array) -> pa.Array:
+        """The list of each word's pieces. Most words are a single piece, and need no Python call."""
+        is_piece = np.asarray(pc.match_substring_regex(words, r"^ ?\pL+$")) & (self._pattern == PATTERN)
+        alone = pa.LargeListArray.from_arrays(np.arange(len(words) + 1), words)
+        others = words.filter(~is_piece).to_numpy(zero_copy_only=False)
+        split = pa.array(map(regex.compile(self._pattern).findall, others), alone.type)
+        choices = np.where(is_piece, np.arange(len(words)), len(words) + np.cumsum(~is_piece) - 1)
+        return pa.concat_arrays([alone, split]).take(choices)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pieces)
         starts, lengths, ids = offsets[:-1], np.diff(offsets), self._byte_ids[data]
