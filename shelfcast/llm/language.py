@@ -43,7 +43,7 @@ class Profiles:
 
     def bundle(self, texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The profile of each group of texts, the groups numbered from 0, and whether it has any letter."""
-        padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+        padded = [f" {text.lower()} " for text in texts.to_pylist()]
         letters = _letter_numbers().take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
         text = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
         counted = letters > 0
