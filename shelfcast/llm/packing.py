@@ -12,17 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import enumerate_parts
 from shelfcast.llm.bpe import CHUNK_BYTES, BytePairCodec
 from shelfcast.llm.cluster import ship_code
-from shelfcast.llm.texts import byte_strings, chunks, free_name, valid_text
+from shelfcast.llm.texts import byte_strings, chunks, valid_text
 from shelfcast.settings import require
 from shelfcast.sources.folders import checkpoint
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
+TIE_BREAKERS = ("doc_id", "start", "lot")
 
 
 def cut_documents(docs: DataFrame, codec: BytePairCodec, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -58,19 +59,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size:
     """
     require(group_size >= 1, "a group has at least one piece")
     ship_code(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType(list(pieces.schema)).toNullable().add("sequence_id", LongType()).add("offset", LongType())
-    lot, group = free_name(pieces, "lot"), free_name(pieces, "group")
-    drawn = checkpoint(pieces.withColumn(lot, F.xxhash64(F.lit(seed), F.monotonically_increasing_id())))
+    lot = F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("lot")
+    drawn = checkpoint(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), lot))
     groups = max(math.ceil(drawn.count() / group_size), 1)
+    schema = StructType([drawn.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", lot))])
+        rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in TIE_BREAKERS)])
         bins, offsets = first_fit(rows["length"].to_pylist(), capacity)
-        sequences = pa.array(bins * groups + rows[group][0].as_py())
-        return rows.drop([lot, group]).append_column("sequence_id", sequences).append_column("offset", pa.array(offsets))
+        return pa.table([rows["piece"], bins * groups + rows["group"][0].as_py(), offsets], schema.names)
 
-    return drawn.withColumn(group, F.pmod(lot, F.lit(groups))).groupBy(group).applyInArrow(pack, schema)
+    keyed = drawn.select("*", "piece.length", "piece.doc_id", "piece.start")
+    in_groups = keyed.withColumn("group", F.pmod("lot", F.lit(groups))).groupBy("group")
+    return in_groups.applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
