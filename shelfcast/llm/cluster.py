@@ -14,7 +14,7 @@ ARCHIVE = "shelfcast-code.zip"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task holds about this many records in memory, at up to 80 bytes each.
-TASK_RECORDS = 2**20
+TASK_RECORDS = 2**19
 
 # Rows may hold megabytes each, so sizes are checked after every row and row groups are kept small.
 STEP_FORMAT = {
@@ -57,6 +57,6 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def bucket_count(spark: SparkSession, records: int, task_records: int) -> int:
-    """Enough buckets for each to fit in a task, and to use all cores unless that leaves them tiny."""
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, 16 * records // task_records)
-    return max(math.ceil(records / task_records), to_fill_cores, 1)
+    """Enough buckets for each to fit in a task, and one per shuffle partition unless they would be tiny."""
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 32 * records // task_records)
+    return max(math.ceil(records / task_records), partitions, 1)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import opens_run, running_total, sort_order
 
@@ -19,7 +21,8 @@ SHAPE = struct.Struct("<BI")
 
 def pack(records: np.ndarray) -> bytes:
     """The records as bytes."""
-    return _pack_slices(np.ascontiguousarray(records), [0, records.shape[1]])[0]
+    header, planes = _squeeze(records)
+    return SHAPE.pack(*records.shape) + header + planes.tobytes()
 
 
 def unpack(*parcels: bytes) -> np.ndarray:
@@ -44,12 +47,22 @@ def parcel(records: np.ndarray, target: int, source: int) -> pa.RecordBatch:
 def deal(records: np.ndarray, targets: np.ndarray, source: int) -> pa.RecordBatch:
     """A parcel for each target, with its records in their present order."""
     order = _order_by_target(targets)
-    targets = targets[order]
-    starts = np.flatnonzero(opens_run(targets))
-    parcels = _pack_slices(records.take(order, axis=1), [*starts.tolist(), len(order)])
+    header, planes = _squeeze(records)
+    targets, planes = targets[order], planes.take(order, axis=1, mode="clip")
+    starts = np.flatnonzero(opens_run(targets)).tolist()
+    parcels = [
+        SHAPE.pack(len(records), end - start) + header + planes[:, start:end].copy().tobytes()
+        for start, end in zip(starts, [*starts[1:], len(order)])
+    ]
     return _batch(targets[starts], source, parcels)
 
 
+def by_target(parcels: DataFrame, buckets: int) -> GroupedData:
+    """Group the parcels, with a task for each of that many consecutive targets. Hashing would pair some up."""
+    placed = parcels.withColumn("task", F.pmod("target", F.lit(buckets)).cast("int"))
+    return placed.repartitionById(buckets, "task").groupBy("task", "target")
+
+
 def gather(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The records of one or more parcels, and each record's source.
 
@@ -66,14 +79,12 @@ def _order_by_target(targets: np.ndarray) -> np.ndarray:
     return sort_order(targets)
 
 
-def _pack_slices(records: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+def _squeeze(records: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """A header with what the records have in common, and a row for each byte in which they differ."""
+    records = np.ascontiguousarray(records)
     common = np.bitwise_and.reduce(records, axis=1)
     varies = (np.bitwise_or.reduce(records, axis=1) ^ common).view(np.uint8).reshape(-1, 8) != 0
-    header, planes = common.tobytes() + np.packbits(varies).tobytes(), _planes(records)[varies]
-    return [
-        SHAPE.pack(len(records), end - start) + header + planes[:, start:end].tobytes()
-        for start, end in zip(bounds, bounds[1:])
-    ]
+    return common.tobytes() + np.packbits(varies).tobytes(), _planes(records)[varies]
 
 
 def _planes(records: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.llm.arrays import opens_run, running_total, sort_order
 from shelfcast.llm.cluster import bucket_count, ship_code
-from shelfcast.llm.parcels import PARCELS, deal, gather, parcel
+from shelfcast.llm.parcels import PARCELS, by_target, deal, gather, parcel
 from shelfcast.llm.spans import Spans
 from shelfcast.llm.texts import ADDRESS, chunks
 
@@ -85,7 +85,7 @@ def find_repeats(
     def answer(parcels: pa.Table) -> pa.Table:
         bucket = parcels["target"][0].as_py()
         if bucket < 0:
-            return parcels
+            return parcels.drop("task")
         records, homes = gather(parcels)
         _pool(records)
         repeated = records[COUNT] > 1
@@ -100,7 +100,7 @@ def find_repeats(
 
     # Sorted input makes a task that is run again cut the same chunks.
     asked = texts.sortWithinPartitions(*ADDRESS).mapInArrow(ask, PARCELS)
-    answered = asked.groupBy("target").applyInArrow(answer, PARCELS)
+    answered = by_target(asked, buckets).applyInArrow(answer, PARCELS)
     return answered.groupBy("target").applyInArrow(receive, schema)
 
 

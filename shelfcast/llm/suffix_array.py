@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import RangeHashes, mix, opens_run, sort_order
 from shelfcast.llm.cluster import TASK_RECORDS, bucket_count, ship_code, store
-from shelfcast.llm.parcels import PARCELS, deal, gather, pack, unpack
+from shelfcast.llm.parcels import PARCELS, by_target, deal, gather, pack, unpack
 from shelfcast.settings import require
 from shelfcast.sources.folders import scratch_folder
 
@@ -254,7 +254,7 @@ class SuffixSorter:
         for first in range(0, buckets, per_wave):
             wave = range(first, min(first + per_wave, buckets))
             sent = strings.mapInArrow(partial(_send, sort, splitters, wave), PARCELS)
-            answers.append(store(sent.groupBy("target").applyInArrow(answer, PARCELS), folder))
+            answers.append(store(by_target(sent, len(wave)).applyInArrow(answer, PARCELS), folder))
         splitters.unpersist()
         return reduce(DataFrame.union, answers)
 
