@@ -58,8 +58,12 @@ def deal(records: np.ndarray, targets: np.ndarray, source: int) -> pa.RecordBatc
 
 
 def by_target(parcels: DataFrame, buckets: int) -> GroupedData:
-    """Group the parcels, with a task for each of that many consecutive targets. Hashing would pair some up."""
-    placed = parcels.withColumn("task", F.pmod("target", F.lit(buckets)).cast("int"))
+    """Group the parcels, with a task for each of that many consecutive targets.
+
+    Hashing would pair some of those up. Any negative targets are hashed over the same tasks.
+    """
+    number = F.when(F.col("target") < 0, F.xxhash64("target")).otherwise(F.col("target"))
+    placed = parcels.withColumn("task", F.pmod(number, F.lit(buckets)).cast("int"))
     return placed.repartitionById(buckets, "task").groupBy("task", "target")
 
 
