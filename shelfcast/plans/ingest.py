@@ -45,11 +45,17 @@ def ingest_sales_files(
 
 
 def ingest_tables(
-    spark: SparkSession, csv_dir: str, output_dir: str, names: Sequence[str] = SIDE_TABLES
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    names: Sequence[str] = SIDE_TABLES,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load each ``<name>.csv`` with its declared schema, store it as Parquet and report its contents.
 
-    These files are expected to be clean, so a malformed row stops the load.
+    These files are expected to be clean, so a malformed row stops the load. If no value holds
+    ``line_breaks``, say so, and a large file is read by many tasks.
     """
-    loaded = {name: read_csv(spark, child(csv_dir, f"{name}.csv"), SCHEMAS[name]) for name in names}
+    paths = {name: child(csv_dir, f"{name}.csv") for name in names}
+    loaded = {name: read_csv(spark, path, SCHEMAS[name], line_breaks) for name, path in paths.items()}
     return column_contents({name: store_table(rows, output_dir, name) for name, rows in loaded.items()})
