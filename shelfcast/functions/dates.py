@@ -42,3 +42,8 @@ def cyclical_encodings(
 def week_start(date: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.date_sub(date, F.weekday(date))
+
+
+def month_number(date: Column | str) -> Column:
+    """Year and month as one number, such as 201708."""
+    return F.year(date) * 100 + F.month(date)

@@ -39,3 +39,9 @@ def history_series(
 def recent_series(history: DataFrame, length: int, roles: Roles = Roles()) -> DataFrame:
     """The series over only the last ``length`` dates. Units idle for all of them are still there."""
     return history_series(history, roles, last_dates(history_dates(history, roles), length))
+
+
+def newest_days(history: DataFrame, length: int) -> DataFrame:
+    """One row per unit, with its last ``length`` days on record as the array ``days``."""
+    days = F.sort_array(F.collect_list(F.struct("date", "unit_sales")), asc=False)
+    return daily_history(history).groupBy("unit_id").agg(F.slice(days, 1, length).alias("days"))

@@ -5,41 +5,71 @@ since offsets count rows, a date that enters or leaves the calendar changes whic
 around it look at, in every unit. Both are decided on the calendar alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import net_sum
 from shelfcast.operators.features import Features, evaluate
-from shelfcast.operators.joins import join_by_date
-from shelfcast.operators.series import date_array, in_one_row, observed_dates, spread, to_panel, to_series
+from shelfcast.operators.joins import join_by_date, lookup
+from shelfcast.operators.series import (
+    date_array,
+    in_one_row,
+    observed_dates,
+    observed_months,
+    spread,
+    to_panel,
+    to_series,
+)
 from shelfcast.sources.folders import checkpoint
 
 
-def feature_changes(
-    stored: DataFrame, history: DataFrame, restated: DataFrame, features: Features
-) -> DataFrame:
-    """The rows to write so that ``stored`` equals a full rebuild from ``history``.
+def listed_before_and_after(counts: DataFrame, restated: DataFrame, key: str) -> DataFrame:
+    """Whether each unit or date ``was_listed`` before the restated days, and whether it ``is_listed`` now.
 
-    ``history`` has one row per unit and date, and ``restated`` names every unit and date that may
-    have changed since ``stored`` was built. A row with null ``unit_sales`` marks a key that is gone.
+    In ``counts``, ``days`` is its present number of days on record. In ``restated`` it is the change of that.
     """
-    before = checkpoint(_dates_read(observed_dates(stored), features))
-    after = checkpoint(_dates_read(observed_dates(history), features))
-    units = checkpoint(
-        _unit_list(stored, "was_listed").join(_unit_list(history, "is_listed"), "unit_id", "full")
+    gains = restated.groupBy(key).agg(F.sum("days").alias("gained"))
+    return counts.join(gains, key, "left").select(
+        key,
+        (F.col("days") > F.coalesce("gained", F.lit(0))).alias("was_listed"),
+        (F.col("days") > 0).alias("is_listed"),
+        F.col("gained").isNotNull().alias("is_restated"),
     )
 
-    shifted = after.join(before, ["date", "reads"], "left_anti").select("date")
-    fresh = _stale_rows(history, restated, units.where("is_listed"), after, shifted, features)
 
-    old_dates, new_dates = date_array(before.select("date")), date_array(after.select("date"))
-    lost_dates = F.when(F.col("is_listed"), F.array_except(old_dates, new_dates)).otherwise(old_dates)
+def feature_changes(
+    read_months: Callable[[list[int]], DataFrame],
+    restated: DataFrame,
+    units: DataFrame,
+    dates: DataFrame,
+    features: Features,
+) -> DataFrame:
+    """The rows to write so that a stored feature table equals a full rebuild. That table is not read.
+
+    ``restated`` names every unit and date that has changed since it was built, and ``units`` and ``dates``
+    come from ``listed_before_and_after``. ``read_months`` gives the history, with one row per unit and
+    date, and is asked only for months that a stale row looks at. Null ``unit_sales`` mark a key as gone.
+    """
+    dates = checkpoint(dates)
+    old_dates, new_dates = (dates.where(listed).select("date") for listed in ("was_listed", "is_listed"))
+    calendar = checkpoint(_dates_read(new_dates, features))
+    shifted = calendar.join(_dates_read(old_dates, features), ["date", "reads"], "left_anti")
+    if dates.where(F.col("was_listed") != F.col("is_listed")).isEmpty():
+        units = units.where("is_restated")
+    units, shifted = checkpoint(units), checkpoint(shifted.select("date"))
+    fresh = _stale_rows(read_months, restated, units.where("is_listed"), calendar, shifted, features)
+
+    before, after = date_array(old_dates), date_array(new_dates)
+    lost_dates = F.when(F.col("is_listed"), F.array_except(before, after)).otherwise(before)
     gone = to_panel(units.where("was_listed").select("unit_id", lost_dates.alias("date")))
-    return fresh.select(*stored.columns).unionByName(gone, allowMissingColumns=True)
+    fresh = fresh.select("unit_id", "date", "unit_sales", *features.columns)
+    return fresh.unionByName(gone, allowMissingColumns=True)
 
 
 def _stale_rows(
-    history: DataFrame,
+    read_months: Callable[[list[int]], DataFrame],
     restated: DataFrame,
     units: DataFrame,
     calendar: DataFrame,
@@ -54,20 +84,21 @@ def _stale_rows(
         F.col("date").alias("reader"), F.explode(F.array_distinct(F.flatten("reads"))).alias("date")
     )
     hit = join_by_date(readers, observed_dates(restated), "left_semi").select("reader")
-    needed = observed_dates(readers.join(hit.union(shifted), "reader", "left_semi"))
+    needed = checkpoint(observed_dates(readers.join(hit.union(shifted), "reader", "left_semi")))
+    history = read_months(observed_months(needed)).select("unit_id", "date", "unit_sales")
     restated_days = spread(restated.select("unit_id", "date").distinct(), ["unit_id"])
     marks = join_by_date(restated_days, readers, "inner").select(
         "unit_id", F.col("reader").alias("date"), F.lit(1).alias("restated")
     )
     rows = (
-        join_by_date(history.select("unit_id", "date", "unit_sales"), needed, "left_semi")
+        lookup(join_by_date(history, needed, "left_semi"), units.select("unit_id"), ["unit_id"], "left_semi")
         .unionByName(marks, allowMissingColumns=True)
         .unionByName(units.select("unit_id"), allowMissingColumns=True)
     )
     measures = {"unit_sales": net_sum, "restated": F.max}
     series = to_series(rows, ["unit_id"], measures, calendar.select("date"))
     panel = to_panel(series.hint("merge").join(units, "unit_id"), features.spans)
-    is_stale = (F.col("restated") == 1) | F.col("was_listed").isNull() | F.col("shifted")
+    is_stale = (F.col("restated") == 1) | ~F.col("was_listed") | F.col("shifted")
     return evaluate(join_by_date(panel, shifted.withColumn("shifted", F.lit(True))).where(is_stale), features)
 
 
@@ -75,7 +106,3 @@ def _dates_read(calendar: DataFrame, features: Features) -> DataFrame:
     """Each date, and in ``reads`` the dates that its row looks at, span by span."""
     reads = F.array(F.array("date"), *(span.name for span in sorted(features.spans)))
     return to_panel(in_one_row(calendar), features.spans, "date").select("date", reads.alias("reads"))
-
-
-def _unit_list(rows: DataFrame, mark: str) -> DataFrame:
-    return rows.select("unit_id").distinct().withColumn(mark, F.lit(True))

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_number
 from shelfcast.functions.errors import clean_forecast, percentage_error
 from shelfcast.functions.values import is_finite
-from shelfcast.operators.history import history_dates, history_series
-from shelfcast.operators.joins import MeasuredTable, join_by_date
-from shelfcast.operators.series import numbered_dates, observed_dates
+from shelfcast.operators.accuracy import draw_units
+from shelfcast.operators.history import daily_history, history_dates, history_series, keyed_rows
+from shelfcast.operators.joins import MeasuredTable, join_by_date, lookup
+from shelfcast.operators.series import numbered_dates, observed_dates, observed_months
 from shelfcast.sources.folders import checkpoint
+from shelfcast.sources.tables import store_table
 
 
 def raw_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
@@ -27,9 +30,46 @@ def raw_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
 
 def cleaned_pairs(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """``raw_pairs`` with a cleaned ``prediction``, the logged ``raw_prediction`` and the ``ape``."""
+    return _cleaned(raw_pairs(forecasts, history))
+
+
+def sampled_pairs(forecasts: DataFrame, history: DataFrame, units: int, seed: int) -> DataFrame:
+    """The ``cleaned_pairs`` of a few units. They are drawn first, so no other unit's rows are paired."""
+    scorable = _on_dates(forecasts, checkpoint(history_dates(history)))
+    forecast, known = (rows.select("unit_id").distinct() for rows in (scorable, keyed_rows(history)))
+    drawn = F.broadcast(checkpoint(draw_units(forecast.join(known, "unit_id"), units, seed)))
+    days = daily_history(history.join(drawn, "unit_id", "left_semi"))
+    return _cleaned(_with_actuals(scorable.join(drawn, "unit_id", "left_semi"), days))
+
+
+class StoredActuals:
+    """A history prepared once, in ``work_dir``, for scoring many small deliveries of forecasts."""
+
+    def __init__(self, history: DataFrame, work_dir: str) -> None:
+        days = daily_history(history).withColumn("month", month_number("date"))
+        self._days = store_table(days, work_dir, "days", "month")
+        self._units = store_table(self._days.select("unit_id").distinct(), work_dir, "units")
+        self._calendar = store_table(observed_dates(self._days), work_dir, "calendar")
+
+    def pairs(self, forecasts: DataFrame) -> DataFrame:
+        """The ``cleaned_pairs`` of these forecasts, for which only their months of the history are read."""
+        days = self._days.where(F.col("month").isin(observed_months(forecasts))).drop("month")
+        scorable = lookup(_on_dates(forecasts, self._calendar), self._units, ["unit_id"], "left_semi")
+        return _cleaned(_with_actuals(scorable, days))
+
+
+def _on_dates(forecasts: DataFrame, calendar: DataFrame) -> DataFrame:
+    return join_by_date(forecasts.where(is_finite("prediction")), calendar, "left_semi")
+
+
+def _with_actuals(forecasts: DataFrame, days: DataFrame) -> DataFrame:
+    actual = F.coalesce("unit_sales", F.lit(0.0)).alias("actual")
+    return lookup(forecasts, days, ["unit_id", "date"]).select(*forecasts.columns, actual)
+
+
+def _cleaned(pairs: DataFrame) -> DataFrame:
     return (
-        raw_pairs(forecasts, history)
-        .withColumnRenamed("prediction", "raw_prediction")
+        pairs.withColumnRenamed("prediction", "raw_prediction")
         .withColumn("prediction", clean_forecast("raw_prediction"))
         .withColumn("ape", percentage_error())
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfcast.functions.dates import month_number
 from shelfcast.operators.joins import join_by_date
 from shelfcast.settings import Roles
 
@@ -29,6 +30,11 @@ def observed_dates(rows: DataFrame, date: str = "date") -> DataFrame:
     return rows.select(date).distinct()
 
 
+def observed_months(rows: DataFrame) -> list[int]:
+    """The ``month_number`` of every month with a row, for choosing the files to read."""
+    return [month for (month,) in rows.select(month_number("date")).distinct().collect()]
+
+
 def last_dates(calendar: DataFrame, count: int) -> DataFrame:
     """The newest dates of a calendar."""
     (date,) = calendar.columns
@@ -135,6 +141,11 @@ def to_panel(
     )
 
 
+def calendar_of(series: DataFrame) -> DataFrame:
+    """The calendar of stored series. Each of them has all of it, so any one will do."""
+    return to_panel(series.select("date").limit(1))
+
+
 def _block_of(measure: str, aggregate: Aggregate) -> Column:
     """Aggregate: the measure's value for each date of a block, as an array."""
     slots = (F.expr(f"if(_slot = {slot}, coalesce(`{measure}`, 0), 0)") for slot in range(BLOCK_DATES))

@@ -9,6 +9,8 @@ from shelfcast.functions.values import finite_or_null, is_finite
 
 DAY_KEY = ("unit_id", "date")
 FORECAST_KEY = ("unit_id", "date", "model")
+UPDATE_ORDER = ("posted_at", "update_id")
+FORECAST_ORDER = ("run_date",)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,6 +23,16 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.select(*keys, "_row.*").select(*rows.columns)
 
 
+def beating(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that ``keep_greatest`` prefers to the stored row of their key, with that row as ``replaced``.
+
+    Both sides have one row per key. A row that is stored already beats nothing.
+    """
+    standing = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    rivals = rows.join(stored.select(*keys, standing.alias("replaced")), list(keys), "left")
+    return rivals.where(F.col("replaced").isNull() | (standing > F.col("replaced")))
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Per unit and day, the update posted last, or with the higher id on a tie.
 
@@ -28,12 +40,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     an older update that arrives later cannot bring the day back.
     """
     cleaned = updates.withColumn("unit_sales", finite_or_null("unit_sales"))
-    return keep_greatest(cleaned, DAY_KEY, ["posted_at", "update_id"])
+    return keep_greatest(cleaned, DAY_KEY, UPDATE_ORDER)
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     """Per unit, day and model, the finite prediction of the latest run."""
-    return keep_greatest(forecasts.where(is_finite("prediction")), FORECAST_KEY, ["run_date"])
+    return keep_greatest(forecasts.where(is_finite("prediction")), FORECAST_KEY, FORECAST_ORDER)
 
 
 def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import accuracy
 from shelfcast.operators.distribution import describe, sketch_percentiles
-from shelfcast.operators.scoring import cleaned_pairs, raw_pairs
+from shelfcast.operators.scoring import cleaned_pairs, raw_pairs, sampled_pairs
 from shelfcast.sources.tables import read_table
 
 FORECAST = ("unit_id", "date", "model", "run_date")
@@ -34,7 +34,8 @@ def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's WAPE and median percentage error by month of the year, years pooled."""
     pairs = _pairs(spark, data_dir).withColumn("month", F.month("date"))
-    return accuracy.percentage_error_report(pairs, ["model", "month"]).drop("actual_total", "mape")
+    report = accuracy.percentage_error_report(pairs, ["model", "month"])
+    return report.select("model", "month", "n", "wape", "median_ape")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_unit_traces(spark: SparkSession, data_dir: str, units: int = 5, seed: int = 42) -> DataFrame:
     """All forecasts and actuals of a few repeatably drawn units, to be looked at by eye."""
-    traces = accuracy.sample_units(_pairs(spark, data_dir), units, seed)
+    traces = sampled_pairs(*_log_and_history(spark, data_dir), units, seed)
     return traces.select(*FORECAST, "actual", "prediction")
 
 

@@ -1,18 +1,31 @@
 """Keep stored histories, features and forecasts current as corrections and new runs arrive.
 
 A job makes its table on the first run and updates it on later runs with the same ``output_dir``.
-Each can be stopped at any point and run again.
+Each can be stopped at any point and run again. An update reads only the months that it concerns, and
+writes only rows that differ from the stored ones.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import Features, featurize, labels, lags, rolling_means, year_ago
 from shelfcast.operators.history import daily_history, history_series
-from shelfcast.operators.refresh import feature_changes
-from shelfcast.operators.updates import DAY_KEY, FORECAST_KEY, latest_forecasts, latest_updates
+from shelfcast.operators.refresh import feature_changes, listed_before_and_after
+from shelfcast.operators.series import observed_months
+from shelfcast.operators.updates import (
+    DAY_KEY,
+    FORECAST_KEY,
+    FORECAST_ORDER,
+    UPDATE_ORDER,
+    beating,
+    latest_forecasts,
+    latest_updates,
+    summed_by,
+)
 from shelfcast.settings import FeatureSettings
-from shelfcast.sources.folders import child, output_folder
+from shelfcast.sources.folders import checkpoint, child, output_folder
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import SCHEMAS, read_table
 
@@ -25,7 +38,7 @@ def merge_history_updates(
     ``update_id`` names the update that set a day's total, and is null for a day never restated.
     """
     history = _stored_history(spark, data_dir, output_folder(spark, output_dir))
-    history.merge(read_table(spark, data_dir, "history_updates"))
+    _restate(history, read_table(spark, data_dir, "history_updates"))
     return _present(history).select(*DAY_KEY, "unit_sales", "update_id")
 
 
@@ -41,13 +54,13 @@ def refresh_features_after_updates(
     history = _stored_history(spark, data_dir, folder)
     features = _maintained_features()
     numbers = ", ".join(f"{name} DOUBLE" for name in ("unit_sales", *features.columns))
-    table = KeyedTable(spark, child(folder, "features"), f"unit_id STRING, date DATE, {numbers}", DAY_KEY)
+    schema = f"unit_id STRING, date DATE, {numbers}"
+    table = KeyedTable(spark, child(folder, "features"), schema, DAY_KEY, by_month=True)
     if not table.exists():
-        table.replace(featurize(history_series(_present(history)), features), history.version())
+        _catch_up(table, history, features)
 
-    history.merge(read_table(spark, data_dir, "history_updates"))
-    restated = history.changes_since(table.last_batch())
-    table.merge(feature_changes(_present(table), _present(history), restated, features), history.version())
+    _restate(history, read_table(spark, data_dir, "history_updates"))
+    _catch_up(table, history, features)
     return _present(table)
 
 
@@ -60,29 +73,73 @@ def upsert_latest_forecasts(
     delivery. An older run never overwrites a newer one, so runs may come in any order, or twice.
     """
     path = child(output_folder(spark, output_dir), "latest_forecasts")
-    table = KeyedTable(spark, path, SCHEMAS["forecast_log"], FORECAST_KEY, latest_forecasts)
+    table = KeyedTable(spark, path, SCHEMAS["forecast_log"], FORECAST_KEY, latest_forecasts, by_month=True)
     runs = read_table(spark, data_dir, "forecast_log")
     if not table.exists():
         is_past = F.col("run_date") < runs.agg(F.max("run_date")).first()[0]
         table.replace(latest_forecasts(runs.where(is_past)))
         runs = runs.where(~is_past)
-    table.merge(runs)
+    stored = table.read(observed_months(runs))
+    _merge_any(table, beating(latest_forecasts(runs), stored, FORECAST_KEY, FORECAST_ORDER))
     return table.read()
 
 
 def _stored_history(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
-    """The history table. Its original days have no posting time, so that any update outranks them."""
-    table = KeyedTable(spark, child(folder, "history"), SCHEMAS["history_updates"], DAY_KEY, latest_updates)
+    """The history table. Its original days have no posting time, so that any update outranks them.
+
+    ``days`` is 1 if writing a row put its day on record, -1 if it withdrew the day, and otherwise 0.
+    """
+    schema = f"{SCHEMAS['history_updates']}, days INT"
+    table = KeyedTable(spark, child(folder, "history"), schema, DAY_KEY, latest_updates, by_month=True)
     if not table.exists():
-        table.replace(daily_history(read_table(spark, data_dir, "unit_history")))
+        table.replace(daily_history(read_table(spark, data_dir, "unit_history")).withColumn("days", F.lit(1)))
     return table
 
 
+def _restate(history: KeyedTable, updates: DataFrame) -> None:
+    winners = beating(latest_updates(updates), history.read(observed_months(updates)), DAY_KEY, UPDATE_ORDER)
+    now, before = (F.col(name).isNotNull().cast("int") for name in ("unit_sales", "replaced.unit_sales"))
+    _merge_any(history, winners.withColumn("days", now - before))
+
+
+def _merge_any(table: KeyedTable, winners: DataFrame) -> None:
+    winners = checkpoint(winners.drop("replaced"))
+    if not winners.isEmpty():
+        table.merge(winners)
+
+
+def _catch_up(table: KeyedTable, history: KeyedTable, features: Features) -> None:
+    """Bring the features to the history's version. If the steps there are not kept, rebuild them."""
+    version, restated = history.version(), history.changes_since(table.last_batch())
+    if table.last_batch() == version:
+        return
+    counts = {key: _days_per(key, history) for key in DAY_KEY}
+    if restated is None:
+        calendar = counts["date"].where(F.col("days") > 0).select("date")
+        table.replace(featurize(history_series(_present(history), calendar=calendar), features), version)
+    else:
+        units, dates = (listed_before_and_after(counts[key], restated, key) for key in DAY_KEY)
+        table.merge(feature_changes(partial(_present, history), restated, units, dates, features), version)
+
+
+def _days_per(key: str, history: KeyedTable) -> DataFrame:
+    """The history's days on record per unit or per date, from a small table that follows its changes."""
+    schema = f"{key} {'DATE' if key == 'date' else 'STRING'}, days BIGINT"
+    table = KeyedTable(history.spark, f"{history.path}_days_per_{key}", schema, [key], summed_by([key]))
+    if table.last_batch() != history.version():
+        restated = history.changes_since(table.last_batch())
+        if restated is None:
+            table.replace(_present(history).groupBy(key).agg(F.count("*").alias("days")), history.version())
+        else:
+            table.merge(restated.select(key, "days"), history.version())
+    return table.read()
+
+
 def _maintained_features() -> Features:
     means = rolling_means(FeatureSettings.windows)
     return lags([1, 7, 14]) + year_ago(radius=0) + means + labels([FeatureSettings.horizon])
 
 
-def _present(table: KeyedTable) -> DataFrame:
-    """The table without the markers of removed days."""
-    return table.read().where(F.col("unit_sales").isNotNull())
+def _present(table: KeyedTable, months: list[int] | None = None) -> DataFrame:
+    """The table, or some months of it, without the markers of removed days."""
+    return table.read(months).where(F.col("unit_sales").isNotNull())

@@ -7,13 +7,14 @@ in place or deleted, so readers are never disturbed. A table has one writer at a
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.dates import month_number
 from shelfcast.sources.folders import child, exists, list_folder
 
 PART_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|changes)-(?:batch(?P<batch>\d+)-)?\w+")
@@ -29,6 +30,9 @@ class KeyedTable:
 
     A job that writes in numbered batches passes the ``batch_id`` along, so that its last batch,
     replayed after a restart, is not applied twice.
+
+    With ``by_month``, rows are filed under the month of their ``date``, which must be one of the keys, and
+    a reader can ask for some months only.
     """
 
     spark: SparkSession
@@ -37,44 +41,57 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 16
+    by_month: bool = False
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_parts())
 
-    def read(self) -> DataFrame:
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows. Of the oldest part, only rows whose key has changed are regrouped."""
         parts = self._live_parts()
-        base = self._scan(parts[:1])
+        base = self._scan(parts[:1], months)
         if len(parts) <= 1:
             return base
 
-        keys, changes = list(self.keys), self._scan(parts[1:])
+        keys, changes = list(self.keys), self._scan(parts[1:], months)
         changed_keys = changes.select(keys)
         if self.combine:
             changes = self.combine(base.join(changed_keys, keys, "left_semi").unionByName(changes))
-        elif len(parts) > 2:
+        elif len(parts) > 2 and changes.inputFiles():
             last_written = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
             changes = changes.groupBy(keys).agg(last_written.alias("row")).select("row.*")
         return base.join(changed_keys, keys, "left_anti").unionByName(changes).select(base.columns)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows, already one per key, the whole table."""
-        self._write(rows, "full", batch_id)
+        if not self._is_replay(rows, batch_id):
+            self._write(rows, "full", batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Apply changes, at a cost that follows their size and not the table's."""
+        if self._is_replay(rows, batch_id):
+            return
         self._write(self.combine(rows) if self.combine else rows, "changes", batch_id)
         if len(self._live_parts()) > self.compact_after:
-            self.replace(self.read())
+            # The compacted part takes over the batch id, since the parts before it may be removed.
+            self._write(self.read(), "full", self.last_batch())
 
     def version(self) -> int | None:
         """A number that grows with every completed write."""
         return max((int(part["number"]) for part in self._live_parts()), default=None)
 
-    def changes_since(self, version: int) -> DataFrame:
-        """All rows merged in after that version, for keeping a derived table in step."""
+    def changes_since(self, version: int | None) -> DataFrame | None:
+        """All rows merged in after that version, for keeping a derived table in step.
+
+        None if there is no such version, or if any later part has been removed: the derived table must
+        then be built afresh.
+        """
+        if version is None:
+            return None
         later = [part for part in self._parts() if int(part["number"]) > version]
+        if later and len(later) < int(later[-1]["number"]) - version:
+            return None
         return self._scan([part for part in later if part["kind"] == "changes" and self._is_complete(part)])
 
     def last_batch(self) -> int | None:
@@ -88,16 +105,22 @@ class KeyedTable:
         names = [part.string for part in self._parts()]
         return [child(self.path, name) for name in names if parts and name < parts[0].string]
 
+    def _is_replay(self, rows: DataFrame, batch_id: int | None) -> bool:
+        if batch_id is None or batch_id != self.last_batch():
+            return False
+        # A stateful stream saves its state only when the batch is consumed.
+        rows.write.format("noop").mode("append").save()
+        return True
+
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        if batch_id is not None and batch_id == self.last_batch():
-            # A stateful stream saves its state only when the batch is consumed.
-            rows.write.format("noop").mode("append").save()
-            return
         parts = self._parts()
         number = int(parts[-1]["number"]) + 1 if parts else 0
         batch = "" if batch_id is None else f"batch{batch_id}-"
         name = f"{number:010d}-{kind}-{batch}{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write
+        if self.by_month:
+            writer = rows.withColumn("month", month_number("date")).write.partitionBy("month")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(child(self.path, name))
 
     def _parts(self) -> list[re.Match]:
@@ -116,6 +139,14 @@ class KeyedTable:
                 break
         return live
 
-    def _scan(self, parts: Sequence[re.Match]) -> DataFrame:
+    def _scan(self, parts: Sequence[re.Match], months: Collection[int] | None = None) -> DataFrame:
         paths = [child(self.path, part.string) for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        if self.by_month and months is not None:
+            wanted = {f"month={month}" for month in months}
+            paths = [
+                child(path, name)
+                for path in paths
+                for name in list_folder(self.spark, path)
+                if name in wanted
+            ]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

@@ -1,17 +1,18 @@
 """Streams over the keyed history, its updates and the forecasts made from it."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import absolute_error
 from shelfcast.functions.values import finite_sum, zero_if_tiny
 from shelfcast.operators.features import featurize, lags, rolling_means, rolling_nonzero_shares
-from shelfcast.operators.history import keyed_rows, recent_series
-from shelfcast.operators.scoring import cleaned_pairs
-from shelfcast.operators.series import to_panel
+from shelfcast.operators.history import keyed_rows, newest_days, recent_series
+from shelfcast.operators.scoring import StoredActuals
 from shelfcast.operators.updates import DAY_KEY, latest_updates, summed_by
 from shelfcast.settings import FeatureSettings
-from shelfcast.sources.folders import child, output_folder
+from shelfcast.sources.folders import child, output_folder, scratch_folder
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import SCHEMAS, read_table
 from shelfcast.streaming.runner import for_each_batch, read_stream
@@ -49,25 +50,28 @@ def stream_latest_features(
 ) -> DataFrame:
     """Every unit's lags and rolling means at the newest date, idle units too.
 
-    The calendar only grows, so a date that has dropped out of the longest window never matters
-    again. The stored table therefore holds just that window of each series, however long the stream
-    has run, and each batch is folded into it.
+    The calendar only grows, so a day that has dropped out of a unit's longest window never matters
+    again. The stored table therefore holds just that many days of each unit, however long the stream has
+    run. A batch reads nothing of it and writes only its own units; zeros are filled in on reading.
     """
     windows = FeatureSettings.windows
     features = lags([1, 7, 14]) + rolling_means(windows) + rolling_nonzero_shares([max(windows)])
+    length = features.rows_back + 1
+
+    def as_history(units: DataFrame) -> DataFrame:
+        return units.select("unit_id", F.inline("days"))
+
     table = KeyedTable(
         spark,
-        child(output_folder(spark, output_dir), "recent_series"),
-        "unit_id STRING, date ARRAY<DATE>, unit_sales ARRAY<DOUBLE>",
+        child(output_folder(spark, output_dir), "newest_days"),
+        "unit_id STRING, days ARRAY<STRUCT<date: DATE, unit_sales: DOUBLE>>",
         ["unit_id"],
+        lambda units: newest_days(as_history(units), length),
     )
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(to_panel(table.read()))
-        table.replace(recent_series(rows, features.rows_back + 1), batch_id)
-
-    for_each_batch(read_stream(spark, data_dir, "unit_history", files_per_batch), table.path, advance)
-    return featurize(table.read(), features, last=1)
+    rows = read_stream(spark, data_dir, "unit_history", files_per_batch)
+    days = F.array(F.struct("date", "unit_sales")).alias("days")
+    for_each_batch(rows.select("unit_id", days), table.path, table.merge)
+    return featurize(recent_series(as_history(table.read()), length), features, last=1)
 
 
 def stream_history_upserts(
@@ -90,7 +94,10 @@ def stream_forecast_errors(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The error of each model's run as its forecasts arrive, scored against the history as it is."""
+    """The error of each model's run as its forecasts arrive, scored against the history as it is.
+
+    The history is prepared when the first batch arrives, and each batch reads only its own months of it.
+    """
     keys = ["model", "run_date"]
     table = KeyedTable(
         spark,
@@ -99,10 +106,13 @@ def stream_forecast_errors(
         keys,
         summed_by(keys),
     )
-    history = read_table(spark, data_dir, "unit_history")
+
+    @cache
+    def actuals() -> StoredActuals:
+        return StoredActuals(read_table(spark, data_dir, "unit_history"), work_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        terms = cleaned_pairs(batch, history).select(
+        terms = actuals().pairs(batch).select(
             *keys,
             F.lit(1).alias("n"),
             absolute_error().alias("error_total"),
@@ -110,7 +120,8 @@ def stream_forecast_errors(
         )
         table.merge(terms, batch_id)
 
-    for_each_batch(read_stream(spark, data_dir, "forecast_log", files_per_batch), table.path, add)
+    with scratch_folder(spark) as work_dir:
+        for_each_batch(read_stream(spark, data_dir, "forecast_log", files_per_batch), table.path, add)
     return table.read().select(
         *keys,
         "n",

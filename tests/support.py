@@ -1,6 +1,7 @@
 """Helpers to write input tables and to compare results."""
 
 import datetime as dt
+import shutil
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,8 +13,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.learners import Boosting
 from shelfcast.sources.tables import SCHEMAS
 
+# Few trees with long steps learn enough for a test, in seconds.
+SMALL_MODEL = Boosting(rounds=10, step_size=0.2)
+
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
@@ -43,6 +48,11 @@ def write_tables(folder: Path, files: int = 1, **tables: Sequence[tuple]) -> str
     return str(folder)
 
 
+def copy_without(folder: Path, target: Path, left_out: Sequence[str | Path]) -> str:
+    """Copy a folder, less the entries with the names of those paths, and return the copy."""
+    return str(shutil.copytree(folder, target, ignore=lambda *_: [Path(path).name for path in left_out]))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -1,17 +1,19 @@
 """Tables that are updated delivery by delivery end up as if they had been built from everything."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 
-from shelfcast.plans import maintenance_sql
+from shelfcast.plans import maintenance, maintenance_sql
 from shelfcast.plans.maintenance import (
     merge_history_updates,
     refresh_features_after_updates,
     upsert_latest_forecasts,
 )
+from shelfcast.sources.keyed_table import KeyedTable
 from tests.made_up import awkward_tables
-from tests.support import assert_same_rows, day, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, copy_without, day, run_sql, tuples, write_tables
 
 NOON = dt.datetime(2026, 1, 1, 12, tzinfo=dt.UTC)
 HISTORY = [(unit, day(n), float(n % 5)) for unit in "ABC" for n in range(400) if n != 20]
@@ -83,3 +85,46 @@ def test_refresh_catches_up_with_updates_merged_without_it(spark, tmp_path):
 
     data_dir = write_tables(tmp_path / "all", unit_history=HISTORY, history_updates=updates)
     assert_same_rows(result, run_sql(data_dir, maintenance_sql.REFRESH_FEATURES_AFTER_UPDATES))
+
+
+@pytest.mark.parametrize(
+    "job", [merge_history_updates, upsert_latest_forecasts, refresh_features_after_updates]
+)
+def test_a_repeated_run_writes_nothing(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, tmp_path)
+    files = set(tmp_path.rglob("*"))
+    job(spark, awkward_dir, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_one_correction_reads_only_the_months_that_it_needs(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", unit_history=HISTORY, history_updates=[])
+    refresh_features_after_updates(spark, data_dir, tmp_path / "out")
+    write_tables(tmp_path / "in", history_updates=[(1, NOON, "B", dt.date(2024, 6, 15), 99.0)])
+
+    # The files that must not be opened are corrupted on purpose for the duration of the refresh.
+    needed = set(tmp_path.glob("out/history/*/month=20240[567]/*.parquet"))
+    others = {
+        file: file.read_bytes() for file in tmp_path.glob("out/*/*/month=*/*.parquet") if file not in needed
+    }
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    refreshed = refresh_features_after_updates(spark, data_dir, tmp_path / "out")
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) > 20
+    assert_same_rows(refreshed, run_sql(data_dir, maintenance_sql.REFRESH_FEATURES_AFTER_UPDATES))
+
+
+def test_refresh_survives_compaction_and_the_removal_of_superseded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "KeyedTable", partial(KeyedTable, compact_after=1))
+    data_dir, folder = write_tables(tmp_path / "in", unit_history=HISTORY[::9]), tmp_path / "out"
+    jobs = [refresh_features_after_updates] * 2 + [merge_history_updates, refresh_features_after_updates]
+    for number, job in enumerate(jobs):
+        write_tables(tmp_path / "in", history_updates=[(number, NOON, "ABCD"[number], day(70 * number), 8.0)])
+        result = job(spark, data_dir, folder)
+        superseded = [
+            part for table in folder.iterdir() for part in KeyedTable(spark, str(table), "", []).superseded()
+        ]
+        folder = tmp_path / copy_without(folder, tmp_path / f"tidy{number}", superseded)
+    assert_same_rows(result, run_sql(data_dir, maintenance_sql.REFRESH_FEATURES_AFTER_UPDATES))

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -17,7 +18,7 @@ from shelfcast.sources.folders import (
 )
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.stages import Stage, run_stage
-from tests.support import tuples
+from tests.support import copy_without, tuples
 
 SCHEMA = "key STRING, n BIGINT"
 JOB_FAILURE = (Py4JJavaError, PySparkException)
@@ -52,6 +53,18 @@ def test_a_replayed_batch_counts_once_even_after_compaction(spark, tmp_path):
     assert set(map(Path, table.superseded())) == set(tmp_path.iterdir()) - in_use
 
 
+def test_the_last_batch_is_remembered_when_superseded_parts_are_gone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "all"), SCHEMA, ["key"], summed_by(["key"]), compact_after=2)
+    for batch_id in range(3):
+        table.merge(rows_of(spark, a=1), batch_id)
+    assert table.changes_since(0).count() == 2
+
+    tidy = replace(table, path=copy_without(tmp_path / "all", tmp_path / "tidy", table.superseded()))
+    tidy.merge(rows_of(spark, a=1), 2)
+    assert len(table.superseded()) == 3 and tidy.last_batch() == 2 and tuples(tidy.read()) == [("a", 3)]
+    assert tidy.changes_since(0) is tidy.changes_since(None) is None
+
+
 def test_an_unfinished_write_is_never_seen_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], summed_by(["key"]))
     table.merge(rows_of(spark, a=1), 0)

@@ -2,8 +2,9 @@
 
 import pytest
 
+from shelfcast.streaming import history
 from tests.made_up import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, day, run_sql, tuples, write_tables
 from tests.test_jobs_match_sql import JOBS, STATEMENTS
 
 SOURCES = {
@@ -34,3 +35,27 @@ def test_a_stream_resumes_without_losing_or_recounting_rows(spark, tmp_path, nam
     expected = run_sql(data_dir, STATEMENTS[name])
     assert_same_rows(JOBS[name](spark, data_dir, output_dir, files_per_batch=1), expected)
     assert_same_rows(JOBS[name](spark, data_dir, output_dir), expected)
+
+
+def test_the_error_stream_prepares_the_history_once_and_only_if_needed(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    prepared, prepare = [], history.StoredActuals
+    monkeypatch.setattr(
+        history, "StoredActuals", lambda *arguments: prepared.append(1) or prepare(*arguments)
+    )
+    for _ in range(2):
+        history.stream_forecast_errors(spark, awkward_dir, tmp_path, files_per_batch=1)
+    assert len(prepared) == 1 and len(list(tmp_path.glob("run_errors/*batch*"))) == 3
+
+
+def test_a_batch_of_sales_writes_only_its_own_units(spark, tmp_path):
+    for delivery in ([(unit, day(n), 1.0) for unit in "ABC" for n in range(30)], [("B", day(30), 5.0)]):
+        latest = history.stream_latest_features(
+            spark, write_tables(tmp_path, unit_history=delivery), tmp_path / "out"
+        )
+    (second,) = tmp_path.glob("out/newest_days/*batch1*")
+    assert tuples(spark.read.parquet(str(second)), "unit_id") == [("B",)]
+    assert tuples(latest, "unit_id", "unit_sales", "unit_sales_lag1") == [
+        ("A", 0, 1), ("B", 5, 1), ("C", 0, 1)
+    ]
