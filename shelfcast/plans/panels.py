@@ -17,9 +17,10 @@ from shelfcast.operators.holidays import with_holiday_count
 from shelfcast.operators.joins import MeasuredTable
 from shelfcast.operators.sales import UNIT, daily_unit_sales, sales_series, weekly_series
 from shelfcast.operators.selection import stable_series
-from shelfcast.operators.series import to_panel
+from shelfcast.operators.series import observed_dates, to_panel
+from shelfcast.operators.store_calendar import store_calendar
 from shelfcast.plans.inputs import read_demand, read_history_series
-from shelfcast.settings import FoldSettings, Stability
+from shelfcast.settings import FeatureSettings, FoldSettings, Stability
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.tables import read_table, store_table
 
@@ -81,3 +82,13 @@ def sales_with_store_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's daily sales beside its store's transaction count and that count's change."""
     traffic = store_traffic(read_table(spark, data_dir, "store_transactions"))
     return MeasuredTable(traffic, ["store_nbr", "date"]).join(daily_unit_sales(read_demand(spark, data_dir)))
+
+
+def build_store_calendar(
+    spark: SparkSession, data_dir: str, country: str = "Orvandel", days_ahead: int = FeatureSettings.horizon
+) -> DataFrame:
+    """Each store's days off, events, workdays and paydays, through the days to be forecast."""
+    dates = observed_dates(read_table(spark, data_dir, "daily_sales"))
+    ahead = dates.agg(F.explode(F.sequence(F.max("date"), F.max("date") + days_ahead)))
+    stores, events = (read_table(spark, data_dir, name) for name in ("stores", "holiday_events"))
+    return store_calendar(stores, dates.union(ahead), events, country)

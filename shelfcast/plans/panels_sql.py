@@ -46,3 +46,26 @@ WITH {KEPT_TABLES}, {TRAFFIC_TABLES}
 SELECT item_nbr, store_nbr, date, sum(unit_sales) AS unit_sales, transactions, transactions_change
 FROM kept LEFT JOIN traffic USING (store_nbr, date) GROUP BY ALL
 """
+
+BUILD_STORE_CALENDAR = """
+WITH dates AS (
+    SELECT date FROM daily_sales
+    UNION SELECT date + unnest([1, 2, 3, 4, 5, 6, 7]) FROM (FROM daily_sales ORDER BY date DESC LIMIT 1)
+),
+days AS (SELECT store_nbr, unnest((SELECT list(date) FROM dates)) AS date FROM stores),
+applying AS (
+    SELECT store_nbr, date AS held, events.type,
+           events.type IN ('Holiday', 'Transfer', 'Additional', 'Bridge') AS is_off
+    FROM stores JOIN holiday_events events ON NOT transferred AND locale_name IN (city, state, 'Orvandel')
+)
+SELECT store_nbr, date,
+       count(*) FILTER (is_off AND held = date) > 0 AS is_day_off,
+       count(*) FILTER (type = 'Event' AND held = date) > 0 AS is_event,
+       NOT is_day_off AND (isodow(date) <= 5 OR count(*) FILTER (type = 'Work Day' AND held = date) > 0)
+           AS is_workday,
+       CAST(min(held - date) FILTER (is_off AND held >= date) AS INT) AS days_to_day_off,
+       CAST(min(date - held) FILTER (is_off AND held <= date) AS INT) AS days_since_day_off,
+       CAST(list_min([n FOR n IN range(17) IF day(date - n::INT) = 15 OR day(date - n::INT + 1) = 1]) AS INT)
+           AS days_since_payday
+FROM days LEFT JOIN applying USING (store_nbr) GROUP BY store_nbr, date
+"""
