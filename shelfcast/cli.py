@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import all_jobs
 from shelfcast.models.learners import Boosting
-from shelfcast.plans.experiment import Experiment, run_experiment_end_to_end
+from shelfcast.plans.experiment import GROUP_COLUMNS, Experiment, run_experiment_end_to_end
 from shelfcast.plans.forecasting import RunLog, forecast, train
 from shelfcast.plans.ingest import SIDE_TABLES, ingest_sales_files, ingest_tables
 from shelfcast.session import build_session
@@ -50,7 +50,7 @@ def _ingest_sales(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest_tables(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn clean <table>.csv files into the Parquet tables that the jobs read."""
-    return ingest_tables(spark, args.csv_dir, args.output_dir, args.tables)
+    return ingest_tables(spark, args.csv_dir, args.output_dir, args.tables, not args.no_line_breaks)
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -71,9 +71,10 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Backtest boosted trees against a random forest, resuming from any stored stages."""
     shared = {"max_depth": args.depth, "seed": args.seed}
     experiment = Experiment(
+        group=args.group,
         horizons=tuple(args.horizons),
         folds=FoldSettings(args.test_start, args.fold_dates, args.train_days, args.gap_days),
-        boosting=replace(Experiment.boosting, rounds=args.rounds, **shared),
+        boosting=replace(Experiment.boosting, rounds=args.rounds, step_size=args.step_size, **shared),
         forest=replace(Experiment.forest, trees=args.trees, **shared),
     )
     return run_experiment_end_to_end(spark, args.data_dir, args.output_dir, experiment)
@@ -102,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("ingest-tables", _ingest_tables, "csv_dir", "output_dir")
     option("--tables", nargs="+", choices=SCHEMAS, default=SIDE_TABLES)
+    option("--no-line-breaks", action="store_true", help="no value spans lines, so files may be split")
 
     option = command("train", _train, "history", "model_dir")
     option("--unit-column", default=Roles.unit)
@@ -113,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rounds", type=int, default=Boosting.rounds)
     option("--depth", type=int, default=Boosting.max_depth)
     option("--seed", type=int, default=Boosting.seed)
-    option("--step-size", type=float)
+    option("--step-size", type=float, default=Boosting.step_size)
     option("--run-log", help="Parquet table to append a record of this run to")
     option("--tag", default="", help="free text for that record")
 
@@ -122,12 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--clean", action="store_true", help="give whole numbers of 0 or more")
 
     option = command("experiment", _experiment, "data_dir", "output_dir")
+    option("--group", choices=GROUP_COLUMNS, default=Experiment.group, help="fit a model per value of this")
     option("--horizons", type=int, nargs="+", default=Experiment.horizons)
     option("--test-start", type=dt.date.fromisoformat, default=FoldSettings.test_start)
     option("--fold-dates", type=int, default=FoldSettings.fold_dates)
     option("--train-days", type=int, default=FoldSettings.train_days)
     option("--gap-days", type=int, default=FoldSettings.gap_days)
     option("--rounds", type=int, default=Experiment.boosting.rounds)
+    option("--step-size", type=float, default=Experiment.boosting.step_size)
     option("--trees", type=int, default=Experiment.forest.trees)
     option("--depth", type=int, default=Experiment.boosting.max_depth)
     option("--seed", type=int, default=Experiment.boosting.seed)

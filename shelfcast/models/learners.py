@@ -30,37 +30,52 @@ VECTOR = "features"
 # MLlib takes no missing values. This one lies far below ordinary features, so one split sets it apart.
 MISSING = -999.0
 
-# Scheduling one more task for a tree level takes about as long as processing this many rows.
-TASK_COST_IN_ROWS = 7_500
-# More rows than this in one task strain an executor's cache.
-MAX_ROWS_PER_TASK = 500_000
+# Each fit keeps one thread busy submitting jobs, and more than this many overload the scheduler.
+MAX_CONCURRENT_FITS = 64
 
-CONCURRENT_FITS = 8
+
+@dataclass(frozen=True)
+class FitLayout:
+    """How many tasks a fit gets: one per core, as far as the bounds on a task's rows allow.
+
+    Fewer rows do not repay scheduling a task for every tree level, and more strain an executor's cache.
+    MLlib draws its samples task by task, so fix ``cores`` to get the very same model on any cluster.
+    """
+
+    min_task_rows: int = 15_000
+    max_task_rows: int = 500_000
+    cores: int | None = None
+
+    def __post_init__(self) -> None:
+        require(1 <= self.min_task_rows <= self.max_task_rows, "the bounds on a task's rows must be in order")
+
+    def deal_out(self, rows: DataFrame, training_rows: int, *key: str) -> DataFrame:
+        """Spread the rows over the tasks of a fit, in the order of a unique key."""
+        cores = self.cores or rows.sparkSession.sparkContext.defaultParallelism
+        useful, needed = training_rows // self.min_task_rows, math.ceil(training_rows / self.max_task_rows)
+        return rows.repartition(max(min(useful, cores), needed, 1), *key).sortWithinPartitions(*key)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with squared error.
+    """Gradient-boosted trees with squared error. A shorter run is exactly the start of a longer one.
 
-    Unless ``step_size`` is given it shrinks as ``rounds`` grows, so that a long run takes finer
-    steps instead of fitting noise.
+    The residuals are checkpointed every ``checkpoint_rounds`` trees. Until then, every task of every
+    tree level is sent all the trees since the last checkpoint.
     """
 
     rounds: int = 2000
     max_depth: int = 6
     seed: int = 42
-    step_size: float | None = None
+    step_size: float = 0.01
     max_bins: int = 32
     min_leaf_rows: int = 20
+    checkpoint_rounds: int = 4
+    layout: FitLayout = FitLayout()
 
     def __post_init__(self) -> None:
         require(self.rounds >= 1, "boosting needs at least one tree")
 
-    @property
-    def step(self) -> float:
-        """The step size in effect."""
-        return self.step_size or min(0.2, 10 / self.rounds)
-
     def fit(self, rows: DataFrame, label: str) -> GBTRegressionModel:
         """Fit on the rows of ``with_vector``, checkpointing the residuals in the shared folder."""
         shared_root(rows.sparkSession)
@@ -69,10 +84,11 @@ class Boosting:
             labelCol=label,
             lossType="squared",
             maxIter=self.rounds,
-            stepSize=self.step,
+            stepSize=self.step_size,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf_rows,
+            checkpointInterval=self.checkpoint_rounds,
             seed=self.seed,
         ).fit(rows)
 
@@ -85,6 +101,7 @@ class Forest:
     max_depth: int = 4
     seed: int = 42
     max_bins: int = 32
+    layout: FitLayout = FitLayout()
 
     def __post_init__(self) -> None:
         require(self.trees >= 1, "a forest needs at least one tree")
@@ -104,9 +121,6 @@ class Forest:
 
 Learner = Boosting | Forest
 
-# A few trees with long steps, for a first look that takes seconds rather than most of an hour.
-TRIAL_BOOSTING = Boosting(rounds=10)
-
 
 def impute(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Make the input columns doubles, with ``MISSING`` in place of null."""
@@ -125,37 +139,19 @@ def with_vector(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str]) ->
     return assembler.transform(impute(rows, inputs)).select(unfused(first), *others, VECTOR)
 
 
-def extend_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Move further columns, which have no nulls, to the end of the vector."""
-    assembler = VectorAssembler(inputCols=["_vector", *inputs], outputCol=VECTOR)
-    return assembler.transform(rows.withColumnRenamed(VECTOR, "_vector")).drop("_vector", *inputs)
-
-
 def labelled(rows: DataFrame, label: str) -> DataFrame:
     """The rows whose label is known."""
     return rows.where(F.col(label).isNotNull())
 
 
-def deal_out(rows: DataFrame, training_rows: int, *key: str) -> DataFrame:
-    """Spread the rows over the tasks of a fit, in the order of a unique key.
-
-    MLlib draws its samples task by task. The layout therefore depends on the data alone, which makes
-    the same rows give the same model on any cluster. A square root of the size balances the cost of
-    scheduling tasks against the work in each.
-    """
-    balanced = int(math.sqrt(training_rows / TASK_COST_IN_ROWS) + 0.5)
-    tasks = max(balanced, math.ceil(training_rows / MAX_ROWS_PER_TASK), 1)
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
-
-
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:
     """Run several distributed fits at once and yield their results in order.
 
-    A single fit leaves the cluster idle between tree levels; the others fill those gaps.
+    A single fit leaves the cluster idle between tree levels; the others fill those gaps, one fit per core.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_FITS)
+    pool = ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_FITS))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         for future in futures:

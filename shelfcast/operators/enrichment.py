@@ -9,7 +9,7 @@ from shelfcast.functions.dates import calendar_parts
 from shelfcast.operators.features import Features, evaluate, labels, sales_features
 from shelfcast.operators.holidays import with_holiday_count, with_holiday_distances
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.series import to_panel
+from shelfcast.operators.series import calendar_of, to_panel
 
 CATEGORIES = ("family", "class", "city", "state", "type")
 
@@ -48,11 +48,7 @@ def of_selling_stores(rows: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def enriched_features(
-    series: DataFrame,
-    calendar: DataFrame,
-    events: DataFrame,
-    windows: Sequence[int],
-    horizons: Sequence[int],
+    series: DataFrame, events: DataFrame, windows: Sequence[int], horizons: Sequence[int]
 ) -> DataFrame:
     """The series' panel with holiday columns, calendar parts, past sales and one label per horizon.
 
@@ -60,4 +56,4 @@ def enriched_features(
     """
     features = Features(calendar_parts("date")) + sales_features(windows) + labels(horizons)
     rows = with_holiday_count(to_panel(series, features.spans), events)
-    return evaluate(with_holiday_distances(rows, calendar, events), features)
+    return evaluate(with_holiday_distances(rows, calendar_of(series), events), features)

@@ -1,35 +1,42 @@
-"""The model comparison: boosted trees against a random forest, per store cluster and time fold."""
+"""The model comparison: boosted trees against a random forest, per group of units and time fold.
+
+Both learners see an item or store category as the mean of its sales on earlier dates, whatever its number
+of values.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import clean_forecast
 from shelfcast.models.backtest import backtest
-from shelfcast.models.categories import add_categories
-from shelfcast.models.learners import TRIAL_BOOSTING, Boosting, Forest, Learner, with_vector
+from shelfcast.models.learners import Boosting, Forest, Learner, with_vector
 from shelfcast.operators.accuracy import percentage_error_report
+from shelfcast.operators.encoding import with_encodings
 from shelfcast.operators.enrichment import CATEGORIES, enriched_features, with_products, with_stores
 from shelfcast.operators.features import label_name
 from shelfcast.operators.folds import split_rows
 from shelfcast.operators.sales import UNIT, drop_returns, sales_series
 from shelfcast.operators.selection import stable_sales
-from shelfcast.operators.series import observed_dates, to_panel, to_series
-from shelfcast.plans.features import build_enriched_features
-from shelfcast.settings import FeatureSettings, FoldSettings, Stability
-from shelfcast.sources.folders import content_stamp, output_folder, scratch_folder
+from shelfcast.operators.series import calendar_of, spread, to_panel
+from shelfcast.plans.inputs import read_modelled_series
+from shelfcast.settings import FeatureSettings, FoldSettings, Stability, require
+from shelfcast.sources.folders import child, content_stamp, output_folder, scratch_folder
 from shelfcast.sources.stages import Stage, run_stage
 from shelfcast.sources.tables import read_table, store_table, table_path
 
 MODEL_TAGS = {Boosting: "CB", Forest: "RF"}
-GROUP = "cluster"
+GROUP_COLUMNS = ("cluster", *UNIT, *CATEGORIES)
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """Everything that decides the outcome of the comparison."""
+    """Everything that decides the outcome of the comparison.
+
+    A model is fitted for each value of the item or store column ``group``. Units without one are left out.
+    """
 
     limits: Stability = Stability()
     windows: tuple[int, ...] = FeatureSettings.windows
@@ -37,16 +44,17 @@ class Experiment:
     folds: FoldSettings = FoldSettings()
     boosting: Boosting = Boosting(rounds=500, max_depth=4)
     forest: Forest = Forest(trees=100, max_depth=4)
+    group: str = "cluster"
 
-
-TRIAL_EXPERIMENT = Experiment(boosting=replace(Experiment.boosting, rounds=TRIAL_BOOSTING.rounds))
+    def __post_init__(self) -> None:
+        require(self.group in GROUP_COLUMNS, f"group by one of {', '.join(GROUP_COLUMNS)}")
 
 
 def backtest_boosting_by_cluster(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    experiment: Experiment = TRIAL_EXPERIMENT,
+    experiment: Experiment = Experiment(),
 ) -> DataFrame:
     """Store the boosted trees' out-of-sample forecasts beside the actuals as ``forecasts_cb``."""
     return _stored_backtest(spark, data_dir, output_dir, experiment.boosting, experiment)
@@ -66,14 +74,14 @@ def run_experiment_end_to_end(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    experiment: Experiment = TRIAL_EXPERIMENT,
+    experiment: Experiment = Experiment(),
 ) -> DataFrame:
     """From raw sales to one row of errors per model.
 
-    Selected sales, panel, features and each model's forecasts are stored as stages. Run again with
+    Selected sales, series, panel, features and each model's forecasts are stored as stages. Run again with
     the same ``output_dir``, the job skips every stage whose inputs and settings are unchanged.
     """
-    folder = output_folder(spark, output_dir)
+    folder, folds = output_folder(spark, output_dir), experiment.folds
     sales, products, stores, events = (
         Stage(read_table(spark, data_dir, name), content_stamp(spark, table_path(data_dir, name)))
         for name in ("daily_sales", "products", "stores", "holiday_events")
@@ -83,60 +91,58 @@ def run_experiment_end_to_end(
         return stable_sales(drop_returns(sales.rows), experiment.limits)
 
     def zero_fill() -> DataFrame:
-        series = sales_series(selected.rows, promotion=True)
-        return to_panel(with_stores(with_products(series, products.rows), stores.rows))
+        filled = sales_series(selected.rows, promotion=True)
+        return with_stores(with_products(filled, products.rows), stores.rows)
 
     def add_features() -> DataFrame:
-        calendar = observed_dates(panel.rows)
-        daily = {"unit_sales": F.sum, "onpromotion": F.max}
-        series = to_series(panel.rows, ["unit_id", *UNIT, *CATEGORIES, GROUP], daily, calendar)
-        return enriched_features(series, calendar, events.rows, *shape)
+        return model_features(spread(series.rows, UNIT), events.rows, experiment, work_dir)
 
     def forecasts_of(learner: Learner) -> DataFrame:
-        with scratch_folder(spark) as work_dir:
-            return run_stage(
-                spark,
-                folder,
-                _forecast_table(learner),
-                lambda: backtest_by_cluster(features.rows, learner, experiment, work_dir),
-                [features],
-                (learner, experiment.folds),
-            ).rows
-
-    shape = (experiment.windows, experiment.horizons)
+        def fit() -> DataFrame:
+            return _dated_forecasts(features.rows, series.rows, learner, experiment, work_dir)
+
+        settings = (learner, folds, experiment.group)
+        return run_stage(spark, folder, forecast_table(learner), fit, [features], settings).rows
+
     selected = run_stage(spark, folder, "selected_sales", select, [sales], experiment.limits)
-    panel = run_stage(spark, folder, "panel", zero_fill, [selected, products, stores])
-    features = run_stage(spark, folder, "features", add_features, [panel, events], shape)
-    forecasts = forecasts_of(experiment.boosting).unionByName(forecasts_of(experiment.forest))
+    series = run_stage(spark, folder, "series", zero_fill, [selected, products, stores])
+    run_stage(spark, folder, "panel", lambda: to_panel(series.rows), [series])
+    with scratch_folder(spark) as work_dir:
+        shape = (experiment.windows, experiment.horizons, folds.test_start)
+        features = run_stage(spark, folder, "features", add_features, [series, events], shape)
+        forecasts = forecasts_of(experiment.boosting).unionByName(forecasts_of(experiment.forest))
     return _comparison(backtest_pairs(forecasts, experiment.horizons))
 
 
-def backtest_by_cluster(
-    features: DataFrame, learner: Learner, experiment: Experiment, work_dir: str
+def model_features(series: DataFrame, events: DataFrame, experiment: Experiment, work_dir: str) -> DataFrame:
+    """The enriched features of the series, and the encodings of their five categories."""
+    encoded = with_encodings(series, CATEGORIES, experiment.folds.test_start, work_dir)
+    return enriched_features(encoded, events, experiment.windows, experiment.horizons)
+
+
+def backtest_groups(
+    features: DataFrame,
+    series: DataFrame,
+    groups: Sequence[str],
+    learner: Learner,
+    experiment: Experiment,
+    work_dir: str,
 ) -> DataFrame:
-    """One forecast per labelled test row and horizon, dated that many days after its origin.
+    """The ``backtest`` of the series' ``model_features``, with a model per value of the group columns.
 
-    ``unit_sales`` is the origin's value and the label is the actual. Boosting splits on a category
-    itself when its values fit the learner's bins. Longer categories, and all of them for the forest,
-    are replaced by the mean of their earlier sales.
+    A forecast is dated its horizon in days after its origin, and is tagged with ``model`` and ``horizont``.
+    ``unit_sales`` is the origin's value and the label is the actual.
     """
-    folds = experiment.folds
-    kept = ["unit_id", "date", "unit_sales", *map(label_name, experiment.horizons), GROUP]
-    numeric = [name for name in features.columns if name not in (*kept, *UNIT, *CATEGORIES)]
-    rows = with_vector(features.where(F.col(GROUP).isNotNull()), numeric, [*kept, *CATEGORIES])
-
-    max_values = learner.max_bins - 1 if isinstance(learner, Boosting) else 0
-    rows = add_categories(rows, features, CATEGORIES, max_values, folds.test_start, work_dir)
-    splits = split_rows(rows, observed_dates(features), folds)
-    return (
-        backtest(splits, learner, experiment.horizons, work_dir, GROUP)
-        .withColumn("date", F.date_add("date", F.col("horizon")))
-        .select(
-            *kept,
-            "prediction",
-            F.format_string("%02d", "horizon").alias("horizont"),
-            F.lit(MODEL_TAGS[type(learner)]).alias("model"),
-        )
+    kept = ["unit_id", "date", "unit_sales", *map(label_name, experiment.horizons), *groups]
+    inputs = [name for name in features.columns if name not in (*kept, *GROUP_COLUMNS)]
+    splits = split_rows(with_vector(features, inputs, kept), calendar_of(series), experiment.folds)
+    tag = MODEL_TAGS[type(learner)]
+    return backtest(splits, learner, experiment.horizons, child(work_dir, tag), groups).withColumns(
+        {
+            "date": F.date_add("date", F.col("horizon")),
+            "horizont": F.format_string("%02d", "horizon"),
+            "model": F.lit(tag),
+        }
     )
 
 
@@ -146,6 +152,11 @@ def backtest_pairs(forecasts: DataFrame, horizons: Sequence[int] = Experiment.ho
     return forecasts.withColumns({"actual": F.coalesce(*own_label), "prediction": clean_forecast()})
 
 
+def forecast_table(learner: Learner) -> str:
+    """The name under which a learner's backtest forecasts are stored."""
+    return f"forecasts_{MODEL_TAGS[type(learner)].lower()}"
+
+
 def _comparison(pairs: DataFrame) -> DataFrame:
     tested = pairs.groupBy("model").agg(
         F.count_distinct("unit_id").alias("n_units"),
@@ -156,16 +167,23 @@ def _comparison(pairs: DataFrame) -> DataFrame:
     return tested.join(errors, "model", "left")
 
 
-def _forecast_table(learner: Learner) -> str:
-    return f"forecasts_{MODEL_TAGS[type(learner)].lower()}"
+def _dated_forecasts(
+    features: DataFrame, series: DataFrame, learner: Learner, experiment: Experiment, work_dir: str
+) -> DataFrame:
+    group, labels = experiment.group, map(label_name, experiment.horizons)
+    forecasts = backtest_groups(
+        features.dropna(subset=[group]), series, [group], learner, experiment, work_dir
+    )
+    return forecasts.select(
+        "unit_id", "date", "unit_sales", *labels, group, "prediction", "horizont", "model"
+    )
 
 
 def _stored_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner, experiment: Experiment
 ) -> DataFrame:
-    features = build_enriched_features(
-        spark, data_dir, experiment.windows, experiment.horizons, experiment.limits
-    )
+    series = read_modelled_series(spark, data_dir, experiment.limits)
     with scratch_folder(spark) as work_dir:
-        forecasts = backtest_by_cluster(features, learner, experiment, work_dir)
-        return store_table(forecasts, output_folder(spark, output_dir), _forecast_table(learner))
+        features = model_features(series, read_table(spark, data_dir, "holiday_events"), experiment, work_dir)
+        forecasts = _dated_forecasts(features, series, learner, experiment, work_dir)
+        return store_table(forecasts, output_folder(spark, output_dir), forecast_table(learner))

@@ -10,7 +10,7 @@ from shelfcast.functions.dates import PERIODS, calendar_parts, cyclical_encoding
 from shelfcast.models.demand import DemandInputs
 from shelfcast.models.learners import impute, labelled
 from shelfcast.operators.encoding import encoded_name, with_encodings
-from shelfcast.operators.enrichment import CATEGORIES, enriched_features, with_products, with_stores
+from shelfcast.operators.enrichment import CATEGORIES, enriched_features
 from shelfcast.operators.features import (
     demand_features,
     featurize,
@@ -21,11 +21,10 @@ from shelfcast.operators.features import (
 )
 from shelfcast.operators.history import history_dates, history_series
 from shelfcast.operators.holidays import with_holiday_distances
-from shelfcast.operators.selection import stable_series
 from shelfcast.operators.series import observed_dates, to_panel
-from shelfcast.plans.inputs import read_demand, read_history_series
+from shelfcast.plans.inputs import read_history_series, read_modelled_series
 from shelfcast.settings import FeatureSettings, FoldSettings, Stability
-from shelfcast.sources.folders import checkpoint, output_folder
+from shelfcast.sources.folders import output_folder
 from shelfcast.sources.tables import read_table
 
 
@@ -80,9 +79,9 @@ def category_target_encoding(
     limits: Stability = Stability(),
 ) -> DataFrame:
     """The stable panel's five categories, each replaced by the smoothed mean of its earlier sales."""
-    panel = to_panel(_modelled_series(spark, data_dir, limits))
-    encoded = with_encodings(panel, panel, CATEGORIES, prior_before, output_folder(spark, output_dir))
-    return encoded.select("unit_id", "date", *map(encoded_name, CATEGORIES))
+    series = read_modelled_series(spark, data_dir, limits)
+    encoded = with_encodings(series, CATEGORIES, prior_before, output_folder(spark, output_dir))
+    return to_panel(encoded.select("unit_id", "date", *map(encoded_name, CATEGORIES)))
 
 
 def build_feature_matrix(
@@ -100,10 +99,9 @@ def build_enriched_features(
     limits: Stability = Stability(),
 ) -> DataFrame:
     """The backtests' table: the stable panel with items, stores, promotions, holidays and labels."""
-    series = _modelled_series(spark, data_dir, limits)
+    series = read_modelled_series(spark, data_dir, limits)
     events = read_table(spark, data_dir, "holiday_events")
-    # Every series has the whole calendar, so any one of them gives it.
-    return enriched_features(series, to_panel(series.limit(1)).select("date"), events, windows, horizons)
+    return enriched_features(series, events, windows, horizons)
 
 
 def training_rows(
@@ -123,10 +121,3 @@ def forecast_rows(
     series = inputs.latest_series(read_table(spark, data_dir, "unit_history"), features.horizon)
     rows = featurize(series, inputs.features, last=features.horizon)
     return impute(rows, inputs.names)
-
-
-def _modelled_series(spark: SparkSession, data_dir: str, limits: Stability) -> DataFrame:
-    """The stable units' series with promotions, items and stores, checkpointed for repeated use."""
-    series = stable_series(read_demand(spark, data_dir), limits, promotion=True)
-    series = with_products(series, read_table(spark, data_dir, "products"))
-    return checkpoint(with_stores(series, read_table(spark, data_dir, "stores")))

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.enrichment import with_products, with_stores
 from shelfcast.operators.history import history_series
 from shelfcast.operators.sales import drop_returns
+from shelfcast.operators.selection import stable_series
+from shelfcast.settings import Stability
+from shelfcast.sources.folders import checkpoint
 from shelfcast.sources.tables import read_table
 
 
@@ -15,3 +19,10 @@ def read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed history as one zero-filled series per unit."""
     return history_series(read_table(spark, data_dir, "unit_history"))
+
+
+def read_modelled_series(spark: SparkSession, data_dir: str, limits: Stability) -> DataFrame:
+    """The stable units' series with promotions, items and stores, checkpointed for repeated use."""
+    series = stable_series(read_demand(spark, data_dir), limits, promotion=True)
+    series = with_products(series, read_table(spark, data_dir, "products"))
+    return checkpoint(with_stores(series, read_table(spark, data_dir, "stores")))

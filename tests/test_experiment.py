@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.categories import add_categories
-from shelfcast.models.learners import VECTOR, Boosting, Forest, with_vector
+from shelfcast.models.learners import VECTOR, Boosting, FitLayout, Forest
 from shelfcast.plans.baselines_sql import BACKTEST_SPLITS
 from shelfcast.plans.experiment import (
     Experiment,
@@ -15,11 +14,11 @@ from shelfcast.plans.experiment import (
     backtest_forest_by_cluster,
     run_experiment_end_to_end,
 )
-from shelfcast.plans.features_sql import BUILD_ENRICHED_FEATURES
+from shelfcast.plans.features_sql import BUILD_ENRICHED_FEATURES, CATEGORY_TARGET_ENCODING
 from shelfcast.settings import FoldSettings
 from shelfcast.sources.folders import list_folder, shared_root
 from tests.made_up import FIRST
-from tests.support import assert_same_rows, day, frame, run_sql, tuples, write_tables
+from tests.support import SMALL_MODEL, assert_same_rows, day, frame, run_sql, tuples, write_tables
 
 KEY = ["unit_id", "date"]
 TINY = Experiment(boosting=Boosting(rounds=2, max_depth=2), forest=Forest(trees=3, max_depth=2))
@@ -34,7 +33,8 @@ def expected_test_rows(data_dir):
 
 
 def test_both_models_cover_every_test_row_and_beat_the_mean(spark, medium_dir, tmp_path):
-    comparison = frame(run_experiment_end_to_end(spark, medium_dir, tmp_path), "model")
+    experiment = Experiment(boosting=replace(SMALL_MODEL, max_depth=4))
+    comparison = frame(run_experiment_end_to_end(spark, medium_dir, tmp_path, experiment), "model")
     expected = expected_test_rows(medium_dir)
     actual = expected["target_07"]
 
@@ -67,14 +67,17 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, awkward_dir, tmp_path,
     with caplog.at_level(logging.INFO, "shelfcast"):
         run_experiment_end_to_end(spark, awkward_dir, tmp_path, TINY)
 
-    finished = ("selected_sales", "panel", "features", "forecasts_cb")
+    finished = ("selected_sales", "series", "panel", "features", "forecasts_cb")
     assert caplog.messages == [
         *(f"stage {name} is already complete" for name in finished),
         *("Forest: cluster 1 is done", "Forest: cluster 10 is done", "stage forecasts_rf is stored"),
     ]
     stored = {path.stem: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
     assert set(stored) == {*finished, "forecasts_rf"} and scratch_folders() == scratch_before
-    assert_same_rows(stored["features"], run_sql(awkward_dir, BUILD_ENRICHED_FEATURES))
+    encodings = run_sql(awkward_dir, CATEGORY_TARGET_ENCODING)
+    assert_same_rows(stored["features"].select(encodings.column_names), encodings)
+    plain_features = stored["features"].drop(*encodings.drop(KEY).column_names)
+    assert_same_rows(plain_features, run_sql(awkward_dir, BUILD_ENRICHED_FEATURES))
     assert_same_rows(stored["forecasts_cb"], backtest_boosting_by_cluster(spark, awkward_dir, None, TINY))
     assert_same_rows(stored["forecasts_rf"], backtest_forest_by_cluster(spark, awkward_dir, None, TINY))
 
@@ -114,15 +117,40 @@ def test_no_stable_units_give_an_empty_comparison(spark, empty_dir):
     assert run_experiment_end_to_end(spark, empty_dir).collect() == []
 
 
-def test_short_categories_are_indexed_and_long_ones_encoded(spark, tmp_path):
-    rows = [(day(1), 2.0, "x", 1), (day(2), 4.0, None, 1), (day(3), 6.0, "y", 2), (day(4), 12.0, "x", 3)]
-    panel = spark.createDataFrame(rows, "date DATE, unit_sales DOUBLE, short STRING, long INT")
-    vectors = with_vector(panel, ["unit_sales"], ["date", "short", "long"])
-    result = add_categories(vectors, panel, ["short", "long"], 2, day(9), str(tmp_path))
+@pytest.mark.parametrize("classes", [5, 200])
+def test_a_category_is_the_same_kind_of_feature_at_any_number_of_values(
+    spark, tmp_path, monkeypatch, classes
+):
+    seen, fit = [], Boosting.fit
 
-    assert [list(row[VECTOR]) for row in result.orderBy("date").collect()] == [
-        *([2, 1, 6], [4, 0, 4]),
-        *([6, 2, 6], [12, 1, 6]),
-    ]
-    (nominal,) = result.schema[VECTOR].metadata["ml_attr"]["attrs"]["nominal"]
-    assert (nominal["idx"], nominal["num_vals"]) == (1, 3)
+    def watched_fit(learner, rows, label):
+        seen.append((rows.schema[VECTOR].metadata["ml_attr"]["attrs"], rows.collect()))
+        return fit(learner, rows, label)
+
+    monkeypatch.setattr(Boosting, "fit", watched_fit)
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[
+            (100 * item + n, day(n), 1, item, float(item), None) for item in range(classes) for n in range(11)
+        ],
+        products=[(item, "DAIRY", item, 0) for item in range(classes)],
+        stores=[(1, "City", "State", "local", None)],
+        holiday_events=[],
+    )
+    forecasts = backtest_boosting_by_cluster(
+        spark, data_dir, None, replace(TINY, folds=FoldSettings(day(2)), group="family")
+    )
+
+    ((attributes, rows),), prior = seen, (classes - 1) / 2
+    (index,) = (feature["idx"] for feature in attributes["numeric"] if feature["name"] == "class_encoded")
+    assert list(attributes) == ["numeric"] and len(attributes["numeric"]) == 87
+    assert {row[VECTOR][index] for row in rows} == {prior, *((item + prior) / 2 for item in range(classes))}
+    assert tuples(forecasts, "family") == [("DAIRY",)] * 2 * classes
+
+
+@pytest.mark.parametrize(
+    ("training_rows", "cores", "tasks"), [(5, 8, 1), (35, 8, 3), (500, 8, 8), (500, 2, 5)]
+)
+def test_a_fit_gets_the_cores_that_its_rows_can_use(spark, training_rows, cores, tasks):
+    dealt = FitLayout(10, 100, cores).deal_out(spark.range(50), training_rows, "id")
+    assert dealt.rdd.getNumPartitions() == tasks

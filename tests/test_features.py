@@ -161,9 +161,18 @@ def test_holidays_in_two_locales_do_not_multiply_rows(spark):
     assert tuples(with_holiday_count(dates, events)) == [(day(1), 2), (day(2), 0)]
 
 
-@pytest.mark.parametrize(("prior_before", "expected"), [(day(9), [30, 20, 30, 22]), (day(1), [None] * 4)])
-def test_encoding_sees_only_earlier_dates(spark, tmp_path, prior_before, expected):
-    rows = [(day(1), "a", 10.0), (day(2), "a", 26.0), (day(3), None, 60.0), (day(4), "a", 24.0)]
-    panel = spark.createDataFrame(rows, "date DATE, kind STRING, unit_sales DOUBLE")
-    encoded = with_encodings(panel, panel, ["kind"], prior_before, str(tmp_path))
-    assert [code for _, code in tuples(encoded, "date", "kind_encoded")] == expected
+@pytest.mark.parametrize(
+    ("prior_before", "of_a", "of_null"), [
+        (day(3), [6, 4, 4], [6, 8, 28 / 3]), (day(1), [None] * 3, [None] * 3)
+    ]
+)
+def test_encoding_sees_only_earlier_dates(spark, tmp_path, prior_before, of_a, of_null):
+    dates = [day(1), day(2), day(3)]
+    rows = [
+        (1, "a", dates, [2.0, 8.0, 99.0]),
+        (2, "a", dates, [4.0, 0.0, 99.0]),
+        (3, None, dates, [10.0, 12.0, 9.0]),
+    ]
+    series = spark.createDataFrame(rows, "unit INT, kind STRING, date ARRAY<DATE>, unit_sales ARRAY<DOUBLE>")
+    encoded = with_encodings(series, ["kind"], prior_before, str(tmp_path))
+    assert tuples(encoded, "unit", "kind_encoded") == [(1, of_a), (2, of_a), (3, of_null)]

@@ -60,6 +60,16 @@ def test_dense_rows_are_never_shuffled_or_sorted(spark, small_dir, name):
     assert len(re.findall(r"Exchange hashpartitioning\((?:unit_id|item_nbr)", sparse_part)) == 2
 
 
+def test_categories_are_encoded_before_the_series_are_exploded(spark, small_dir):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dense_part, compact_part = (
+            final_plan(JOBS["category_target_encoding"](spark, small_dir)).split("Generate ")
+        )
+    assert (
+        "Exchange" not in dense_part and "Join" not in dense_part and compact_part.count("SortMergeJoin") == 5
+    )
+
+
 @pytest.mark.parametrize(
     "name",
     ["build_feature_matrix", "build_enriched_features", "training_rows", "baseline_error_by_horizon"],
