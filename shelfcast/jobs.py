@@ -17,13 +17,14 @@ from shelfcast.plans import (
     panels,
     profiling,
     selection,
+    studies,
     tuning,
 )
 from shelfcast.streaming import history, sales
 
 MODULES = (
     *(ingest, profiling, selection, exploration, panels, features, baselines),
-    *(forecasting, tuning, experiment, evaluation, maintenance, sales, history),
+    *(forecasting, tuning, experiment, studies, evaluation, maintenance, sales, history),
 )
 
 
