@@ -88,7 +88,9 @@ class BytePairCodec:
         )
         hidden = [byte for byte in range(256) if byte not in VISIBLE_BYTES]
         to_bytes, vocabulary = dict(enumerate(hidden, 256)), model["vocab"]
-        tokens = _by_id({token.translate(to_bytes).encode("latin-1"): id_ for token, id_ in vocabulary.items()})
+        tokens = _by_id(
+            {token.translate(to_bytes).encode("latin-1"): id_ for token, id_ in vocabulary.items()}
+        )
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         merged = [vocabulary[left + right] for left, right in merges]
@@ -156,7 +158,9 @@ class BytePairCodec:
         is_id = result != PADDING
         return byte_strings(result[is_id], 4 * running_total(is_id)[offsets])
 
-    def _merge_rows(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray, result: np.ndarray) -> None:
+    def _merge_rows(
+        self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray, result: np.ndarray
+    ) -> None:
         """Merge pieces in a matrix. A column of padding on either side gives every pair two neighbours."""
         columns = np.arange(-1, lengths.max() + 1)
         filled = (columns >= 0) & (columns < lengths[:, None])
@@ -176,11 +180,14 @@ class BytePairCodec:
             ids, ranks, starts = ids.ravel()[kept], ranks.ravel()[kept], starts[goes_on]
             cells = cells[goes_on] % width + np.arange(0, len(ids), width - 1)
             ids[cells] = merged = self._merged[lowest[goes_on]]
-            ranks[cells - 1], ranks[cells] = self._rank(ids[cells - 1], merged), self._rank(merged, ids[cells + 1])
+            ranks[cells - 1] = self._rank(ids[cells - 1], merged)
+            ranks[cells] = self._rank(merged, ids[cells + 1])
             ids, ranks = ids.reshape(-1, width - 1), ranks.reshape(-1, width - 1)
 
-    def _merge_singly(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray, result: np.ndarray) -> None:
-        """The same merges from a heap, for pieces so long that rounds over a whole row would take too long."""
+    def _merge_singly(
+        self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray, result: np.ndarray
+    ) -> None:
+        """The same merges from a heap, since rounds over a matrix cost the square of a piece's length."""
         for start, length in zip(starts, lengths):
             ids = np.pad(source[start : start + length], 1, constant_values=PADDING)
             ranks = [*self._rank(ids[:-1], ids[1:]).tolist(), NO_RANK]
@@ -218,7 +225,8 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = F
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists, **decoded})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>" + (", decoded BINARY" if round_trip else ""))
+    schema = "doc_id BIGINT, ids ARRAY<INT>" + (", decoded BINARY" if round_trip else "")
+    return texts.mapInArrow(encode, schema)
 
 
 def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -78,8 +78,10 @@ def shard_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: ShardTable = ShardTable()
 ) -> DataFrame:
     """Write the documents into 64 shards, and list where each one is, as read back from the files."""
-    stored = write_shards(read_corpus_table(spark, data_dir, "documents"), output_folder(spark, output_dir), table)
-    return stored.select("doc_id", "shard", "slot", F.octet_length(whole_text()).cast("long").alias("n_bytes"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    stored = write_shards(docs, output_folder(spark, output_dir), table)
+    size = F.octet_length(whole_text()).cast("long")
+    return stored.select("doc_id", "shard", "slot", size.alias("n_bytes"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +91,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, settings: KdSearch = KdSearch()) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the largest quantised product."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % QUERY_ONE_IN == 0), vectors, settings)
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and give each piece's place and checksum."""
     pieces = training_pieces(_documents(spark, data_dir), tokenizer_dir)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
 def learn_toxicity(docs: DataFrame, data_dir: str) -> ToxicityChain:

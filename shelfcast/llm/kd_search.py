@@ -40,7 +40,9 @@ class KdSearch:
 
     def __post_init__(self) -> None:
         require(self.metric in (INNER_PRODUCT, EUCLIDEAN), f"unknown metric {self.metric}")
-        require(min(self.k, self.shard_rows, self.block_queries, self.leaf_rows - 1) >= 1, "a size is too small")
+        require(
+            min(self.k, self.shard_rows, self.block_queries, self.leaf_rows - 1) >= 1, "a size is too small"
+        )
 
 
 class KdTree:
@@ -59,8 +61,8 @@ class KdTree:
                 axis, half = np.argmax(self._high[node] - self._low[node]), len(inside) // 2
                 order = np.argpartition(inside[:, axis], half)
                 self._points[rows], self._ids[rows] = inside[order], self._ids[rows][order]
-                middle = rows.start + half
-                self._rows[2 * node], self._rows[2 * node + 1] = slice(rows.start, middle), slice(middle, rows.stop)
+                self._rows[2 * node] = slice(rows.start, rows.start + half)
+                self._rows[2 * node + 1] = slice(rows.start + half, rows.stop)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray) -> pa.Table:
         """Each query's k best rows with another id than its own and a score of at least its floor.
@@ -95,7 +97,8 @@ class KdTree:
                     all_ids = np.hstack([ids[asking], np.broadcast_to(self._ids[rows], found.shape)])
                     all_scores = np.hstack([scores[asking], found])
                     best = np.lexsort([~all_ids, all_scores])[:, : -self._settings.k - 1 : -1]
-                    ids[asking], scores[asking] = (np.take_along_axis(a, best, 1) for a in (all_ids, all_scores))
+                    ids[asking] = np.take_along_axis(all_ids, best, axis=1)
+                    scores[asking] = np.take_along_axis(all_scores, best, axis=1)
                     floors[asking] = np.maximum(floors[asking], scores[asking, -1])
 
         query, place = np.nonzero(scores > NO_SCORE)
@@ -127,7 +130,7 @@ def quantize(vector: Column, scale: int = 256) -> Column:
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, settings: KdSearch = KdSearch()) -> DataFrame:
-    """Each query's k best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's k best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to
     the smaller id. Shorter vectors go on with zeros. A row takes no part if its id, its vector or a

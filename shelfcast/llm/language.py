@@ -31,7 +31,7 @@ CHUNK_BYTES, CHUNK_TEXTS, TILE = 2**18, 128, 512
 
 @dataclass(frozen=True)
 class Profiles:
-    """How texts become vectors. The cosine of unrelated texts is about one over the root of ``dimensions``."""
+    """How texts become vectors. Unrelated texts have a cosine of about 1 / sqrt(``dimensions``)."""
 
     dimensions: int = 2048
     n: int = 3
@@ -108,16 +108,17 @@ class LanguageModel:
         return chunked_column(self._predict, "lang_pred STRING, score DOUBLE", CHUNK_BYTES, text=valid_text())
 
     def _predict(self, chunk: pa.RecordBatch) -> pa.Array:
-        names, prototypes = pa.array([*self.languages, UNDETERMINED]), self.prototypes.astype(float)
-        results = []
-        for start in range(0, len(chunk), CHUNK_TEXTS):
-            texts = chunk["text"].slice(start, CHUNK_TEXTS)
-            profiles, has_letter = self.profiles.bundle(texts, np.arange(len(texts)))
-            lengths = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(prototypes, axis=1))
-            cosines = np.column_stack([profiles @ prototypes.T / lengths.clip(1), np.where(has_letter, -2, 2)])
-            scores = cosines.max(axis=1).clip(0, 1) * has_letter
-            results.append(pa.StructArray.from_arrays([names.take(cosines.argmax(axis=1)), scores], ["lang_pred", "score"]))
-        return pa.concat_arrays(results)
+        starts = range(0, len(chunk), CHUNK_TEXTS)
+        return pa.concat_arrays([self._nearest(chunk["text"].slice(start, CHUNK_TEXTS)) for start in starts])
+
+    def _nearest(self, texts: pa.Array) -> pa.Array:
+        profiles, has_letter = self.profiles.bundle(texts, np.arange(len(texts)))
+        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        if self.languages:
+            cosines = _unit_length(profiles[has_letter]) @ _unit_length(self.prototypes).T
+            languages[has_letter] = np.take(self.languages, cosines.argmax(axis=1))
+            scores[has_letter] = cosines.max(axis=1).clip(0, 1)
+        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
 
 def learn_languages(docs: DataFrame, profiles: Profiles = Profiles()) -> LanguageModel:
@@ -132,7 +133,9 @@ def learn_languages(docs: DataFrame, profiles: Profiles = Profiles()) -> Languag
         sums = {}
         for chunk in chunks(batches, CHUNK_BYTES):
             languages = chunk["lang"].dictionary_encode()
-            require(max(len(sums), len(languages.dictionary)) <= MAX_LANGUAGES, "there are too many languages")
+            require(
+                max(len(sums), len(languages.dictionary)) <= MAX_LANGUAGES, "there are too many languages"
+            )
             bundled = profiles.bundle(chunk["text"], languages.indices.to_numpy().astype(np.int64))
             for language, profile, has_letter in zip(languages.dictionary.to_pylist(), *bundled):
                 if has_letter:
@@ -156,6 +159,11 @@ def learn_languages(docs: DataFrame, profiles: Profiles = Profiles()) -> Languag
     return LanguageModel(profiles, tuple(row.lang for row in rows), prototypes)
 
 
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Integer vectors scaled to length 1; a vector of zeros stays as it is."""
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1)
+
+
 @cache
 def _letter_numbers() -> np.ndarray:
     """The number of every code point's vector."""

@@ -26,7 +26,8 @@ TOLERANCE = 1e-9
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """Each text once, with the address of its first document and its ``digest``."""
     texts = docs.select(address()[0], whole_text().alias("text")).groupBy("text")
-    return texts.agg(F.min("id").alias("doc_id")).select(*address(), digest(whole_text()).alias("digest"), "text")
+    firsts = texts.agg(F.min("id").alias("doc_id"))
+    return firsts.select(*address(), digest(whole_text()).alias("digest"), "text")
 
 
 def reach(size: Column, shareable: Column, threshold: float) -> Column:
@@ -83,7 +84,9 @@ def link_buckets(
         smallest, largest = F.greatest("smallest", F.col("size") * threshold), F.least("largest", "reach")
         partitions = F.sequence(size_partition(smallest * (1 - TOLERANCE)), size_partition(largest))
         probing = members.where(is_probe).select(
-            "bucket", F.explode(partitions).alias("partition"), as_probe.alias("probe"), F.col("root").alias("own")
+            "bucket", F.explode(partitions).alias(
+                "partition"
+            ), as_probe.alias("probe"), F.col("root").alias("own")
         )
         partners = members.withColumn("partition", size_partition(F.col("size")))
         pairs = partners.join(probing, ["bucket", "partition"]).where(F.col("root") != F.col("own"))
@@ -108,8 +111,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     while not _are_stars(links):
         large = with_lowest(links, "root").select("node", F.coalesce("lowest", "root").alias("root"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        small = with_lowest(store(large, folder), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
-        links = store(small.distinct(), folder)
+        small = with_lowest(store(large, folder), "node").select(moved, "lowest")
+        links = store(small.toDF("node", "root").distinct(), folder)
     return links
 
 
@@ -120,7 +123,7 @@ def text_classes(texts: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def document_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per row, ``doc_id``, the smallest id of its class as ``class_id``, and whether it ``is_first`` there."""
+    """Per row, ``doc_id``, the smallest id of its class as ``class_id``, and whether it ``is_first``."""
     rows = docs.select("doc_id", F.struct(*address()).alias("own"), digest(whole_text()).alias("digest"))
     return lookup(rows, classes, ["digest"], "inner").select(
         "doc_id",

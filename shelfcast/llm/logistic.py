@@ -39,7 +39,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_logistic(
     sparse: SparseRows, dense: np.ndarray, labels: np.ndarray, seen: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of the sparse and the dense inputs that minimise the L2-penalised loss of the rows ``seen``.
+    """The weights of both kinds of input that minimise the L2-penalised loss of the rows ``seen``.
 
     The first dense input is the constant 1. Newton steps are halved until they lower the loss.
     """
@@ -55,12 +55,14 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         logits = forward(weights)
-        return seen @ (np.logaddexp(0, logits) - labels * logits) + penalty / 2 * np.square(weights - prior).sum()
+        errors = np.logaddexp(0, logits) - labels * logits
+        return seen @ errors + penalty / 2 * np.square(weights - prior).sum()
 
     weights = prior
     for _ in range(NEWTON_STEPS):
         fitted = sigmoid(forward(weights))
-        gradient, curvature = backward(seen * (fitted - labels)) + penalty * (weights - prior), seen * fitted * (1 - fitted)
+        gradient = backward(seen * (fitted - labels)) + penalty * (weights - prior)
+        curvature = seen * fitted * (1 - fitted)
         if np.abs(gradient).max() < PRECISION:
             break
         step = _solve(lambda vector: backward(curvature * forward(vector)) + penalty * vector, gradient)

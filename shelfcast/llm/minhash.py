@@ -23,7 +23,9 @@ from shelfcast.llm.texts import Words, valid_text
 from shelfcast.settings import require
 from shelfcast.sources.folders import scratch_folder
 
-SKETCHES = "node STRUCT<id: BIGINT, tag: BIGINT>, size DOUBLE, shared DOUBLE, bands ARRAY<BIGINT>, content BINARY"
+SKETCHES = (
+    "node STRUCT<id: BIGINT, tag: BIGINT>, size DOUBLE, shared DOUBLE, bands ARRAY<BIGINT>, content BINARY"
+)
 
 # A rough figure for prose. It only decides the number of buckets.
 BYTES_PER_WORD = 6

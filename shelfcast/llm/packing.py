@@ -26,7 +26,9 @@ PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BIN
 TIE_BREAKERS = ("doc_id", "start", "lot")
 
 
-def cut_documents(docs: DataFrame, codec: BytePairCodec, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, codec: BytePairCodec, end_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut the ids into full sequences and a remainder.
 
     A piece has ``doc_id``, its ``start`` in the document, its ``length``, the document's ``doc_tokens``
@@ -49,7 +51,9 @@ def cut_documents(docs: DataFrame, codec: BytePairCodec, end_id: int, capacity:
     return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).mapInArrow(cut, PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = 8192, seed: int = 0) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_size: int = 8192, seed: int = 0
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` of at most ``capacity``; other columns are carried
@@ -84,7 +88,9 @@ def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = SEQUE
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity).cast("int")
     ids = F.rpad(ids, 4 * padded, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.length").alias("lengths"), ids.alias("ids"))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.col("pieces.length").alias("lengths"), ids.alias("ids")
+    )
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +99,10 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.nda
     Bins are the leaves of a tournament tree in which every node holds the most room of any bin below it,
     so an item is placed in logarithmic time.
     """
-    require(all(length is not None and 0 <= length <= capacity for length in lengths), "a piece must fit a sequence")
+    require(
+        all(length is not None and 0 <= length <= capacity for length in lengths),
+        "a piece must fit a sequence",
+    )
     leaves = 1 << max(len(lengths) - 1, 0).bit_length()
     room, bins, offsets = [capacity] * (2 * leaves), [], []
     for length in lengths:

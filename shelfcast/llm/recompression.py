@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import SECOND_MULTIPLIER, RangeHashes, combine, mix, opens_run, owners, running_total
+from shelfcast.llm.arrays import (
+    SECOND_MULTIPLIER,
+    RangeHashes,
+    combine,
+    mix,
+    opens_run,
+    owners,
+    running_total,
+)
 from shelfcast.llm.cluster import TASK_RECORDS, store
 from shelfcast.llm.repeats import Directory, Occurrences, find_repeats
 from shelfcast.llm.spans import SPAN_LIST, TEXT_SPANS, Spans, span_table, with_spans
@@ -60,7 +68,9 @@ class Round(NamedTuple):
     sure_last: np.ndarray
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, task_records: int = TASK_RECORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, task_records: int = TASK_RECORDS
+) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that a document with a smaller id has too.
 
     Words are separated by ASCII white space and compared unchanged; word sequences are compared by

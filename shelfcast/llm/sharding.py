@@ -29,8 +29,13 @@ class ShardTable:
 
     def __post_init__(self) -> None:
         require(0 < len(set(self.shards)) == len(self.shards), "give one or more different shards")
-        require(max(len(self.shards), 2) <= self.slots <= MAX_SLOTS, f"give every shard a slot, {MAX_SLOTS} at most")
-        require(all(self.slots % n for n in range(2, math.isqrt(self.slots) + 1)), "the table size must be prime")
+        require(
+            max(len(self.shards), 2) <= self.slots <= MAX_SLOTS,
+            f"give every shard a slot, {MAX_SLOTS} at most",
+        )
+        require(
+            all(self.slots % n for n in range(2, math.isqrt(self.slots) + 1)), "the table size must be prime"
+        )
 
     def owners(self) -> list[int]:
         """The shard of each slot. As the size is prime, any stride from any start passes every slot."""
@@ -67,7 +72,9 @@ def assign_shards(docs: DataFrame, table: ShardTable = ShardTable(), key: Column
     return slots.join(owners, slots["slot"] == owners["slot"]).drop(owners["slot"])
 
 
-def write_shards(docs: DataFrame, folder: str, table: ShardTable = ShardTable(), key: Column | None = None) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, table: ShardTable = ShardTable(), key: Column | None = None
+) -> DataFrame:
     """Store the rows as the folder's table ``shards``, with a subfolder per shard, and return it.
 
     A large shard is split between several tasks and files.

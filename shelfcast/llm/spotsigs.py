@@ -6,6 +6,7 @@ words mark running prose, so menus, lists and other page furniture add little to
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,16 +102,18 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, settings: SpotSig
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared")
         shared = lookup(postings, frequencies, ["bucket"], "inner").groupBy("node", "size").agg(rarest_first)
         needed = F.ceil(F.col("size") * (threshold - linking.TOLERANCE))
-        indexed = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-        index = shared.select("node", "size", F.size("shared").alias("n"), F.posexplode(indexed).alias("at", "bucket"))
-        reach = linking.reach(F.col("size"), F.col("n") - F.col("at"), threshold).alias("reach")
+        shared = shared.withColumn("n", F.size("shared"))
+        indexed = F.slice("shared", 1, F.greatest(F.col("n") - needed + 1, F.lit(0)).cast("int"))
+        index = shared.select("*", F.posexplode(indexed).alias("passed", "bucket"))
+        reach = linking.reach(F.col("size"), F.col("n") - F.col("passed"), threshold).alias("reach")
         members = store(index.select("bucket", "node", "size", reach), folder)
 
-        roots = linking.link_buckets(members, sets, lambda *pair: likeness(*pair, threshold), threshold, folder)
+        roots = linking.link_buckets(members, sets, partial(likeness, threshold=threshold), threshold, folder)
         return linking.document_classes(docs, linking.text_classes(texts, roots))
 
 
 def _let(body: Callable[..., Column], *values: Column) -> Column:
     """Evaluate the values once per row. Used inside a lambda they would be evaluated once per element."""
-    bound = F.struct(*(value.alias(f"v{number}") for number, value in enumerate(values)))
-    return F.transform(F.array(bound), lambda row: body(*(row[f"v{number}"] for number in range(len(values)))))[0]
+    names = [f"value{number}" for number in range(len(values))]
+    bound = F.struct(*(value.alias(name) for value, name in zip(values, names)))
+    return F.transform(F.array(bound), lambda row: body(*(row[name] for name in names)))[0]

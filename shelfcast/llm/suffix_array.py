@@ -216,7 +216,9 @@ class SuffixSorter:
         """The position of each wanted suffix that has the same first ``length`` bytes as another."""
         ship_code(level.sparkSession)
         with scratch_folder(level.sparkSession) as work:
-            return self._sort(self._rank_sample(level, length, True, work), NeighbourComparison(length), folder)
+            return self._sort(
+                self._rank_sample(level, length, True, work), NeighbourComparison(length), folder
+            )
 
     def ranks(self, level: DataFrame, depth: int, folder: str, of_bytes: bool = True) -> DataFrame:
         """The position and rank of each wanted suffix. Only the first ``depth`` symbols are sure to count."""
@@ -260,7 +262,9 @@ class SuffixSorter:
 
     def _splitters(self, level: DataFrame, sort: Sort) -> Splitters:
         is_sampled = isinstance(sort, PrefixNaming) and sort.sampled
-        total = int(level.agg(F.sum("n_symbols") * 2 / 3 if is_sampled else F.sum("n_wanted")).first()[0] or 1)
+        total = int(
+            level.agg(F.sum("n_symbols") * 2 / 3 if is_sampled else F.sum("n_wanted")).first()[0] or 1
+        )
         buckets = min(bucket_count(level.sparkSession, total, self.task_records), MAX_BUCKETS)
         room = 1 << (4 * total // buckets + 2**12).bit_length()
 
@@ -283,7 +287,9 @@ def _strings(batches: Iterator[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int
 def _sample(sort: Sort, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, cells in _strings(batches):
         random, positions = np.random.default_rng(block), np.flatnonzero(sort.chosen(cells))
-        drawn = sort.can_split(random.choice(positions, random.binomial(len(positions), share), replace=False))
+        drawn = sort.can_split(
+            random.choice(positions, random.binomial(len(positions), share), replace=False)
+        )
         yield deal(sort.records(cells, drawn), np.zeros_like(drawn), block)
 
 

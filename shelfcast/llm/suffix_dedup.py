@@ -62,7 +62,9 @@ def remove_repeated_bytes(
     with scratch_folder(docs.sparkSession) as folder:
         windows = checkpoint(_repeated_windows(addressed_bytes(docs), min_bytes, passes, sorter, folder))
     name = free_name(docs, "windows")
-    cut = chunked_column(partial(_cut, min_bytes), RESULT, text=whole_text().cast("binary"), spans=F.col(name))
+    cut = chunked_column(
+        partial(_cut, min_bytes), RESULT, text=whole_text().cast("binary"), spans=F.col(name)
+    )
     return with_fields(with_spans(docs, windows, name), cut).drop(name)
 
 
@@ -70,26 +72,17 @@ def _repeated_windows(
     texts: DataFrame, length: int, passes: Sequence[int], sorter: SuffixSorter, folder: str
 ) -> DataFrame:
     """Per address, the ranges in which repeated windows start."""
-    size = total_bytes(texts)
     if not passes:
-        block = F.pmod(F.xxhash64(*ADDRESS), F.lit(bucket_count(texts.sparkSession, size, sorter.task_records)))
-        in_blocks = texts.select(block.alias("block"), *ADDRESS, "text").groupBy("block")
-        level = store(in_blocks.applyInArrow(lambda rows: _join(length, rows), f"{LEVEL}, layout BINARY"), folder)
-        return deliver(level.select("block", "layout"), sorter.repeated(level, length, folder), _locate, TEXT_SPANS)
-
-    anchors = partial(_anchors, length, passes[0])
-    suspects = find_repeats(texts, anchors, _suspects, TEXT_SPANS, 2 * size // passes[0], sorter.task_records)
-    suspected = lookup(texts, store(suspects.dropDuplicates(ADDRESS), folder), ADDRESS, "inner")
-    cut_out = partial(_passages, length, max(sorter.task_records // 16, length))
-    uses = suspected.mapInArrow(cut_out, "id BIGINT, tag BIGINT, start BIGINT, end BIGINT, text BINARY")
-    uses = store(uses.withColumn("passage", digest(F.col("text"))), folder)
+        return _search(texts, length, sorter, folder)
+    uses = store(_suspect_passages(texts, length, passes[0], sorter.task_records, folder), folder)
     passages = uses.groupBy("text").agg(F.count("*").alias("copies"))
     passages = store(with_fields(passages, digest(F.col("text"))), folder)
 
     inside = _repeated_windows(passages.drop("copies"), length, passes[1:], sorter, folder)
     found = passages.drop("text").join(inside, ADDRESS, "left")
     found = found.select(F.struct(*ADDRESS).alias("passage"), "copies", "spans")
-    spans = F.when(F.col("copies") > 1, F.array(F.struct("start", "end"))).otherwise(F.transform("spans", _moved))
+    whole = F.array(F.struct("start", "end"))
+    spans = F.when(F.col("copies") > 1, whole).otherwise(F.transform("spans", _moved))
     return (
         lookup(uses.drop("text"), found, ["passage"], "inner")
         .select(*ADDRESS, F.explode(spans).alias("span"))
@@ -98,6 +91,27 @@ def _repeated_windows(
     )
 
 
+def _suspect_passages(
+    texts: DataFrame, length: int, choices: int, task_records: int, folder: str
+) -> DataFrame:
+    """Ranges of windows with shared anchors: address, ``start``, ``end``, ``text`` and its digest."""
+    anchors, expected = partial(_anchors, length, choices), 2 * total_bytes(texts) // choices
+    suspects = find_repeats(texts, anchors, _suspects, TEXT_SPANS, expected, task_records)
+    suspected = lookup(texts, store(suspects.dropDuplicates(ADDRESS), folder), ADDRESS, "inner")
+    cut_out = partial(_passages, length, max(task_records // 16, length))
+    uses = suspected.mapInArrow(cut_out, "id BIGINT, tag BIGINT, start BIGINT, end BIGINT, text BINARY")
+    return uses.withColumn("passage", digest(F.col("text")))
+
+
+def _search(passages: DataFrame, length: int, sorter: SuffixSorter, folder: str) -> DataFrame:
+    """Build the suffix array of all passages, and find the windows that begin like their neighbour in it."""
+    blocks = bucket_count(passages.sparkSession, total_bytes(passages), sorter.task_records)
+    in_blocks = passages.withColumn("block", F.pmod("id", F.lit(blocks))).groupBy("block")
+    level = store(in_blocks.applyInArrow(lambda rows: _join(length, rows), f"{LEVEL}, layout BINARY"), folder)
+    positions = sorter.repeated(level, length, folder)
+    return deliver(level.select("block", "layout"), positions, _locate, TEXT_SPANS)
+
+
 def _moved(span: Column) -> Column:
     """A range of a passage as a range of the text that the passage was cut from."""
     return F.struct(*((span[field] + F.col("start")).alias(field) for field in ("start", "end")))
@@ -108,7 +122,8 @@ def _anchors(length: int, choices: int, chunk: pa.RecordBatch) -> tuple[Occurren
     data, offsets = flat_bytes(chunk["text"])
     starts, hashes, doubled = ([np.empty(0, np.int64)] for _ in range(3))
     for tile in range(0, len(data) - length + 1, TILE):
-        lowest = RangeHashes(BYTE_HASHES.take(data[tile : tile + TILE + length - 1])).sliding(length - choices + 1)
+        scrambled = BYTE_HASHES.take(data[tile : tile + TILE + length - 1])
+        lowest = RangeHashes(scrambled).sliding(length - choices + 1)
         for step in (1 << power for power in range(choices.bit_length() - 1)):
             doubled.append(np.unique(lowest[step:][lowest[step:] == lowest[:-step]]))
             lowest = np.minimum(lowest[step:], lowest[:-step])

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import combine, enumerate_parts, mix, running_total
+from shelfcast.llm.arrays import combine, enumerate_parts, mix
 
 # Ids may be null or repeated. Rows with the same address have the same id and the same text.
 ADDRESS = ["id", "tag"]

@@ -21,7 +21,6 @@ from shelfcast.llm.arrays import HashTable, mix, opens_run, owners, sort_order
 from shelfcast.llm.cluster import ship_code, store
 from shelfcast.llm.logistic import SparseRows, fit_logistic, sigmoid
 from shelfcast.llm.texts import Words, chunked_column, chunks, valid_text, whole_text, with_fields
-from shelfcast.operators.joins import lookup
 from shelfcast.settings import require
 from shelfcast.sources.folders import scratch_folder
 
@@ -56,7 +55,9 @@ class ChainSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require(min(self.max_rows, self.max_terms, self.folds - 1) >= 1, "a chain needs rows, terms and two folds")
+        require(
+            min(self.max_rows, self.max_terms, self.folds - 1) >= 1, "a chain needs rows, terms and two folds"
+        )
         require(self.penalty > 0, "the penalty must be positive")
 
 
@@ -101,17 +102,20 @@ class ToxicityChain:
                 chain = np.column_stack([chain, link.probabilities(terms, chain)])
             return pa.StructArray.from_arrays(list(chain.T[1:]), self._columns())
 
-        return chunked_column(predict, ", ".join(f"`{name}` DOUBLE" for name in self._columns()), text=valid_text())
+        kind = ", ".join(f"`{name}` DOUBLE" for name in self._columns())
+        return chunked_column(predict, kind, text=valid_text())
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, settings: ChainSettings = ChainSettings()) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, settings: ChainSettings = ChainSettings()
+) -> DataFrame:
     """The ``text`` and the 0/1 labels of up to ``max_rows`` ids. ``labels`` has only those and ``doc_id``.
 
     Rows with a null are left out. Of an id's several labels or texts, the greatest counts.
     """
     names = [name for name in labels.columns if name != "doc_id"]
-    known = labels.dropna().groupBy("doc_id").agg(*(F.max(F.col(name).cast("int")).alias(name) for name in names))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    greatest = (F.max(F.col(name).cast("int")).alias(name) for name in names)
+    known = labels.dropna().groupBy("doc_id").agg(*greatest).join(docs.select("doc_id").distinct(), "doc_id")
     drawn = known.orderBy(F.xxhash64("doc_id", F.lit(settings.seed))).limit(settings.max_rows)
     rows = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     return rows.groupBy("doc_id", *names).agg(F.max("text").alias("text")).drop("doc_id")
@@ -126,7 +130,8 @@ def with_categories(labelled: DataFrame, words: Mapping[str, Sequence[str]] = CA
     is_toxic = F.col(TOXIC) == 1
     has_word = {name: whole_text().rlike(rf"(?i)\b({'|'.join(listed)})\b") for name, listed in words.items()}
     has_word[UNLISTED] = ~reduce(or_, has_word.values())
-    return labelled.select("text", *((is_toxic & has).cast("int").alias(name) for name, has in has_word.items()), TOXIC)
+    categories = ((is_toxic & has).cast("int").alias(name) for name, has in has_word.items())
+    return labelled.select("text", *categories, TOXIC)
 
 
 def fit_chain(labelled: DataFrame, settings: ChainSettings = ChainSettings()) -> ToxicityChain:
@@ -140,8 +145,9 @@ def fit_chain(labelled: DataFrame, settings: ChainSettings = ChainSettings()) ->
     ship_code(spark)
     labels = F.array(*(F.max(F.col(name).cast("int")) for name in categories)).alias("labels")
     lot = F.xxhash64("text", F.lit(settings.seed)).alias("lot")
+    distinct = labelled.dropna().groupBy(valid_text().alias("text")).agg(labels)
     with scratch_folder(spark) as folder:
-        rows = store(labelled.dropna().groupBy(valid_text().alias("text")).agg(labels).select("*", lot), folder)
+        rows = store(distinct.select("*", lot), folder)
         terms = _telling_terms(rows, len(categories), settings)
 
         def describe(chunk: pa.RecordBatch) -> pa.Array:
@@ -160,7 +166,9 @@ def fit_chain(labelled: DataFrame, settings: ChainSettings = ChainSettings()) ->
     return ToxicityChain(terms, dict(zip(categories, links)))
 
 
-def fit_links(terms: SparseRows, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings) -> Iterator[Link]:
+def fit_links(
+    terms: SparseRows, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings
+) -> Iterator[Link]:
     """A link per column of labels. Each learns from the out-of-fold probabilities of those before it."""
     chain = np.ones((len(labels), 1))
     for label in labels.T:
@@ -172,7 +180,9 @@ def fit_links(terms: SparseRows, labels: np.ndarray, folds: np.ndarray, settings
         chain = np.column_stack([chain, out_of_fold])
 
 
-def _fit_link(terms: SparseRows, chain: np.ndarray, label: np.ndarray, seen: np.ndarray, settings: ChainSettings) -> Link:
+def _fit_link(
+    terms: SparseRows, chain: np.ndarray, label: np.ndarray, seen: np.ndarray, settings: ChainSettings
+) -> Link:
     """Choose the terms and fit their weights, both on the rows that are ``seen``."""
     sides = np.stack([seen & (label == 1), seen & (label != 1)])
     having = np.stack([np.bincount(terms.columns, side[terms.rows], terms.shape[1]) for side in sides])
@@ -197,19 +207,25 @@ def _telling_terms(rows: DataFrame, categories: int, settings: ChainSettings) ->
             text, terms = text[is_new], terms[is_new]
             starts = np.flatnonzero(opens_run(terms))
             labels = chunk["labels"].flatten().to_numpy().reshape(len(chunk), categories).astype(np.int64)
-            counts = [np.diff(starts, append=len(terms)), *(np.add.reduceat(y[text], starts) for y in labels.T)]
-            yield pa.record_batch([terms[starts], *counts], ["term", "n", *names])
+            having = np.diff(starts, append=len(terms))
+            inside = (np.add.reduceat(label[text], starts) for label in labels.T)
+            yield pa.record_batch([terms[starts], having, *inside], ["term", "n", *names])
 
     names = [f"n{number}" for number in range(categories)]
-    total, *positives = rows.agg(F.count("*"), *(F.sum(F.col("labels")[n]) for n in range(categories))).first()
+    total, *positives = (
+        rows.agg(F.count("*"), *(F.sum(F.col("labels")[n]) for n in range(categories))).first()
+    )
     require(total <= settings.max_rows, "there are more than max_rows labelled texts; draw a labelled_sample")
     counts = rows.mapInArrow(distinct_terms, ", ".join(f"{name} BIGINT" for name in ("term", "n", *names)))
     counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n", *names)))
 
     def evidence(inside: Column, share: float) -> Column:
-        outside, n = F.col("n") - inside, F.col("n")
-        surprise = inside * F.log(inside / (n * share)) + F.nvl(outside * F.log(outside / (n * (1 - share))), F.lit(0))
-        return F.when(inside / share >= settings.min_lift / 2 * outside / (1 - share), 2 * surprise)
+        outside = F.col("n") - inside
+        gain, loss = (
+            F.coalesce(count * F.log(count / (F.col("n") * expected)), F.lit(0))
+            for count, expected in ((inside, share), (outside, 1 - share))
+        )
+        return F.when(inside / share >= settings.min_lift / 2 * outside / (1 - share), 2 * (gain + loss))
 
     shares = {name: count / total for name, count in zip(names, positives) if count and count < total}
     best = F.greatest(F.lit(0), F.lit(0), *(evidence(F.col(name), share) for name, share in shares.items()))

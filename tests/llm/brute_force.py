@@ -31,7 +31,9 @@ def without_repeated_bytes(texts: Sequence[str | None], length: int) -> list[tup
 
 def without_earlier_windows(rows: Sequence[tuple], window: int) -> list[list[str]]:
     """The kept words of each (doc_id, text)."""
-    docs = [(math.inf if doc_id is None else doc_id, tuple(WORD.findall(text or ""))) for doc_id, text in rows]
+    docs = [
+        (math.inf if doc_id is None else doc_id, tuple(WORD.findall(text or ""))) for doc_id, text in rows
+    ]
     first = {}
     for doc_id, words in sorted(docs):
         for i in range(len(words) - window + 1):
@@ -49,10 +51,14 @@ def tf_idf_shingles(texts: Sequence[str | None], length: int = 5) -> dict[str, d
     counts = {}
     for text in {text or "" for text in texts}:
         words = tuple(WORD.findall(text.lower()))
-        counts[text] = Counter(words[i : i + length] for i in range(max(len(words) - length + 1, bool(words))))
+        counts[text] = Counter(
+            words[i : i + length] for i in range(max(len(words) - length + 1, bool(words)))
+        )
     frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
     return {
-        text: {key: n * (1 + math.log((1 + len(counts)) / (1 + frequency[key]))) for key, n in shingles.items()}
+        text: {
+            key: n * (1 + math.log((1 + len(counts)) / (1 + frequency[key]))) for key, n in shingles.items()
+        }
         for text, shingles in counts.items()
     }
 
@@ -63,14 +69,18 @@ def weighted_jaccard(one: Mapping, other: Mapping) -> float:
     return common / (sum(one.values()) + sum(other.values()) - common)
 
 
-def class_ids(rows: Sequence[tuple], weights: Mapping[str, Mapping], threshold: float = 0.8) -> list[int | None]:
+def class_ids(
+    rows: Sequence[tuple], weights: Mapping[str, Mapping], threshold: float = 0.8
+) -> list[int | None]:
     """For each (doc_id, text), the smallest id among the rows connected to it by similar texts."""
     holders = defaultdict(list)
     for text, elements in weights.items():
         for element in elements:
             holders[element].append(text)
     classes = {text: {text} for text in weights}
-    for one, other in {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}:
+    for one, other in {
+        pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)
+    }:
         if other not in classes[one] and weighted_jaccard(weights[one], weights[other]) >= threshold - 1e-9:
             joined = classes[one] | classes[other]
             classes.update(dict.fromkeys(joined, joined))
@@ -83,4 +93,6 @@ def class_ids(rows: Sequence[tuple], weights: Mapping[str, Mapping], threshold:
 def tiktoken_encoder(content: str, pattern: str = PATTERN) -> Callable[[str], list[int]]:
     """The library's own encoder for the content of a ranks file."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return (
+        tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    )

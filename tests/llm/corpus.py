@@ -15,7 +15,9 @@ CLASHING = (
 PYTHON_NODES = ("Python", "Pandas", "Arrow")
 
 
-def documents(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id BIGINT, text STRING") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id BIGINT, text STRING"
+) -> DataFrame:
     """The rows in three partitions, with extra columns of clashing names."""
     extra = (F.lit("extra").alias(name) for name in CLASHING)
     return spark.createDataFrame(rows, schema).coalesce(3).select("*", *extra)
@@ -29,7 +31,9 @@ def counted(rows: DataFrame, *columns: str) -> Counter:
 def prose(rng: random.Random, words: int) -> str:
     """Random words, every fourth of them a common English one."""
     return " ".join(
-        rng.choice(["the", "is", "of"]) if n % 4 == 0 else "".join(rng.choices("bcdfgké", k=rng.randint(3, 11)))
+        rng.choice(["the", "is", "of"]) if n % 4 == 0 else "".join(
+            rng.choices("bcdfgké", k=rng.randint(3, 11))
+        )
         for n in range(words)
     )
 
@@ -69,6 +73,8 @@ def repetitive_rows(seed: int, alphabet: Sequence[str], count: int, longest: int
         for _ in range(rng.randint(0, 5)):
             source, length = rng.choice(texts), rng.randint(1, longest)
             start, period = rng.randint(0, len(source)), rng.choices(alphabet, k=rng.randint(1, 70))
-            parts += rng.choice([source[start:], source, period * length, rng.choices(alphabet, k=length)])[:length]
+            parts += rng.choice(
+                [source[start:], source, period * length, rng.choices(alphabet, k=length)]
+            )[:length]
         texts.append(parts)
     return list(zip(rng.sample(range(10 * count), count + 1), map("".join, texts)))

@@ -36,7 +36,11 @@ def test_a_hash_table_finds_exactly_its_keys(keys, others):
 def test_parcels_carry_their_records_unchanged(rows):
     records = matrix(rows)
     assert unpack(pack(records), pack(records[:, :1])).T.tolist() == list(map(list, rows + rows[:1]))
-    received = [(p["target"], tuple(r)) for p in deal(records, records[1], 0).to_pylist() for r in unpack(p["records"]).T]
+    received = [
+        (p["target"], tuple(r))
+        for p in deal(records, records[1], 0).to_pylist()
+        for r in unpack(p["records"]).T
+    ]
     assert received == [(row[1], row) for row in sorted(rows, key=lambda row: row[1])]
 
 
@@ -58,4 +62,6 @@ def test_spans_merge_within_a_text_but_not_across_texts():
 
 def test_chunks_hold_whole_rows_up_to_a_size():
     batch = pa.record_batch({"text": ["ab", "", "c", "too long", "d"]})
-    assert [chunk["text"].to_pylist() for chunk in chunks([batch], 3)] == [["ab", "", "c"], ["too long"], ["d"]]
+    assert [chunk["text"].to_pylist() for chunk in chunks([batch], 3)] == [
+        ["ab", "", "c"], ["too long"], ["d"]
+    ]

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import linking
 from shelfcast.llm.arrays import mix
-from shelfcast.llm.minhash import WeightedMinHash, drop_near_duplicates, near_duplicate_classes, weighted_samples
+from shelfcast.llm.minhash import (
+    WeightedMinHash,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    weighted_samples,
+)
 from tests.llm.brute_force import class_ids, tf_idf_shingles, weighted_jaccard
 from tests.llm.corpus import counted, documents, edited, odd_rows, prose
 from tests.support import tuples

@@ -16,33 +16,45 @@ def test_shares_are_even_and_losing_a_shard_moves_little_else():
     assert ShardTable([2, 0, 1], 7).owners() == ShardTable([0, 1, 2], 7).owners()
 
 
-@pytest.mark.parametrize(("shards", "slots"), [([], 7), ([1, 1], 7), (range(8), 7), ([1], 9), ([1], 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "slots"), [([], 7), ([1, 1], 7), (range(8), 7), ([1], 9), ([1], 2**31 - 1)]
+)
 def test_a_table_that_cannot_work_is_refused(shards, slots):
     with pytest.raises(ValueError):
         ShardTable(shards, slots)
 
 
 def test_rows_are_placed_evenly_by_a_broadcast_alone(spark):
-    docs = spark.range(64_000).select((F.col("id") * 65537).alias("doc_id"), F.lit("one hot text").alias("text"))
+    docs = spark.range(64_000).select(
+        (F.col("id") * 65537).alias("doc_id"), F.lit("one hot text").alias("text")
+    )
     placed = assign_shards(docs)
     assert all(850 < count < 1150 for count in counted(placed, "shard").values())
     plan = final_plan(placed)
-    assert "BroadcastHashJoin" in plan and not [node for node in ("hashpartitioning", *PYTHON_NODES) if node in plan]
+    assert "BroadcastHashJoin" in plan and not [
+        node for node in ("hashpartitioning", *PYTHON_NODES) if node in plan
+    ]
 
 
 def test_odd_rows_follow_the_table_and_keep_their_columns(spark):
     table, docs = ShardTable([4, 8, 15], 101), documents(spark, odd_rows())
     placed, owners = assign_shards(docs, table), table.owners()
-    assert sorted(placed.columns) == sorted(docs.columns) and counted(placed, "doc_id", "text") == Counter(odd_rows())
+    assert sorted(placed.columns) == sorted(docs.columns) and counted(
+        placed, "doc_id", "text"
+    ) == Counter(odd_rows())
     assert all(owners[slot] == shard for slot, shard in tuples(placed, "slot", "shard"))
-    assert len(counted(placed.where("doc_id = 5"), "slot")) == 1 < len(counted(placed.where("doc_id IS NULL"), "slot"))
+    assert len(counted(placed.where("doc_id = 5"), "slot")) == 1 < len(
+        counted(placed.where("doc_id IS NULL"), "slot")
+    )
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "empty"])
 def test_each_shards_folder_holds_its_documents(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     listed = shard_documents(spark, str(tmp_path), str(tmp_path), ShardTable(range(3), 101))
-    assert counted(listed, "doc_id", "n_bytes") == Counter((doc_id, len((text or "").encode())) for doc_id, text in rows)
+    assert counted(listed, "doc_id", "n_bytes") == Counter(
+        (doc_id, len((text or "").encode())) for doc_id, text in rows
+    )
     for (shard,) in counted(listed, "shard"):
         stored = spark.read.parquet(str(tmp_path / "shards.parquet" / f"shard={shard}"))
         assert counted(stored, "doc_id") == counted(listed.where(F.col("shard") == shard), "doc_id")

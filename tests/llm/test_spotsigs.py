@@ -25,20 +25,28 @@ def plain_signatures(text, settings=SpotSigs()):
 
 @pytest.mark.parametrize("settings", [SpotSigs(), SpotSigs(("the", "is"), chain=2, distance=2)])
 def test_likeness_is_the_jaccard_of_the_plain_signatures(spark, settings):
-    texts = sorted({text and text[:4000] for _, text in odd_rows()}, key=lambda text: (text or "").lower()[-40:])
-    pairs = spark.createDataFrame(list(zip(range(len(texts)), texts, texts[1:])), "n INT, one STRING, other STRING")
+    texts = sorted(
+        {text and text[:4000] for _, text in odd_rows()}, key=lambda text: (text or "").lower()[-40:]
+    )
+    pairs = spark.createDataFrame(
+        list(zip(range(len(texts)), texts, texts[1:])), "n INT, one STRING, other STRING"
+    )
     one, other = (signatures(F.col(name), settings) for name in ("one", "other"))
     result = pairs.select("n", F.size(one), likeness(one, other))
 
     sets = [plain_signatures(text, settings) for text in texts]
-    assert tuples(result) == [(n, len(a), len(a & b) / len(a | b)) for n, (a, b) in enumerate(zip(sets, sets[1:]))]
+    assert tuples(result) == [
+        (n, len(a), len(a & b) / len(a | b)) for n, (a, b) in enumerate(zip(sets, sets[1:]))
+    ]
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("Exchange", *PYTHON_NODES) if node in plan]
 
 
 def test_page_furniture_leaves_a_fingerprint_alone_and_lengths_prune(spark):
     story = "The mayor opened a new bridge across town. It is very long indeed"
-    texts = (story, f"Home | News | Login {story} | Contact | Jobs", f"{story} and so narrow, for carts of hay")
+    texts = (
+        story, f"Home | News | Login {story} | Contact | Jobs", f"{story} and so narrow, for carts of hay"
+    )
     plain, framed, longer = (signatures(F.lit(text)) for text in texts)
     columns = (as_text(plain) == as_text(framed), likeness(plain, longer), likeness(plain, longer, 0.8))
     assert tuples(spark.range(1).select(*columns)) == [(True, 4 / 7, 0.0)]
