@@ -84,9 +84,10 @@ def link_buckets(
         smallest, largest = F.greatest("smallest", F.col("size") * threshold), F.least("largest", "reach")
         partitions = F.sequence(size_partition(smallest * (1 - TOLERANCE)), size_partition(largest))
         probing = members.where(is_probe).select(
-            "bucket", F.explode(partitions).alias(
-                "partition"
-            ), as_probe.alias("probe"), F.col("root").alias("own")
+            "bucket",
+            F.explode(partitions).alias("partition"),
+            as_probe.alias("probe"),
+            F.col("root").alias("own"),
         )
         partners = members.withColumn("partition", size_partition(F.col("size")))
         pairs = partners.join(probing, ["bucket", "partition"]).where(F.col("root") != F.col("own"))

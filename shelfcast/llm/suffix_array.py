@@ -14,12 +14,12 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import RangeHashes, mix, opens_run, sort_order
@@ -62,6 +62,33 @@ class Splitters(NamedTuple):
     room: int
 
 
+class Sort(Protocol):
+    """One of the distributed sorts. The first field of its records is a suffix's first symbol."""
+
+    def count(self) -> Column:
+        """About how many positions of a string take part."""
+
+    def chosen(self, cells: np.ndarray) -> np.ndarray:
+        """Which positions of a string take part."""
+
+    def can_split(self, positions: np.ndarray) -> np.ndarray:
+        """The third of some random positions that may serve as splitters."""
+
+    def records(self, cells: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """What is sent of these positions."""
+
+    def order(self, records: np.ndarray) -> np.ndarray:
+        """The sorted order of records."""
+
+    def buckets(self, records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+        """How many of the sorted splitters come before each record."""
+
+    def answer(
+        self, records: np.ndarray, blocks: np.ndarray, bucket: int, splitters: Splitters
+    ) -> pa.RecordBatch:
+        """The parcels that a bucket sends back to the blocks of its records."""
+
+
 @dataclass(frozen=True)
 class PrefixNaming:
     """A sort that gives equal prefixes of ``width`` symbols the same name, and larger ones a larger name.
@@ -72,6 +99,9 @@ class PrefixNaming:
     width: int
     sampled: bool
 
+    def count(self) -> Column:
+        return F.col("n_symbols") * 2 / 3 if self.sampled else F.col("n_wanted")
+
     def chosen(self, cells: np.ndarray) -> np.ndarray:
         return _is_sampled(cells.shape[1]) if self.sampled else cells[WANTED] != 0
 
@@ -112,6 +142,9 @@ class Merging:
     position. Splitters lie at 1 modulo 3, where a single key compares them with each of the classes.
     """
 
+    def count(self) -> Column:
+        return F.col("n_wanted")
+
     def chosen(self, cells: np.ndarray) -> np.ndarray:
         return cells[WANTED] != 0
 
@@ -195,9 +228,6 @@ class NeighbourComparison(Merging):
         return deal(positions[repeated][None], blocks[repeated], bucket)
 
 
-Sort = PrefixNaming | Merging
-
-
 @dataclass(frozen=True)
 class SuffixSorter:
     """Sorts the wanted suffixes of a level of bytes. Its results are parcels sent to their blocks.
@@ -216,9 +246,8 @@ class SuffixSorter:
         """The position of each wanted suffix that has the same first ``length`` bytes as another."""
         ship_code(level.sparkSession)
         with scratch_folder(level.sparkSession) as work:
-            return self._sort(
-                self._rank_sample(level, length, True, work), NeighbourComparison(length), folder
-            )
+            ranked = self._rank_sample(level, length, True, work)
+            return self._sort(ranked, NeighbourComparison(length), folder)
 
     def ranks(self, level: DataFrame, depth: int, folder: str, of_bytes: bool = True) -> DataFrame:
         """The position and rank of each wanted suffix. Only the first ``depth`` symbols are sure to count."""
@@ -261,14 +290,11 @@ class SuffixSorter:
         return reduce(DataFrame.union, answers)
 
     def _splitters(self, level: DataFrame, sort: Sort) -> Splitters:
-        is_sampled = isinstance(sort, PrefixNaming) and sort.sampled
-        total = int(
-            level.agg(F.sum("n_symbols") * 2 / 3 if is_sampled else F.sum("n_wanted")).first()[0] or 1
-        )
+        total = int(level.agg(F.sum(sort.count())).first()[0] or 1)
         buckets = min(bucket_count(level.sparkSession, total, self.task_records), MAX_BUCKETS)
         room = 1 << (4 * total // buckets + 2**12).bit_length()
 
-        sampling = partial(_sample, sort, min(1.0, 3 * SAMPLES_PER_BUCKET * buckets / max(total, 1)))
+        sampling = partial(_sample, sort, min(1.0, 3 * SAMPLES_PER_BUCKET * buckets / total))
         sample = level.select("block", "cells").mapInArrow(sampling, PARCELS).toArrow() if buckets > 1 else []
         if not len(sample):
             nothing = np.empty(0, np.int64)
@@ -287,9 +313,8 @@ def _strings(batches: Iterator[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int
 def _sample(sort: Sort, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, cells in _strings(batches):
         random, positions = np.random.default_rng(block), np.flatnonzero(sort.chosen(cells))
-        drawn = sort.can_split(
-            random.choice(positions, random.binomial(len(positions), share), replace=False)
-        )
+        size = random.binomial(len(positions), share)
+        drawn = sort.can_split(random.choice(positions, size, replace=False))
         yield deal(sort.records(cells, drawn), np.zeros_like(drawn), block)
 
 

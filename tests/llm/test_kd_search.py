@@ -15,9 +15,8 @@ SCHEMA = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
 def brute_force(ids, points, asking, k, metric):
     for query in asking:
-        scores = points @ points[query] if metric == INNER_PRODUCT else -(
-            (points - points[query]) ** 2
-        ).sum(axis=1)
+        distances = np.square(points - points[query]).sum(axis=1)
+        scores = points @ points[query] if metric == INNER_PRODUCT else -distances
         best = [row for row in np.lexsort([ids, -scores]) if row != query][:k]
         yield from ((ids[query], rank, ids[row], scores[row]) for rank, row in enumerate(best, 1))
 
@@ -52,9 +51,8 @@ def test_odd_vectors_have_defined_results(spark):
         (None, [1.0]),
     ]
     rows += list(enumerate([None, [1.0, None], [nan, 1.0], [inf, 1.0], [-inf], [1e30]], 4))
-    vectors = documents(
-        spark, rows, "vec_id BIGINT, vector ARRAY<FLOAT>"
-    ).withColumn("vector", quantize(F.col("vector")))
+    vectors = documents(spark, rows, "vec_id BIGINT, vector ARRAY<FLOAT>")
+    vectors = vectors.withColumn("vector", quantize(F.col("vector")))
     result = top_k(vectors.where("vec_id NOT IN (1, 2, 3)"), vectors, KdSearch(shard_rows=1))
     assert tuples(result) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
 

@@ -61,9 +61,8 @@ def test_the_plan_places_every_token_once_with_little_padding(spark, medium_dir)
 def test_odd_rows_are_packed_in_many_groups(spark):
     rows = odd_rows() + [(7, "the same row")] * 100
     packed = pack_pieces(training_pieces(documents(spark, rows)), group_size=50)
-    assert counted(
-        packed, "doc_id", "start", "length", "doc_tokens", "ids"
-    ) == Counter(expected_pieces(spark, rows))
+    expected = Counter(expected_pieces(spark, rows))
+    assert counted(packed, "doc_id", "start", "length", "doc_tokens", "ids") == expected
     assert filled_share(packed) > 0.9 and len(counted(packed.where("doc_id = 7"), "sequence_id")) >= 5
 
 

@@ -39,9 +39,8 @@ def test_rows_are_placed_evenly_by_a_broadcast_alone(spark):
 def test_odd_rows_follow_the_table_and_keep_their_columns(spark):
     table, docs = ShardTable([4, 8, 15], 101), documents(spark, odd_rows())
     placed, owners = assign_shards(docs, table), table.owners()
-    assert sorted(placed.columns) == sorted(docs.columns) and counted(
-        placed, "doc_id", "text"
-    ) == Counter(odd_rows())
+    assert sorted(placed.columns) == sorted(docs.columns)
+    assert counted(placed, "doc_id", "text") == Counter(odd_rows())
     assert all(owners[slot] == shard for slot, shard in tuples(placed, "slot", "shard"))
     assert len(counted(placed.where("doc_id = 5"), "slot")) == 1 < len(
         counted(placed.where("doc_id IS NULL"), "slot")
