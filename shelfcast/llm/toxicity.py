@@ -34,8 +34,8 @@ CATEGORY_WORDS = {
 STEM_BYTES = (4, 5, 6, 7, 8)
 IS_GAP = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 OTHER_GAPS = r"[^\x00-\x7f\pL\pM\pN]"
-# In a text of more words than this, a term must occur more than once to count in full.
-SHORT_TEXT_WORDS = 400
+# The counts of a longer text are scaled down to this many words.
+SHORT_TEXT_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -247,12 +247,12 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _term_values(texts: pa.Array, known: np.ndarray) -> SparseRows:
-    """How strongly each text has each known term: 1, or less if the term is rare in a long text."""
+    """How strongly each text has each known term: the binary logarithm of one more than its count."""
     words, table, cells = _words(texts), HashTable(known), []
     for word, terms in _terms(words):
         columns = table.find(terms)
         cells.append(owners(word[columns >= 0], words.offsets) * len(known) + columns[columns >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, max(len(known), 1))
-    values = np.minimum(1.0, counts * SHORT_TEXT_WORDS / np.diff(words.offsets)[rows])
+    values = np.log2(1 + counts * np.minimum(1, SHORT_TEXT_WORDS / np.diff(words.offsets)[rows]))
     return SparseRows(rows, columns, values, (len(texts), len(known)))
