@@ -1,7 +1,8 @@
 """Exact top-k search over integer vectors, with a KD-tree per shard.
 
 A query first searches one shard. The k-th score found there goes with it to all other shards, where it
-rules out boxes from the start and keeps nearly all hits from being sent back.
+rules out boxes and hits from the start. Boxes spare most of the work in few dimensions or on clustered
+vectors. On evenly spread vectors of many dimensions nearly all leaves are scanned, by matrix products.
 """
 
 import math
