@@ -10,7 +10,6 @@ from shelfcast.llm.minhash import near_duplicate_classes
 from shelfcast.llm.packing import cut_documents, pack_pieces
 from shelfcast.llm.recompression import remove_repeated_passages
 from shelfcast.llm.sharding import ShardTable, write_shards
-from shelfcast.llm.spotsigs import similar_documents
 from shelfcast.llm.suffix_dedup import remove_repeated_bytes
 from shelfcast.llm.tables import read_corpus_table, read_tokenizer
 from shelfcast.llm.texts import whole_text
@@ -22,11 +21,6 @@ END_OF_DOCUMENT = 1
 HELD_OUT_ONE_IN, QUERY_ONE_IN = 5, 50
 
 
-def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose spot signatures have a Jaccard similarity of 0.8 or more."""
-    return similar_documents(_documents(spark, data_dir))
-
-
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all 200-byte strings that occur twice, and give the counts and a digest of what is left."""
     return remove_repeated_bytes(_documents(spark, data_dir)).select(
