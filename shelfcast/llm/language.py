@@ -22,6 +22,8 @@ from shelfcast.settings import require
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# At about this length, half of a profile is the language's and half is chance.
+SHORT_TEXT_CHARS = 400
 
 # Code points share this many letter vectors by their remainder. Vector 0 is the gap between words.
 LETTERS = 2**12
@@ -95,14 +97,16 @@ class LanguageModel:
         ship_code(docs.sparkSession)
         return with_fields(docs, self._prediction())
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = 0.05) -> DataFrame:
-        """The rows, unchanged, whose text has letters and at least that score for a learned language.
+    def keep_recognised(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
+        """The rows, unchanged, whose text has letters and is close enough to a learned language.
 
-        The default is little above chance, so it rejects unknown scripts and keeps even very short prose.
+        A long text needs ``min_score``. A short one holds too few of its language's n-grams to score that,
+        so the bar falls with the square root of the length, as the cosine of ordinary prose does.
         """
         ship_code(docs.sparkSession)
-        prediction = self._prediction()
-        return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+        prediction, length = self._prediction(), F.length("text")
+        needed = min_score * F.sqrt(length / (length + SHORT_TEXT_CHARS))
+        return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= needed))
 
     def _prediction(self) -> Column:
         return chunked_column(self._predict, "lang_pred STRING, score DOUBLE", CHUNK_BYTES, text=valid_text())
