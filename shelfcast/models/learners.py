@@ -30,8 +30,8 @@ VECTOR = "features"
 # MLlib takes no missing values. This one lies far below ordinary features, so one split sets it apart.
 MISSING = -999.0
 
-# Each fit keeps one thread busy submitting jobs, and more than this many overload the scheduler.
-MAX_CONCURRENT_FITS = 64
+# A small fit mostly waits for the scheduler, so a core can serve several. Too many overload the scheduler.
+FITS_PER_CORE, MAX_CONCURRENT_FITS = 3, 64
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class FitLayout:
     MLlib draws its samples task by task, so fix ``cores`` to get the very same model on any cluster.
     """
 
-    min_task_rows: int = 15_000
+    min_task_rows: int = 10_000
     max_task_rows: int = 500_000
     cores: int | None = None
 
@@ -149,9 +149,9 @@ def side_by_side(
 ) -> Iterator[Result]:
     """Run several distributed fits at once and yield their results in order.
 
-    A single fit leaves the cluster idle between tree levels; the others fill those gaps, one fit per core.
+    A single fit leaves the cluster idle between tree levels; the others fill those gaps.
     """
-    pool = ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_FITS))
+    pool = ThreadPoolExecutor(min(FITS_PER_CORE * spark.sparkContext.defaultParallelism, MAX_CONCURRENT_FITS))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         for future in futures:
