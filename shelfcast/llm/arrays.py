@@ -77,36 +77,20 @@ class HashTable:
 def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by several integer columns, the first one deciding.
 
-    NumPy sorts plain values much faster than it sorts indexes. So the columns are cut into as few
-    digits as leave room for a row number in 64 bits, and these are sorted from the last to the first.
+    NumPy sorts 16-bit keys by counting them, several times faster than it compares wider ones. So the bits
+    in which the rows differ are laid end to end and cut into as few such digits as possible.
     """
-    count = len(columns[0])
-    if count < 2:
-        return np.arange(count)
-    number_bits = (count - 1).bit_length()
-    digits, used = [], 64
+    if len(columns[0]) < 2:
+        return np.arange(len(columns[0]))
+    digits, free = [], 0
     for column in reversed(columns):
         rest = (column - column.min()).view(np.uint64)
         bits = int(rest.max()).bit_length()
-        while bits:
-            if used == 64:
-                digits.append(rest << number_bits)
-                used = number_bits
-            else:
-                digits[-1] |= rest << used
-            taken = min(bits, 64 - used)
-            used, bits = used + taken, bits - taken
-            if bits:
-                rest >>= taken
-
-    numbers = order = np.arange(count)
-    for digit in digits:
-        numbered = digit if order is numbers else digit[order]
-        numbered |= numbers.view(np.uint64)
-        numbered.sort()
-        numbered &= (1 << number_bits) - 1
-        order = numbered.view(np.int64) if order is numbers else order[numbered.view(np.int64)]
-    return order
+        if free and bits:
+            digits[-1] |= rest.astype(np.uint16) << 16 - free
+        digits += [(rest >> shift).astype(np.uint16) for shift in range(free, bits, 16)]
+        free = (free - bits) % 16
+    return np.lexsort(digits) if digits else np.arange(len(columns[0]))
 
 
 def opens_run(*columns: np.ndarray) -> np.ndarray:

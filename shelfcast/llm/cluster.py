@@ -22,6 +22,7 @@ STEP_FORMAT = {
     "parquet.compression.codec.zstd.level": 1,
     "parquet.enable.dictionary": False,
     "parquet.column.statistics.enabled": False,
+    "parquet.column.statistics.enabled#block": True,
     "parquet.block.size": 4 * 2**20,
     "parquet.page.size.row.check.min": 1,
 }

@@ -7,13 +7,14 @@ per field and a column per record. Bytes that all the records have in common are
 
 import struct
 from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import opens_run, running_total, sort_order
+from shelfcast.llm.arrays import opens_run, sort_order
 
 PARCELS = "target BIGINT, source BIGINT, records BINARY"
 SHAPE = struct.Struct("<BI")
@@ -28,14 +29,20 @@ def pack(records: np.ndarray) -> bytes:
 def unpack(*parcels: bytes) -> np.ndarray:
     """The records of one or more results of ``pack``, which have the same fields."""
     fields = SHAPE.unpack_from(parcels[0])[0]
-    offsets = running_total(_sizes(parcels)).tolist()
-    records = np.empty((fields, offsets[-1]), np.int64)
-    planes = _planes(records)
-    for parcel, start, end in zip(parcels, offsets, offsets[1:]):
-        content = np.frombuffer(parcel, np.uint8, offset=SHAPE.size)
-        varies = np.unpackbits(content[8 * fields : 9 * fields]).view(bool).reshape(fields, 8)
-        records[:, start:end] = content[: 8 * fields].view(np.int64)[:, None]
-        planes[:, :, start:end][varies] = content[9 * fields :].reshape(varies.sum(), end - start)
+    records = np.empty((fields, _sizes(parcels).sum()), np.int64)
+    planes, body = _planes(records), SHAPE.size + 9 * fields
+    # Consecutive parcels mostly have the same header, and are then read in one go.
+    start = 0
+    for header, alike in groupby(parcels, lambda content: content[SHAPE.size : body]):
+        varies = (
+            np.unpackbits(np.frombuffer(header, np.uint8, offset=8 * fields)).view(bool).reshape(fields, 8)
+        )
+        rows = int(varies.sum())
+        parts = [np.ndarray((rows, SHAPE.unpack_from(part)[1]), np.uint8, part, body) for part in alike]
+        content = np.hstack(parts) if len(parts) > 1 else parts[0]
+        end = start + content.shape[1]
+        records[:, start:end] = np.frombuffer(header, np.int64, fields)[:, None]
+        planes[:, :, start:end][varies], start = content, end
     return records
 
 
@@ -46,13 +53,14 @@ def parcel(records: np.ndarray, target: int, source: int) -> pa.RecordBatch:
 
 def deal(records: np.ndarray, targets: np.ndarray, source: int) -> pa.RecordBatch:
     """A parcel for each target, with its records in their present order."""
-    order = _order_by_target(targets)
     header, planes = _squeeze(records)
-    targets, planes = targets[order], planes.take(order, axis=1, mode="clip")
+    if (targets[1:] < targets[:-1]).any():
+        order = sort_order(targets)
+        targets, planes = targets[order], planes.take(order, axis=1, mode="clip")
     starts = np.flatnonzero(opens_run(targets)).tolist()
     parcels = [
         SHAPE.pack(len(records), end - start) + header + planes[:, start:end].copy().tobytes()
-        for start, end in zip(starts, [*starts[1:], len(order)])
+        for start, end in zip(starts, [*starts[1:], len(targets)])
     ]
     return _batch(targets[starts], source, parcels)
 
@@ -76,18 +84,12 @@ def gather(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return unpack(*contents), np.repeat(sources, _sizes(contents))
 
 
-def _order_by_target(targets: np.ndarray) -> np.ndarray:
-    """NumPy sorts 16-bit keys by counting them."""
-    if len(targets) and np.ptp(targets) < 2**16:
-        return np.argsort((targets - targets.min()).astype(np.uint16), kind="stable")
-    return sort_order(targets)
-
-
 def _squeeze(records: np.ndarray) -> tuple[bytes, np.ndarray]:
     """A header with what the records have in common, and a row for each byte in which they differ."""
     records = np.ascontiguousarray(records)
     common = np.bitwise_and.reduce(records, axis=1)
     varies = (np.bitwise_or.reduce(records, axis=1) ^ common).view(np.uint8).reshape(-1, 8) != 0
+    common.view(np.uint8)[varies.ravel()] = 0
     return common.tobytes() + np.packbits(varies).tobytes(), _planes(records)[varies]
 
 

@@ -109,7 +109,7 @@ def _pool(records: np.ndarray) -> np.ndarray:
 
     Most keys are unique, and a quick sort by part of the key sets nearly all of those aside.
     """
-    rough = records[KEY] >> 24
+    rough = records[KEY] >> 32
     order = sort_order(rough)
     opens = opens_run(rough[order])
     order = order[~(opens & np.roll(opens, -1))]

@@ -6,6 +6,7 @@ two symbols and one rank, so the remaining ones can be merged in. Each level tri
 symbol stands for, and the recursion ends once the prefix of interest is a few symbols long.
 
 A *level* is a table of strings, each small enough for a task, whose suffixes are all sorted together.
+The strings, or *blocks*, are numbered from 0 and should be alike in content.
 Every sort is a sample sort across the cluster. Ties between splitters are broken by position, so equal
 suffixes spread over as many buckets as they fill. Names and ranks keep order but are not consecutive.
 """
@@ -38,6 +39,10 @@ BYTE_HASHES = mix(np.arange(256))
 DIRECT_DEPTH = 8
 # Together these bound the sample that the splitters are chosen from, and so the splitters too.
 SAMPLES_PER_BUCKET, MAX_BUCKETS = 32, 2**16
+# The sample is drawn from this share of the blocks, though from no fewer than so many.
+SAMPLED_SHARE, MIN_SAMPLED_BLOCKS = 0.2, 48
+# A task sorts up to this many buckets in turn, to spread the cost of starting it and of its files.
+BUCKETS_PER_TASK = 4
 
 
 def level_row(block: int, *cells: np.ndarray) -> pa.Table:
@@ -127,7 +132,7 @@ class PrefixNaming:
         names[order] = np.cumsum(opens_run(*(row[order] for row in prefixes))) + bucket * splitters.room
         # A splitter's prefix may lie in several buckets, so it is named after the first splitter with it.
         for border in borders[:, max(bucket - 1, 0) : bucket + 1].T:
-            first = np.argmax(_equal_to(borders, border))
+            first = _equal_to(borders, border)[0]
             names[_equal_to(prefixes, border)] = (first + 1) * splitters.room
         # Every string is taken to go on with zeros, at every level.
         names[~prefixes.any(axis=0)] = 0
@@ -237,7 +242,7 @@ class SuffixSorter:
     """
 
     task_records: int = TASK_RECORDS
-    waves: int = 3
+    waves: int = 2
 
     def __post_init__(self) -> None:
         require(min(self.task_records, self.waves) >= 1, "a sort needs a wave and a record per task")
@@ -285,17 +290,21 @@ class SuffixSorter:
         for first in range(0, buckets, per_wave):
             wave = range(first, min(first + per_wave, buckets))
             sent = strings.mapInArrow(partial(_send, sort, splitters, wave), PARCELS)
-            answers.append(store(by_target(sent, len(wave)).applyInArrow(answer, PARCELS), folder))
+            tasks = min(len(wave), max(len(wave) // BUCKETS_PER_TASK, 2 * context.defaultParallelism))
+            answers.append(store(by_target(sent, tasks).applyInArrow(answer, PARCELS), folder))
         splitters.unpersist()
         return reduce(DataFrame.union, answers)
 
     def _splitters(self, level: DataFrame, sort: Sort) -> Splitters:
-        total = int(level.agg(F.sum(sort.count())).first()[0] or 1)
+        strings, total = level.agg(F.count("*"), F.ceil(F.sum(sort.count()))).first()
+        strings, total = max(strings, 1), total or 1
         buckets = min(bucket_count(level.sparkSession, total, self.task_records), MAX_BUCKETS)
-        room = 1 << (4 * total // buckets + 2**12).bit_length()
+        room = 8 * max(total // buckets, self.task_records, 2**9)
 
-        sampling = partial(_sample, sort, min(1.0, 3 * SAMPLES_PER_BUCKET * buckets / total))
-        sample = level.select("block", "cells").mapInArrow(sampling, PARCELS).toArrow() if buckets > 1 else []
+        read = min(strings, max(MIN_SAMPLED_BLOCKS, int(strings * SAMPLED_SHARE)))
+        sampling = partial(_sample, sort, min(1.0, 3 * SAMPLES_PER_BUCKET * buckets / total * strings / read))
+        sample = level.where(F.col("block") < read).select("block", "cells").mapInArrow(sampling, PARCELS)
+        sample = sample.toArrow() if buckets > 1 else []
         if not len(sample):
             nothing = np.empty(0, np.int64)
             return Splitters(sort.records(np.zeros((3, 1), np.int64), nothing), nothing, room * buckets)
@@ -373,8 +382,9 @@ def _count_below(keys: list[np.ndarray], borders: list[np.ndarray]) -> np.ndarra
     def as_bytes(fields: list[np.ndarray]) -> np.ndarray:
         return np.stack(fields, axis=1, dtype=">i8").view(f"S{8 * len(fields)}").ravel()
 
-    # Complex numbers sort by two fields at once, and hold names and ranks exactly.
-    leading, leading_borders = keys[0] + 1j * keys[1], np.append(borders[0] + 1j * borders[1], np.inf)
+    # The first two fields, rounded into one double, settle all keys but those next to a border.
+    scale = 2.0 ** int(max(keys[1].max(initial=0), borders[1].max(initial=0))).bit_length()
+    leading, leading_borders = keys[0] * scale + keys[1], np.append(borders[0] * scale + borders[1], np.inf)
     counts = np.searchsorted(leading_borders, leading)
     tied = np.flatnonzero(leading_borders[counts] == leading)
     counts[tied] = np.searchsorted(as_bytes(borders), as_bytes([key[tied] for key in keys]))
@@ -382,7 +392,9 @@ def _count_below(keys: list[np.ndarray], borders: list[np.ndarray]) -> np.ndarra
 
 
 def _equal_to(prefixes: np.ndarray, prefix: np.ndarray) -> np.ndarray:
-    return (prefixes == prefix[:, None]).all(axis=0)
+    """The numbers of the prefixes that equal the given one."""
+    possible = np.flatnonzero(prefixes[-1] == prefix[-1])
+    return possible[(prefixes[:, possible] == prefix[:, None]).all(axis=0)]
 
 
 def _is_sampled(length: int) -> np.ndarray:
