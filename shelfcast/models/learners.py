@@ -39,7 +39,8 @@ class FitLayout:
     """How many tasks a fit gets: one per core, as far as the bounds on a task's rows allow.
 
     Fewer rows do not repay scheduling a task for every tree level, and more strain an executor's cache.
-    MLlib draws its samples task by task, so fix ``cores`` to get the very same model on any cluster.
+    ``cores`` defaults to the cluster's. MLlib draws its samples task by task, so another layout gives a
+    slightly different model.
     """
 
     min_task_rows: int = 10_000
@@ -58,11 +59,7 @@ class FitLayout:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with squared error. A shorter run is exactly the start of a longer one.
-
-    The residuals are checkpointed every ``checkpoint_rounds`` trees. Until then, every task of every
-    tree level is sent all the trees since the last checkpoint.
-    """
+    """Gradient-boosted trees with squared error. A shorter run is exactly the start of a longer one."""
 
     rounds: int = 2000
     max_depth: int = 6
@@ -70,7 +67,6 @@ class Boosting:
     step_size: float = 0.01
     max_bins: int = 32
     min_leaf_rows: int = 20
-    checkpoint_rounds: int = 4
     layout: FitLayout = FitLayout()
 
     def __post_init__(self) -> None:
@@ -88,7 +84,6 @@ class Boosting:
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf_rows,
-            checkpointInterval=self.checkpoint_rounds,
             seed=self.seed,
         ).fit(rows)
 

@@ -59,22 +59,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
-    """A ``checkpoint`` of large rows, whose files are removed again when the block ends.
-
-    This suits training sets better than a cache. A fit runs hundreds of jobs, and each of their
-    tasks would otherwise be sent the whole plan that made the rows.
-    """
-    kept = checkpoint(rows)
-    written = kept._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    file_system, path = _resolve(rows.sparkSession, written)
-    try:
-        yield kept
-    finally:
-        file_system.delete(path, True)
-
-
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
     file_system, path = _resolve(spark, folder)

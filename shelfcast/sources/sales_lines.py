@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ranking import number_across_parts
-from shelfcast.sources.folders import temporary_checkpoint
+from shelfcast.sources.tables import temporary_table
 
 # Name, type and accepted text of each field, in file order. Nothing is unquoted or trimmed.
 FIELDS = (
@@ -29,7 +29,7 @@ def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     """Text files as rows of ``file_name``, ``line_no`` (from 1) and ``line``, for use within a block.
 
     A large file is read in parts by many tasks. Spark chooses those parts anew for every scan, so
-    the lines are checkpointed before the parts are counted.
+    the lines are stored before the parts are counted.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -38,7 +38,7 @@ def numbered_lines(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("line"),
     )
-    with temporary_checkpoint(lines) as kept:
+    with temporary_table(lines) as kept:
         numbered = number_across_parts(kept, ["file"], "part", ["order"])
         yield numbered.select("file_name", F.col("position").alias("line_no"), "line")
 

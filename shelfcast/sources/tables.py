@@ -1,10 +1,13 @@
 """The input tables, their declared schemas, and plain Parquet storage."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.settings import Roles, require
-from shelfcast.sources.folders import child
+from shelfcast.sources.folders import child, scratch_folder
 
 SCHEMAS = {
     "daily_sales": (
@@ -58,3 +61,10 @@ def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     path = table_path(folder, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Large rows, computed once and stored in the shared folder until the block ends."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield store_table(rows, folder, "rows", *partition_by)

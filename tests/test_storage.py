@@ -9,15 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.operators.updates import summed_by
-from shelfcast.sources.folders import (
-    CHECKPOINT_SETTING,
-    output_folder,
-    scratch_folder,
-    shared_root,
-    temporary_checkpoint,
-)
+from shelfcast.sources.folders import CHECKPOINT_SETTING, output_folder, scratch_folder, shared_root
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.stages import Stage, run_stage
+from shelfcast.sources.tables import temporary_table
 from tests.support import copy_without, tuples
 
 SCHEMA = "key STRING, n BIGINT"
@@ -115,10 +110,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_temporary_checkpoint_leaves_no_files(spark):
+def test_a_temporary_table_leaves_no_files(spark):
     shared_root(spark)
-    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    folder = Path(urlparse(shared_root(spark)).path)
     before = set(folder.iterdir())
-    with temporary_checkpoint(spark.range(5)) as kept:
+    with temporary_table(spark.range(5)) as kept:
         assert kept.count() == 5 and set(folder.iterdir()) - before
     assert not set(folder.iterdir()) - before
