@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HashTable, running_total
-from shelfcast.llm.cluster import ship_code
+from shelfcast.llm.cluster import prepare_workers
 from shelfcast.llm.texts import byte_strings, chunks, flat_bytes, is_space, valid_text
 from shelfcast.settings import require
 
@@ -32,7 +32,7 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 MATRIX_WIDTHS = (2, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48, 64, 128, 256, 512, 1024)
 PADDING, NO_RANK = -1, np.iinfo(np.int32).max
 # Repeated words are encoded once per chunk, so larger chunks are faster.
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 4 * 2**20
 
 
 class BytePairCodec:
@@ -215,7 +215,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = F
 
     With ``round_trip`` the ids are also decoded, in the same pass, into the bytes ``decoded``.
     """
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -231,7 +231,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, round_trip: bool = F
 
 def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add the bytes that the ``ids`` of each row stand for, as ``decoded``. A null list is empty."""
-    ship_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def decode(lists: pa.Array) -> pa.Array:
         offsets = running_total(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -12,6 +12,7 @@ from shelfcast.sources.folders import child, output_folder, write_bytes
 
 ARCHIVE = "shelfcast-code.zip"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_SIZE, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 # A task holds about this many records in memory, at up to 80 bytes each.
 TASK_RECORDS = 2**19
@@ -28,8 +29,13 @@ STEP_FORMAT = {
 }
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, unless it was submitted as an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, and have their input sent in small batches.
+
+    A package that was submitted as an archive, and a batch size that the session sets, are left alone.
+    """
+    if spark.conf.get(BATCH_SIZE, None) is None:
+        spark.conf.set(BATCH_SIZE, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if not package.is_dir() or any(name.endswith(ARCHIVE) for name in context.listFiles):
         return

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import enumerate_parts
-from shelfcast.llm.cluster import ship_code
+from shelfcast.llm.cluster import prepare_workers
 from shelfcast.settings import require
 from shelfcast.sources.folders import checkpoint
 
@@ -138,7 +138,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, settings: KdSearch = KdSear
     component is null, or if it is so long that a score could overflow. Of rows with the same id, only the
     greatest vector takes part.
     """
-    ship_code(candidates.sparkSession)
+    prepare_workers(candidates.sparkSession)
     queries, candidates = _usable(queries), _usable(candidates)
     shards = max(math.ceil(candidates.count() / settings.shard_rows), 1)
     blocks = max(math.ceil(queries.count() / settings.block_queries), 1)

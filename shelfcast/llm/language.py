@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import combine
-from shelfcast.llm.cluster import ship_code
+from shelfcast.llm.cluster import prepare_workers
 from shelfcast.llm.texts import chunked_column, chunks, valid_text, with_fields
 from shelfcast.settings import require
 
@@ -94,7 +94,7 @@ class LanguageModel:
         Only ``text`` is read. A negative cosine gives a score of 0, and a tie goes to the first language.
         A null text, one without a letter, and any text if no language was learned, is ``und`` with score 0.
         """
-        ship_code(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return with_fields(docs, self._prediction())
 
     def keep_recognised(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
@@ -103,7 +103,7 @@ class LanguageModel:
         A long text needs ``min_score``. A short one holds too few of its language's n-grams to score that,
         so the bar falls with the square root of the length, as the cosine of ordinary prose does.
         """
-        ship_code(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         prediction, length = self._prediction(), F.length("text")
         needed = min_score * F.sqrt(length / (length + SHORT_TEXT_CHARS))
         return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= needed))
@@ -131,7 +131,7 @@ def learn_languages(docs: DataFrame, profiles: Profiles = Profiles()) -> Languag
     Rows without a language or without a letter teach nothing, and a repeated row counts each time. The
     sums are integers, so the model does not depend on the partitioning. It has at most ``MAX_LANGUAGES``.
     """
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}

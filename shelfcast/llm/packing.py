@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import enumerate_parts
 from shelfcast.llm.bpe import CHUNK_BYTES, BytePairCodec
-from shelfcast.llm.cluster import ship_code
+from shelfcast.llm.cluster import prepare_workers
 from shelfcast.llm.texts import byte_strings, chunks, valid_text
 from shelfcast.settings import require
 from shelfcast.sources.folders import checkpoint
@@ -35,7 +35,7 @@ def cut_documents(
     and its ``ids``. A null or empty text is the end id alone, and every row is a document of its own.
     """
     require(capacity >= 1, "a sequence holds at least one token")
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_BYTES):
@@ -62,7 +62,7 @@ def pack_pieces(
     order of id and start. Sequence ids are unique but not consecutive.
     """
     require(group_size >= 1, "a group has at least one piece")
-    ship_code(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     lot = F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("lot")
     drawn = checkpoint(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), lot))
     groups = max(math.ceil(drawn.count() / group_size), 1)

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shelfcast.llm.arrays import opens_run, running_total, sort_order
-from shelfcast.llm.cluster import bucket_count, ship_code
+from shelfcast.llm.cluster import bucket_count, prepare_workers
 from shelfcast.llm.parcels import PARCELS, by_target, deal, gather, parcel
 from shelfcast.llm.spans import Spans
 from shelfcast.llm.texts import ADDRESS, chunks
@@ -66,7 +66,7 @@ def find_repeats(
     A chunk asks about each of its keys only once, so a key that most texts have sends its bucket one
     record per chunk. The chunk's other occurrences of it bypass the buckets and share the answer.
     """
-    ship_code(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     buckets = bucket_count(texts.sparkSession, expected, task_records)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

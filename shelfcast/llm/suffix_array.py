@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import RangeHashes, mix, opens_run, sort_order
-from shelfcast.llm.cluster import TASK_RECORDS, bucket_count, ship_code, store
+from shelfcast.llm.cluster import TASK_RECORDS, bucket_count, prepare_workers, store
 from shelfcast.llm.parcels import PARCELS, by_target, deal, gather, pack, unpack
 from shelfcast.settings import require
 from shelfcast.sources.folders import scratch_folder
@@ -249,14 +249,14 @@ class SuffixSorter:
 
     def repeated(self, level: DataFrame, length: int, folder: str) -> DataFrame:
         """The position of each wanted suffix that has the same first ``length`` bytes as another."""
-        ship_code(level.sparkSession)
+        prepare_workers(level.sparkSession)
         with scratch_folder(level.sparkSession) as work:
             ranked = self._rank_sample(level, length, True, work)
             return self._sort(ranked, NeighbourComparison(length), folder)
 
     def ranks(self, level: DataFrame, depth: int, folder: str, of_bytes: bool = True) -> DataFrame:
         """The position and rank of each wanted suffix. Only the first ``depth`` symbols are sure to count."""
-        ship_code(level.sparkSession)
+        prepare_workers(level.sparkSession)
         if depth <= DIRECT_DEPTH:
             return self._sort(level, PrefixNaming(depth, sampled=False), folder)
         with scratch_folder(level.sparkSession) as work:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import RangeHashes, enumerate_parts, mix, opens_run, owners, running_total
-from shelfcast.llm.cluster import bucket_count, ship_code, store
+from shelfcast.llm.cluster import bucket_count, prepare_workers, store
 from shelfcast.llm.parcels import pack, unpack
 from shelfcast.llm.repeats import Directory, Occurrences, find_repeats
 from shelfcast.llm.spans import SPAN_LIST, TEXT_SPANS, Spans, span_table, with_spans
@@ -57,7 +57,7 @@ def remove_repeated_bytes(
     end on whole characters. A null text is empty; a text of any length is searched whole.
     """
     require(min_bytes >= 2, "a repeat has at least two bytes")
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     passes = [choices for choices in ANCHOR_CHOICES if 2 * choices <= min_bytes] or [2]
     with scratch_folder(docs.sparkSession) as folder:
         windows = checkpoint(_repeated_windows(addressed_bytes(docs), min_bytes, passes, sorter, folder))

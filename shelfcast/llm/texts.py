@@ -14,7 +14,7 @@ from shelfcast.llm.arrays import combine, enumerate_parts, mix
 ADDRESS = ["id", "tag"]
 LAST_ID = 2**63 - 1
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import HashTable, mix, opens_run, owners, sort_order
-from shelfcast.llm.cluster import ship_code, store
+from shelfcast.llm.cluster import prepare_workers, store
 from shelfcast.llm.logistic import SparseRows, fit_logistic, sigmoid
 from shelfcast.llm.texts import Words, chunked_column, chunks, valid_text, whole_text, with_fields
 from shelfcast.settings import require
@@ -84,12 +84,12 @@ class ToxicityChain:
 
         A null or empty text scores as any text without known terms does.
         """
-        ship_code(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return with_fields(docs, self._probabilities())
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose probability of the last category is below the threshold."""
-        ship_code(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.where(self._probabilities()[self._columns()[-1]] < threshold)
 
     def _columns(self) -> list[str]:
@@ -142,7 +142,7 @@ def fit_chain(labelled: DataFrame, settings: ChainSettings = ChainSettings()) ->
     """
     spark, categories = labelled.sparkSession, [name for name in labelled.columns if name != "text"]
     require(bool(categories), "a chain needs at least one label column")
-    ship_code(spark)
+    prepare_workers(spark)
     labels = F.array(*(F.max(F.col(name).cast("int")) for name in categories)).alias("labels")
     lot = F.xxhash64("text", F.lit(settings.seed)).alias("lot")
     distinct = labelled.dropna().groupBy(valid_text().alias("text")).agg(labels)
