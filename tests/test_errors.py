@@ -27,7 +27,7 @@ def test_percentage_error_is_guarded_where_nothing_sold(spark):
 def test_rows_missing_a_side_count_nowhere(spark):
     pairs = pairs_of(spark, PAIRS + HALF_PAIRS)
     assert tuple(pairs.agg(*error_summary()).first()) == (5, 5 / 19, 1)
-    assert tuple(percentage_error_report(pairs, []).first()) == pytest.approx((5, 19, 5 / 19, 0.28, 0.2))
+    assert tuple(percentage_error_report(pairs, []).first()) == pytest.approx((5, 19, 20, 5 / 19, 0.28, 0.2))
     assert tuple(unguarded_error_report(pairs, []).first()) == (5, 19, 5 / 19, 1, None)
 
 
