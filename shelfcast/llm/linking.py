@@ -49,10 +49,10 @@ def link_buckets(
 ) -> DataFrame:
     """The ``components`` of all similar pairs of nodes that share a bucket and are within reach there.
 
-    ``members`` has ``bucket``, ``node``, ``size`` and ``reach``. ``sets`` has each node's ``content``, from
-    which ``similarity`` computes a Jaccard similarity.
+    ``members`` has ``bucket``, ``node``, ``size``, ``reach`` and ``centrality``, a guess that only affects
+    the cost. ``sets`` has each node's ``content``, from which ``similarity`` computes a Jaccard similarity.
 
-    Each bucket's smallest set is first compared with the rest. After that, only members outside their
+    Each bucket's most central set is first compared with the rest. After that, only members outside their
     bucket's largest class look for partners, and only in other classes and in partitions within reach.
     They do so in growing rounds and then leave the bucket, until every bucket is left with one class. So
     no link is lost, and a large group of near copies costs few comparisons per member.
@@ -68,7 +68,8 @@ def link_buckets(
         return pairs.where(is_similar).select("node", "root")
 
     as_probe = F.struct("size", "node", "reach")
-    pivots = members.groupBy("bucket").agg(F.min(as_probe).alias("probe"), F.count("*").alias("n"))
+    pivot = F.min(F.struct(-F.col("centrality"), as_probe.alias("probe")))["probe"]
+    pivots = members.groupBy("bucket").agg(pivot.alias("probe"), F.count("*").alias("n"))
     members = lookup(members, pivots.where(F.col("n") > 1), ["bucket"], "inner")
     members = store(members.where(F.col("node") != F.col("probe.node")), folder)
     roots, members, probes = components(similar(members), folder), members.where(F.col("n") > 2), 1

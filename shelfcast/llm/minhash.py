@@ -110,6 +110,8 @@ def _text_classes(docs: DataFrame, settings: WeightedMinHash) -> DataFrame:
         sketches = store(sketches, folder)
         reach = linking.reach(F.col("size"), F.col("shared"), settings.threshold)
         members = sketches.select(F.explode("bands").alias("bucket"), "node", "size", reach.alias("reach"))
+        # Edits add rare and therefore heavy shingles, so the lightest text is likely the original.
+        members = members.withColumn("centrality", -F.col("size"))
         similarity = F.arrow_udf(_weighted_jaccard, "double")
         roots = linking.link_buckets(members, sketches, similarity, settings.threshold, folder)
         return linking.text_classes(texts, roots)

@@ -107,6 +107,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, settings: SpotSig
         index = shared.select("*", F.posexplode(indexed).alias("passed", "bucket"))
         reach = linking.reach(F.col("size"), F.col("n") - F.col("passed"), threshold).alias("reach")
         members = store(index.select("bucket", "node", "size", reach), folder)
+        # Edits destroy shared signatures, so the text that reaches farthest is likely the original.
+        members = members.withColumn("centrality", F.col("reach"))
 
         roots = linking.link_buckets(members, sets, partial(likeness, threshold=threshold), threshold, folder)
         return linking.document_classes(docs, linking.text_classes(texts, roots))

@@ -75,6 +75,8 @@ def test_a_crowded_bucket_loses_no_link_and_is_not_compared_pair_by_pair(spark,
     # The first pivot matches nothing, and one pair hides among thousands of copies.
     content = F.when(F.col("id") == 0, "outlier").when(F.col("id").isin(700, 2900), "pair").otherwise("copy")
     nodes = spark.range(size).select(F.col("id").alias("node"), content.alias("content"))
-    members = nodes.select("node", *(F.lit(1).alias(name) for name in ("bucket", "size", "reach")))
+    members = nodes.drop("content").withColumns(
+        dict.fromkeys(("bucket", "size", "reach", "centrality"), F.lit(1))
+    )
     roots = linking.link_buckets(members, nodes, similarity, 0.8, str(tmp_path))
     assert counted(roots, "root") == {(1,): size - 4, (700,): 1} and comparisons.value < 30 * size
