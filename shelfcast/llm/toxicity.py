@@ -42,12 +42,14 @@ SHORT_TEXT_WORDS = 200
 class ChainSettings:
     """The chain is fitted on at most ``max_rows`` labelled texts and ``max_terms`` terms.
 
-    The texts are drawn by a hash of their id. A model uses those terms that are at least ``min_lift``
-    times as frequent in its category as outside, with a G statistic of at least ``min_evidence``.
+    The texts are drawn by a hash of their id. A model uses those terms that occur in ``min_texts`` texts of
+    its category and are at least ``min_lift`` times as strong there as outside, with a G statistic of at
+    least ``min_evidence``. So a stray occurrence in a long, clean text hardly counts against a term.
     """
 
     max_rows: int = 20_000
     max_terms: int = 2048
+    min_texts: int = 3
     min_lift: float = 8.0
     min_evidence: float = 12.0
     penalty: float = 0.1
@@ -185,39 +187,41 @@ def _fit_link(
 ) -> Link:
     """Choose the terms and fit their weights, both on the rows that are ``seen``."""
     sides = np.stack([seen & (label == 1), seen & (label != 1)])
-    having = np.stack([np.bincount(terms.columns, side[terms.rows], terms.shape[1]) for side in sides])
+    strengths = np.stack([terms.transposed().times(side) for side in sides])
     totals = sides.sum(axis=1, keepdims=True)
-    expected = having.sum(axis=0) * totals / max(seen.sum(), 1)
-    evidence = 2 * (having * np.log(having.clip(1e-9) / expected.clip(1e-9))).sum(axis=0)
-    inside, outside = having / totals.clip(1)
+    expected = strengths.sum(axis=0) * totals / max(seen.sum(), 1)
+    evidence = 2 * (strengths * np.log(strengths.clip(1e-9) / expected.clip(1e-9))).sum(axis=0)
+    inside, outside = strengths / totals.clip(1)
     is_telling = (evidence >= settings.min_evidence) & (inside >= settings.min_lift * outside)
+    is_telling &= np.bincount(terms.columns, sides[0, terms.rows], terms.shape[1]) >= settings.min_texts
     return Link(*fit_logistic(terms.where(is_telling[terms.columns]), chain, label, seen, settings.penalty))
 
 
 def _telling_terms(rows: DataFrame, categories: int, settings: ChainSettings) -> np.ndarray:
     """The terms that come nearest to being chosen by ``_fit_link``, counted across the cluster."""
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def term_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _words(chunk["text"])
             word, terms = map(np.concatenate, zip(*_terms(words)))
             order = sort_order(terms, word)
             text, terms = owners(word, words.offsets)[order], terms[order]
-            is_new = opens_run(terms, text)
-            text, terms = text[is_new], terms[is_new]
+            firsts = np.flatnonzero(opens_run(terms, text))
+            text, terms, counts = text[firsts], terms[firsts], np.diff(firsts, append=len(terms))
+            strengths = _strengths(counts, np.diff(words.offsets)[text])
             starts = np.flatnonzero(opens_run(terms))
-            labels = chunk["labels"].flatten().to_numpy().reshape(len(chunk), categories).astype(np.int64)
-            having = np.diff(starts, append=len(terms))
-            inside = (np.add.reduceat(label[text], starts) for label in labels.T)
-            yield pa.record_batch([terms[starts], having, *inside], ["term", "n", *names])
+            labels = chunk["labels"].flatten().to_numpy().reshape(len(chunk), categories)
+            sums = (np.add.reduceat(strengths * counted, starts) for counted in (1, *labels[text].T))
+            yield pa.record_batch([terms[starts], *sums], ["term", "n", *names])
 
     names = [f"n{number}" for number in range(categories)]
     total, *positives = (
         rows.agg(F.count("*"), *(F.sum(F.col("labels")[n]) for n in range(categories))).first()
     )
     require(total <= settings.max_rows, "there are more than max_rows labelled texts; draw a labelled_sample")
-    counts = rows.mapInArrow(distinct_terms, ", ".join(f"{name} BIGINT" for name in ("term", "n", *names)))
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n", *names)))
+    summed = ("n", *names)
+    counts = rows.mapInArrow(term_strengths, "term BIGINT, " + ", ".join(f"{name} DOUBLE" for name in summed))
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in summed))
 
     def evidence(inside: Column, share: float) -> Column:
         outside = F.col("n") - inside
@@ -247,12 +251,17 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _term_values(texts: pa.Array, known: np.ndarray) -> SparseRows:
-    """How strongly each text has each known term: the binary logarithm of one more than its count."""
+    """The strength of each known term in each text."""
     words, table, cells = _words(texts), HashTable(known), []
     for word, terms in _terms(words):
         columns = table.find(terms)
         cells.append(owners(word[columns >= 0], words.offsets) * len(known) + columns[columns >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, max(len(known), 1))
-    values = np.log2(1 + counts * np.minimum(1, SHORT_TEXT_WORDS / np.diff(words.offsets)[rows]))
+    values = _strengths(counts, np.diff(words.offsets)[rows])
     return SparseRows(rows, columns, values, (len(texts), len(known)))
+
+
+def _strengths(counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    """The binary logarithm of one more than each scaled count, rounded so that any sum of them is exact."""
+    return np.round(np.log2(1 + counts * np.minimum(1, SHORT_TEXT_WORDS / text_words)) * 2**16) / 2**16
