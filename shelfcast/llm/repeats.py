@@ -1,6 +1,9 @@
 """Tell every text which of its keys, such as shingles or symbols, also occur elsewhere in the corpus."""
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.arrays import opens_run, running_total, sort_order
+from shelfcast.llm.arrays import mix, opens_run, running_total, sort_order
 from shelfcast.llm.cluster import bucket_count, prepare_workers
 from shelfcast.llm.parcels import PARCELS, by_target, deal, gather, parcel
 from shelfcast.llm.spans import Spans
@@ -17,6 +20,8 @@ from shelfcast.llm.texts import ADDRESS, chunks
 KEY, CHECK, COUNT, LEAST = 0, 3, 4, 5
 DIRECTORY_SOURCE = -1
 TEXT_BYTES_PER_RECORD = 4
+# A generous figure for the number of chunks per bucket. It only decides the number of salts.
+CHUNKS_PER_BUCKET = 16
 
 
 class Occurrences(NamedTuple):
@@ -50,6 +55,56 @@ class Directory(NamedTuple):
     offsets: np.ndarray
 
 
+@dataclass(frozen=True)
+class Exchange:
+    """The way of a key from its chunks to the bucket that counts it, and of the answer back.
+
+    With several ``salts``, the chunks spread each key over that many *relays*, which ask its bucket once
+    for all of them. A parcel's target is a chunk if negative, and a relay that awaits answers if it is
+    ``buckets`` or more. Each step passes on the parcels that are meant for a later one.
+    """
+
+    buckets: int
+    salts: int
+
+    def steps(self) -> list[Callable[[pa.Table], pa.Table]]:
+        """What is done to the parcels of each target, one shuffle after the other."""
+        return [self._answer] if self.salts == 1 else [self._relay, self._answer, self._hand_back]
+
+    def ask(self, records: np.ndarray, home: int, salt: int = 0) -> list[pa.RecordBatch]:
+        """Parcels with one record of each kind for the buckets, and one with the others for ``home``."""
+        asks = _pool(records)
+        asking, waiting = records.compress(asks, axis=1), records.compress(~asks, axis=1)
+        waiting[COUNT] = 0
+        targets = (asking[KEY] & 0xFFFFFFFF) * self.buckets >> 32
+        targets = (targets + salt) % self.buckets if salt else targets
+        return [deal(asking, targets, home), parcel(waiting, home, self.buckets)]
+
+    def _relay(self, parcels: pa.Table) -> pa.Table:
+        target = parcels["target"][0].as_py()
+        if target < 0:
+            return parcels
+        return pa.Table.from_batches(self.ask(np.vstack(gather(parcels)), self.buckets + target))
+
+    def _answer(self, parcels: pa.Table) -> pa.Table:
+        target = parcels["target"][0].as_py()
+        if not 0 <= target < self.buckets:
+            return parcels
+        records, homes = gather(parcels)
+        _pool(records)
+        repeated = records[COUNT] > 1
+        return pa.table(deal(records.compress(repeated, axis=1), homes[repeated], target))
+
+    def _hand_back(self, parcels: pa.Table) -> pa.Table:
+        target = parcels["target"][0].as_py()
+        if target < 0:
+            return parcels
+        # The relay added each record's chunk as a last field.
+        records = gather(parcels)[0]
+        _pool(records)
+        return pa.table(deal(records[:-1], records[-1], target))
+
+
 def find_repeats(
     texts: DataFrame,
     describe: Callable[[pa.RecordBatch], tuple[Occurrences, np.ndarray]],
@@ -63,33 +118,24 @@ def find_repeats(
     ``describe`` returns a chunk's occurrences and the offsets of its texts. ``expected`` is about the
     number of all occurrences. The texts themselves are not shuffled.
 
-    A chunk asks about each of its keys only once, so a key that most texts have sends its bucket one
-    record per chunk. The chunk's other occurrences of it bypass the buckets and share the answer.
+    A chunk asks about each of its keys only once; its other occurrences bypass the buckets and share the
+    answer. Where there are so many chunks that a key which all of them have would still overfill a task,
+    the ``Exchange`` is salted. The results are the same either way.
     """
     prepare_workers(texts.sparkSession)
     buckets = bucket_count(texts.sparkSession, expected, task_records)
+    exchange = Exchange(buckets, min(math.ceil(buckets * CHUNKS_PER_BUCKET / task_records), buckets))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, chunk in enumerate(chunks(batches, task_records * TEXT_BYTES_PER_RECORD), first):
-            home = ~number
+            home, salt = ~number, mix(np.array([number]))[0] % exchange.salts
             found, offsets = describe(chunk)
-            records = found.matrix()
-            asks = _pool(records)
-            asking, waiting = records.compress(asks, axis=1), records.compress(~asks, axis=1)
-            waiting[COUNT] = 0
-            yield deal(asking, (asking[KEY] & 0xFFFFFFFF) * buckets >> 32, home)
-            yield parcel(waiting, home, buckets)
+            yield from exchange.ask(found.matrix(), home, salt)
             yield parcel(np.stack([chunk["id"], chunk["tag"], np.diff(offsets)]), home, DIRECTORY_SOURCE)
 
-    def answer(parcels: pa.Table) -> pa.Table:
-        bucket = parcels["target"][0].as_py()
-        if bucket < 0:
-            return parcels.drop("task")
-        records, homes = gather(parcels)
-        _pool(records)
-        repeated = records[COUNT] > 1
-        return pa.table(deal(records.compress(repeated, axis=1), homes[repeated], bucket))
+    def through(parcels: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return by_target(parcels, buckets).applyInArrow(lambda group: step(group.drop("task")), PARCELS)
 
     def receive(parcels: pa.Table) -> pa.Table:
         is_directory = parcels["source"].to_numpy() == DIRECTORY_SOURCE
@@ -100,8 +146,7 @@ def find_repeats(
 
     # Sorted input makes a task that is run again cut the same chunks.
     asked = texts.sortWithinPartitions(*ADDRESS).mapInArrow(ask, PARCELS)
-    answered = by_target(asked, buckets).applyInArrow(answer, PARCELS)
-    return answered.groupBy("target").applyInArrow(receive, schema)
+    return reduce(through, exchange.steps(), asked).groupBy("target").applyInArrow(receive, schema)
 
 
 def _pool(records: np.ndarray) -> np.ndarray:
