@@ -16,11 +16,24 @@ def sale_blocks(sales: DataFrame) -> DataFrame:
     Counting bits gives exact distinct dates, yet a block is a fixed-size aggregate that combines
     before the shuffle and that repeated or late rows cannot disturb.
     """
-    return sales.groupBy(*UNIT, F.shiftright(F.unix_date("date"), 6).alias("block")).agg(
-        F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")).alias("sold_on"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.sum("unit_sales").alias("total_sales"),
+    single_days = sales.select(
+        *UNIT,
+        F.shiftright(F.unix_date("date"), 6).alias("block"),
+        F.expr("shiftleft(1L, unix_date(date) & 63)").alias("sold_on"),
+        F.col("date").alias("first_date"),
+        F.col("date").alias("last_date"),
+        F.col("unit_sales").alias("total_sales"),
+    )
+    return merged_blocks(single_days)
+
+
+def merged_blocks(blocks: DataFrame) -> DataFrame:
+    """The ``sale_blocks`` of several deliveries as those of all their sales together."""
+    return blocks.groupBy(*UNIT, "block").agg(
+        F.bit_or("sold_on").alias("sold_on"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("total_sales").alias("total_sales"),
     )
 
 

@@ -16,10 +16,6 @@ SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every tree level makes several small broadcasts, and each of those allocates a whole block.
     "spark.broadcast.blockSize": "256k",
-    # Streaming state grows with the number of units, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -9,6 +9,7 @@ from shelfcast.operators.sales import UNIT, drop_returns
 from shelfcast.operators.selection import (
     activity_from_blocks,
     block_dates,
+    merged_blocks,
     sale_blocks,
     stability_tests,
 )
@@ -80,13 +81,13 @@ def stream_unit_activity(
 ) -> DataFrame:
     """Each unit's sale dates so far, and whether it now qualifies for modelling.
 
-    The stream's state is one bit per unit and day. Stability is judged on reading, because a new
-    date can change the verdict for units that had no new row.
+    The table holds one bit per unit and day, and the stream itself holds nothing between batches.
+    Stability is judged on reading, because a new date can change the verdict for units without a new row.
     """
-    blocks = sale_blocks(drop_returns(read_stream(spark, data_dir, "daily_sales", files_per_batch)))
+    sales = drop_returns(read_stream(spark, data_dir, "daily_sales", files_per_batch))
     path = child(output_folder(spark, output_dir), "unit_activity")
-    table = KeyedTable(spark, path, blocks.schema, [*UNIT, "block"])
-    for_each_batch(blocks, path, table.merge)
+    table = KeyedTable(spark, path, sale_blocks(sales).schema, [*UNIT, "block"], merged_blocks)
+    for_each_batch(sales, path, lambda batch, batch_id: table.merge(sale_blocks(batch), batch_id))
 
     stored = table.read()
     return activity_from_blocks(stored, block_dates(stored)).select(

@@ -35,6 +35,7 @@ def test_a_stream_resumes_without_losing_or_recounting_rows(spark, tmp_path, nam
     expected = run_sql(data_dir, STATEMENTS[name])
     assert_same_rows(JOBS[name](spark, data_dir, output_dir, files_per_batch=1), expected)
     assert_same_rows(JOBS[name](spark, data_dir, output_dir), expected)
+    assert not list(output_dir.glob("*/_checkpoint/state"))
 
 
 def test_the_error_stream_prepares_the_history_once_and_only_if_needed(
