@@ -1,8 +1,10 @@
 """The two tree learners, and what every fit needs: feature vectors, a layout and some threads."""
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -33,6 +35,9 @@ MISSING = -999.0
 # A small fit mostly waits for the scheduler, so a core can serve several. Too many overload the scheduler.
 FITS_PER_CORE, MAX_CONCURRENT_FITS = 3, 64
 
+CLEANUP_SECONDS = 15
+_cleanup_turn = threading.Lock()
+
 
 @dataclass(frozen=True)
 class FitLayout:
@@ -75,7 +80,7 @@ class Boosting:
     def fit(self, rows: DataFrame, label: str) -> GBTRegressionModel:
         """Fit on the rows of ``with_vector``, checkpointing the residuals in the shared folder."""
         shared_root(rows.sparkSession)
-        return GBTRegressor(
+        regressor = GBTRegressor(
             featuresCol=VECTOR,
             labelCol=label,
             lossType="squared",
@@ -85,7 +90,9 @@ class Boosting:
             maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-        ).fit(rows)
+        )
+        with frequent_cleanup(rows.sparkSession):
+            return regressor.fit(rows)
 
 
 @dataclass(frozen=True)
@@ -155,6 +162,27 @@ def side_by_side(
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def frequent_cleanup(spark: SparkSession, seconds: float = CLEANUP_SECONDS) -> Iterator[None]:
+    """Have the JVM collect its garbage at short intervals, once for all blocks that are open at a time.
+
+    Every tree level leaves broadcasts behind, which Spark frees only after a collection, by default one
+    in half an hour. Freeing a block scans all the others, so a long fit would otherwise get ever slower.
+    """
+    ended = threading.Event()
+
+    def collect() -> None:
+        with _cleanup_turn:
+            while not ended.wait(seconds):
+                spark._jvm.System.gc()
+
+    threading.Thread(target=collect, daemon=True).start()
+    try:
+        yield
+    finally:
+        ended.set()
+
+
 def first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """The model as it stood after ``count`` trees, which saves fitting it again.
 

@@ -16,6 +16,8 @@ SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every tree level makes several small broadcasts, and each of those allocates a whole block.
     "spark.broadcast.blockSize": "256k",
+    # Fits side by side leave hundreds of them a second, so the cleaner does not wait for each removal.
+    "spark.cleaner.referenceTracking.blocking": "false",
 }
 
 
