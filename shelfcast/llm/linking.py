@@ -46,6 +46,7 @@ def link_buckets(
     similarity: Callable[[Column, Column], Column],
     threshold: float,
     folder: str,
+    upper_bound: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """The ``components`` of all similar pairs of nodes that share a bucket and are within reach there.
 
@@ -56,6 +57,9 @@ def link_buckets(
     bucket's largest class look for partners, and only in other classes and in partitions within reach.
     They do so in growing rounds and then leave the bucket, until every bucket is left with one class. So
     no link is lost, and a large group of near copies costs few comparisons per member.
+
+    With ``upper_bound``, ``sets`` also has a short ``outline`` from which that bounds the similarity. Pairs
+    that it rules out in those rounds are dropped where they are formed, before any content is sent.
     """
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -84,14 +88,21 @@ def link_buckets(
         is_probe = F.col("is_outsider") & (turn < probes)
         smallest, largest = F.greatest("smallest", F.col("size") * threshold), F.least("largest", "reach")
         partitions = F.sequence(size_partition(smallest * (1 - TOLERANCE)), size_partition(largest))
-        probing = members.where(is_probe).select(
+        partners, probe = members, as_probe
+        if upper_bound:
+            partners = lookup(members, sets.select("node", "outline"), ["node"], "inner")
+            probe = as_probe.withField("outline", F.col("outline"))
+        probing = partners.where(is_probe).select(
             "bucket",
             F.explode(partitions).alias("partition"),
-            as_probe.alias("probe"),
+            probe.alias("probe"),
             F.col("root").alias("own"),
         )
-        partners = members.withColumn("partition", size_partition(F.col("size")))
+        partners = partners.withColumn("partition", size_partition(F.col("size")))
         pairs = partners.join(probing, ["bucket", "partition"]).where(F.col("root") != F.col("own"))
+        if upper_bound:
+            at_most = upper_bound(F.col("outline"), F.col("probe.outline"))
+            pairs = pairs.where(at_most >= threshold - TOLERANCE)
         roots = components(similar(pairs).union(roots), folder)
         if most <= probes:
             return roots

@@ -4,6 +4,10 @@ A shingle is a run of lower-cased words. Its weight in a text is its count there
 1 + ln((1 + N) / (1 + df)), where N counts all distinct texts and df those with the shingle, so that
 copying a page does not lower the weight of its words. Two texts are similar if their weighted Jaccard
 similarity, the sum of the smaller weights over the sum of the larger, reaches the threshold.
+
+Near copies are distinct texts, though. The more of them a page has, the less their common words weigh
+against their edits. Every text is therefore sampled a second time with its counts alone as weights, and
+texts that are similar under either weighting are linked, whatever the size of their group.
 """
 
 from dataclasses import dataclass
@@ -12,25 +16,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import linking
 from shelfcast.llm.arrays import RangeHashes, combine, enumerate_parts, mix, opens_run, sort_order
 from shelfcast.llm.cluster import TASK_RECORDS, store
 from shelfcast.llm.repeats import Directory, Occurrences, find_repeats
-from shelfcast.llm.texts import Words, valid_text
+from shelfcast.llm.texts import ADDRESS, Words, valid_text
 from shelfcast.settings import require
 from shelfcast.sources.folders import scratch_folder
 
 SKETCHES = (
-    "node STRUCT<id: BIGINT, tag: BIGINT>, size DOUBLE, shared DOUBLE, bands ARRAY<BIGINT>, content BINARY"
+    "node STRUCT<id: BIGINT, tag: BIGINT, weighting: BIGINT>, size DOUBLE, shared DOUBLE, lightest DOUBLE, "
+    "centrality DOUBLE, bands ARRAY<BIGINT>, parities ARRAY<BIGINT>, content BINARY"
 )
 
 # A rough figure for prose. It only decides the number of buckets.
 BYTES_PER_WORD = 6
 # Shingles sampled at a time, few enough for the processor's cache.
 TILE = 128
+# Shingles are hashed into this many slots, and a bit for each says whether a text has an odd number there.
+PARITY_BITS = 2048
 
 # A draw from each of three distributions for every 16 random bits.
 UNIFORM = ((np.arange(2**16) + 0.5) / 2**16).astype(np.float32)
@@ -109,12 +116,14 @@ def _text_classes(docs: DataFrame, settings: WeightedMinHash) -> DataFrame:
         )
         sketches = store(sketches, folder)
         reach = linking.reach(F.col("size"), F.col("shared"), settings.threshold)
-        members = sketches.select(F.explode("bands").alias("bucket"), "node", "size", reach.alias("reach"))
-        # Edits add rare and therefore heavy shingles, so the lightest text is likely the original.
-        members = members.withColumn("centrality", -F.col("size"))
+        members = sketches.select(
+            F.explode("bands").alias("bucket"), "node", "size", reach.alias("reach"), "centrality"
+        )
+        sets = sketches.withColumn("outline", F.struct("size", "shared", "lightest", "parities"))
         similarity = F.arrow_udf(_weighted_jaccard, "double")
-        roots = linking.link_buckets(members, sketches, similarity, settings.threshold, folder)
-        return linking.text_classes(texts, roots)
+        roots = linking.link_buckets(members, sets, similarity, settings.threshold, folder, _jaccard_bound)
+        ends = (F.struct(*(f"{end}.{field}" for field in ADDRESS)).alias(end) for end in ("node", "root"))
+        return linking.text_classes(texts, linking.components(roots.select(*ends).distinct(), folder))
 
 
 def _shingles(length: int, chunk: pa.RecordBatch) -> tuple[Occurrences, np.ndarray]:
@@ -131,7 +140,7 @@ def _shingles(length: int, chunk: pa.RecordBatch) -> tuple[Occurrences, np.ndarr
 
 
 def _sketch(settings: WeightedMinHash, n_texts: int, shared: Occurrences, texts: Directory) -> pa.Table:
-    """Weights and band keys of the texts that share enough of their weight to have a near duplicate.
+    """Weights and band keys of a text, for each weighting under which it shares enough to have a partner.
 
     The shingles that only one text has never match, so one stand-in with their total weight gives the
     same similarities as they do.
@@ -142,31 +151,51 @@ def _sketch(settings: WeightedMinHash, n_texts: int, shared: Occurrences, texts:
 
     order = sort_order(shared.place, shared.key)
     text, shingles, counts = shared.place[order], shared.key[order], shared.size[order]
-    weights = counts * rarity(shared.count[order])
-    shared_weight = np.bincount(text, weights, len(texts.ids)).astype(float)
-    own_weight = (np.diff(texts.offsets) - np.bincount(text, counts, len(texts.ids))) * rarity(1)
+    # These have a row per weighting: TF-IDF, then the counts alone.
+    weights = np.stack([counts * rarity(shared.count[order]), counts])
+    shared_weight = np.stack([np.bincount(text, row, len(texts.ids)) for row in weights], dtype=float)
+    own_weight = np.outer([rarity(1), 1], np.diff(texts.offsets) - shared_weight[1])
+    seeds = combine(np.arange(2 * settings.bands * settings.rows), settings.seed).reshape(2, -1)
     sizes, stand_ins = shared_weight + own_weight, combine(texts.ids, texts.tags)
-    chosen = np.flatnonzero(shared_weight > (settings.threshold - linking.TOLERANCE) * sizes)
-
-    seeds = combine(np.arange(settings.bands * settings.rows), settings.seed)
-    bands, contents = [], []
-    for row, start, end in zip(chosen, np.searchsorted(text, chosen), np.searchsorted(text, chosen, "right")):
-        elements, amounts = shingles[start:end], weights[start:end]
-        contents.append(sizes[row].tobytes() + elements.tobytes() + amounts.tobytes())
-        if own_weight[row]:
-            elements, amounts = np.append(elements, stand_ins[row]), np.append(amounts, own_weight[row])
-        bands.append(weighted_samples(elements, amounts, seeds).reshape(settings.bands, -1).sum(axis=1))
+    weightings, chosen = np.nonzero(shared_weight > (settings.threshold - linking.TOLERANCE) * sizes)
+
+    starts = np.searchsorted(text, np.arange(len(texts.ids) + 1))
+    lightest, bands, parities, contents = [], [], [], []
+    for weighting, row in zip(weightings, chosen):
+        part, own = slice(starts[row], starts[row + 1]), own_weight[weighting, row]
+        elements, amounts = shingles[part], weights[weighting, part]
+        contents.append(sizes[weighting, row].tobytes() + elements.tobytes() + amounts.tobytes())
+        lightest.append(amounts.min())
+        is_odd = np.bincount(elements % PARITY_BITS, minlength=PARITY_BITS) & 1
+        parities.append(np.packbits(is_odd).view(np.int64))
+        if own:
+            elements, amounts = np.append(elements, stand_ins[row]), np.append(amounts, own)
+        samples = weighted_samples(elements, amounts, seeds[weighting])
+        bands.append(samples.reshape(settings.bands, -1).sum(axis=1))
+    node = [texts.ids[chosen], texts.tags[chosen], weightings]
     return pa.table(
         {
-            "node": pa.StructArray.from_arrays([texts.ids[chosen], texts.tags[chosen]], ["id", "tag"]),
-            "size": sizes[chosen],
-            "shared": shared_weight[chosen],
+            "node": pa.StructArray.from_arrays(node, [*ADDRESS, "weighting"]),
+            "size": sizes[weightings, chosen],
+            "shared": shared_weight[weightings, chosen],
+            "lightest": pa.array(lightest, pa.float64()),
+            # Edits add rare and therefore heavy shingles, so the lightest text is likely the original.
+            "centrality": -sizes[0, chosen],
             "bands": pa.array(bands, pa.list_(pa.int64())),
+            "parities": pa.array(parities, pa.list_(pa.int64())),
             "content": pa.array(contents, pa.binary()),
         }
     )
 
 
+def _jaccard_bound(one: Column, other: Column) -> Column:
+    """The most that two texts' similarity can be. Each differing parity is a shingle that only one has."""
+    words = range(PARITY_BITS // 64)
+    differing = sum(F.bit_count(one["parities"][word].bitwiseXOR(other["parities"][word])) for word in words)
+    matched = one["shared"] + other["shared"] - differing * F.least(one["lightest"], other["lightest"])
+    return matched / (2 * (one["size"] + other["size"]) - matched)
+
+
 def _weighted_jaccard(ones: pa.Array, others: pa.Array) -> pa.Array:
     """A content is the total weight, then the sorted shared shingles, then their weights."""
 

@@ -46,14 +46,20 @@ def without_earlier_windows(rows: Sequence[tuple], window: int) -> list[list[str
     return results
 
 
-def tf_idf_shingles(texts: Sequence[str | None], length: int = 5) -> dict[str, dict]:
-    """The weighted shingles of each distinct text."""
+def counted_shingles(texts: Sequence[str | None], length: int = 5) -> dict[str, Counter]:
+    """How often each distinct text has each of its shingles."""
     counts = {}
     for text in {text or "" for text in texts}:
         words = tuple(WORD.findall(text.lower()))
         counts[text] = Counter(
             words[i : i + length] for i in range(max(len(words) - length + 1, bool(words)))
         )
+    return counts
+
+
+def tf_idf_shingles(texts: Sequence[str | None], length: int = 5) -> dict[str, dict]:
+    """The weighted shingles of each distinct text."""
+    counts = counted_shingles(texts, length)
     frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
     return {
         text: {
@@ -70,10 +76,13 @@ def weighted_jaccard(one: Mapping, other: Mapping) -> float:
 
 
 def class_ids(
-    rows: Sequence[tuple], weights: Mapping[str, Mapping], threshold: float = 0.8
+    rows: Sequence[tuple], *weightings: Mapping[str, Mapping], threshold: float = 0.8
 ) -> list[int | None]:
-    """For each (doc_id, text), the smallest id among the rows connected to it by similar texts."""
-    holders = defaultdict(list)
+    """For each (doc_id, text), the smallest id among the rows connected to it by similar texts.
+
+    Texts are similar if they are so under any of the weightings, which all have the same elements.
+    """
+    holders, weights = defaultdict(list), weightings[0]
     for text, elements in weights.items():
         for element in elements:
             holders[element].append(text)
@@ -81,7 +90,8 @@ def class_ids(
     for one, other in {
         pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)
     }:
-        if other not in classes[one] and weighted_jaccard(weights[one], weights[other]) >= threshold - 1e-9:
+        similarities = (weighted_jaccard(weighting[one], weighting[other]) for weighting in weightings)
+        if other not in classes[one] and max(similarities) >= threshold - 1e-9:
             joined = classes[one] | classes[other]
             classes.update(dict.fromkeys(joined, joined))
     ids = defaultdict(list)

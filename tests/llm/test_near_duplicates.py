@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import linking
+from shelfcast.llm import linking, minhash
 from shelfcast.llm.arrays import mix
 from shelfcast.llm.minhash import (
     WeightedMinHash,
@@ -13,7 +13,7 @@ from shelfcast.llm.minhash import (
     near_duplicate_classes,
     weighted_samples,
 )
-from tests.llm.brute_force import class_ids, tf_idf_shingles, weighted_jaccard
+from tests.llm.brute_force import class_ids, counted_shingles, tf_idf_shingles, weighted_jaccard
 from tests.llm.corpus import counted, documents, edited, odd_rows, prose
 from tests.support import tuples
 
@@ -35,7 +35,7 @@ def test_classes_match_brute_force_on_odd_rows_and_a_drifting_chain(spark):
     family = [edited(rng, chain[0], rng.randint(1, 6)) for _ in range(60)]
     rows = odd_rows() + list(zip(rng.sample(range(1000, 2000), 73), chain + family))
     weights = tf_idf_shingles([text for _, text in rows])
-    expected = class_ids(rows, weights)
+    expected = class_ids(rows, weights, counted_shingles([text for _, text in rows]))
 
     result = near_duplicate_classes(documents(spark, rows), WeightedMinHash(task_records=5000))
     assert counted(result, "doc_id", "class_id") == Counter(zip((doc_id for doc_id, _ in rows), expected))
@@ -43,6 +43,39 @@ def test_classes_match_brute_force_on_odd_rows_and_a_drifting_chain(spark):
     assert 10 < len(set(expected[-60:])) < 50
 
 
+def test_near_copies_are_found_however_many_their_original_has(spark):
+    rng = random.Random(6)
+    original = prose(rng, 200)
+    rows = list(enumerate([original, *(edited(rng, original, 4) for _ in range(300)), prose(rng, 200)]))
+    assert counted(near_duplicate_classes(documents(spark, rows)), "class_id") == {(0,): 301, (301,): 1}
+
+
+def test_the_distant_copies_of_a_large_group_are_not_compared_pair_by_pair(spark, monkeypatch):
+    comparisons, compare = spark.sparkContext.accumulator(0), minhash._weighted_jaccard
+
+    def counting(ones, others):
+        comparisons.add(len(ones))
+        return compare(ones, others)
+
+    monkeypatch.setattr(minhash, "_weighted_jaccard", counting)
+    rng = random.Random(7)
+    words = prose(rng, 200).split()
+    # Every edit recurs in other copies, so no text is ruled out by shingles of its own.
+    blanked = [rng.sample(range(4, 196, 5), edits) for edits in [0] + [1, 10] * 200]
+    texts = [" ".join("x" if n in places else word for n, word in enumerate(words)) for places in blanked]
+    rows = list(enumerate(texts))
+    expected = class_ids(rows, tf_idf_shingles(texts), counted_shingles(texts))
+
+    def compared():
+        before, result = comparisons.value, near_duplicate_classes(documents(spark, rows))
+        assert tuples(result, "doc_id", "class_id") == list(enumerate(expected))
+        return comparisons.value - before
+
+    with_bound = compared()
+    monkeypatch.setattr(minhash, "_jaccard_bound", None)
+    assert with_bound < compared() / 2
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rng = random.Random(4)
     text, other, third = (prose(rng, 200) for _ in range(3))
