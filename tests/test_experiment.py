@@ -3,9 +3,11 @@ import logging
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import backtest
 from shelfcast.models.learners import VECTOR, Boosting, FitLayout, Forest
 from shelfcast.plans.baselines_sql import BACKTEST_SPLITS
 from shelfcast.plans.experiment import (
@@ -16,6 +18,7 @@ from shelfcast.plans.experiment import (
 )
 from shelfcast.plans.features_sql import BUILD_ENRICHED_FEATURES, CATEGORY_TARGET_ENCODING
 from shelfcast.settings import FoldSettings
+from shelfcast.sources import folders
 from shelfcast.sources.folders import list_folder, shared_root
 from tests.made_up import FIRST
 from tests.support import SMALL_MODEL, assert_same_rows, day, frame, run_sql, tuples, write_tables
@@ -82,6 +85,24 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, awkward_dir, tmp_path,
     assert_same_rows(stored["forecasts_rf"], backtest_forest_by_cluster(spark, awkward_dir, None, TINY))
 
 
+def test_a_large_fit_has_only_its_own_vectors_stored_and_forecasts_the_same(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    together = backtest_forest_by_cluster(spark, awkward_dir, None, TINY)
+    surplus, fit = [], Forest.fit
+
+    def watched_fit(learner, rows, label):
+        files = [file for file in tmp_path.rglob("part-*") if VECTOR in pq.read_schema(file).names]
+        surplus.append(sum(pq.read_metadata(file).num_rows for file in files) - rows.count())
+        return fit(learner, rows, label)
+
+    monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(backtest, "WAVE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(Forest, "fit", watched_fit)
+    assert_same_rows(backtest_forest_by_cluster(spark, awkward_dir, None, TINY), together)
+    assert surplus == [0] * 4
+
+
 def test_every_fit_gets_87_features_and_a_fold_without_history_gets_nulls(spark, awkward_dir, monkeypatch):
     widths, fit = [], Boosting.fit
 
