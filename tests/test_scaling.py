@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import all_jobs
 from shelfcast.operators import joins
 from shelfcast.operators.joins import HOT_KEY_ROWS, MeasuredTable, lookup
-from tests.support import final_plan, session_options, tuples
+from shelfcast.operators.sales import daily_unit_sales
+from tests.support import assert_same_rows, final_plan, session_options, tuples
 
 JOBS = all_jobs()
 LARGEST_COMPILED_METHOD = 8000
@@ -52,6 +53,36 @@ def test_a_large_table_is_joined_without_gathering_hot_keys(spark, monkeypatch,
         assert tuples(joined.groupBy("key").count()) == tuples(plainly.groupBy("key").count())
 
 
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_large_table_is_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    keys = [F.nullif(F.col("id") % size, F.lit(1)).alias(name) for name, size in (("a", 71), ("b", 73))]
+    rows, table = spark.range(30_000).select("id", *keys), spark.range(4000).select(*keys, F.hash("id"))
+    joined = MeasuredTable(table, ["a", "b"]).join(rows)
+    assert largest_task(joined) < 1500
+    assert_same_rows(joined, lookup(rows, table, ["a", "b"]))
+
+
+def test_days_are_summed_in_tasks_of_bounded_size_also_beside_a_hot_unit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    sales = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, NULL, id % 2003) AS item_nbr",
+        "1L AS store_nbr",
+        "date_from_unix_date(int(id % 13)) AS date",
+        "double(id % 5) AS unit_sales",
+        "id % 11 = 0 AS onpromotion",
+    )
+    days = daily_unit_sales(sales, promotion=True)
+    totals = F.expr("sum(unit_sales) AS unit_sales"), F.expr("max(int(onpromotion)) AS onpromotion")
+    assert largest_task(days) < 1500
+    assert_same_rows(days, sales.groupBy("item_nbr", "store_nbr", "date").agg(*totals))
+
+
 @pytest.mark.parametrize("name", ["densify_panel", "promotion_panel", "build_feature_matrix"])
 def test_dense_rows_are_never_shuffled_or_sorted(spark, small_dir, name):
     plan = final_plan(JOBS[name](spark, small_dir))
