@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite_or_null, finite_sum, net_sum, zero_if_tiny
+from shelfcast.operators.days import to_days
 from shelfcast.operators.series import last_dates, observed_dates, to_series
 from shelfcast.settings import Roles
 
@@ -23,8 +24,8 @@ def history_dates(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
 
 def daily_history(history: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """One row per unit and date seen together, with the day's net sales: 0 if none is finite."""
-    total = zero_if_tiny(finite_sum(roles.value)).alias(roles.value)
-    return keyed_rows(history, roles).groupBy(roles.unit, roles.date).agg(total)
+    days = to_days(keyed_rows(history, roles), [roles.unit], {roles.value: finite_sum}, roles.date)
+    return days.withColumn(roles.value, zero_if_tiny(F.col(roles.value)))
 
 
 def history_series(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import absolute_error
 from shelfcast.functions.values import finite_sum, zero_if_tiny
+from shelfcast.operators.days import to_days
 from shelfcast.operators.features import featurize, lags, rolling_means, rolling_nonzero_shares
 from shelfcast.operators.history import keyed_rows, newest_days, recent_series
 from shelfcast.operators.scoring import StoredActuals
@@ -34,8 +35,8 @@ def stream_unit_daily_sales(
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        totals = finite_sum("unit_sales").alias("unit_sales"), F.count("*").alias("n_rows")
-        table.merge(batch.groupBy(*DAY_KEY).agg(*totals), batch_id)
+        rows = batch.withColumn("n_rows", F.lit(1).cast("long"))
+        table.merge(to_days(rows, ["unit_id"], {"unit_sales": finite_sum, "n_rows": F.sum}), batch_id)
 
     history = keyed_rows(read_stream(spark, data_dir, "unit_history", files_per_batch))
     for_each_batch(history, table.path, add)

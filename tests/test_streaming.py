@@ -1,7 +1,9 @@
 """Streams reach the batch result however their rows arrive, and across stops."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators import joins
 from shelfcast.streaming import history
 from tests.made_up import awkward_tables
 from tests.support import assert_same_rows, day, run_sql, tuples, write_tables
@@ -50,6 +52,18 @@ def test_the_error_stream_prepares_the_history_once_and_only_if_needed(
     assert len(prepared) == 1 and len(list(tmp_path.glob("run_errors/*batch*"))) == 3
 
 
+def test_a_large_batch_is_summed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
+    monkeypatch.setattr(joins, "TASK_ROWS", 200)
+    rows = [(f"u{unit}", day(n), 1.0) for unit in range(2000) for n in range(3)]
+    rows += [("hot", day(n % 5), [2.0, None, float("nan")][n % 3]) for n in range(600)]
+    data_dir = write_tables(tmp_path, unit_history=rows)
+    totals = history.stream_unit_daily_sales(spark, data_dir, tmp_path / "out")
+
+    assert_same_rows(totals, run_sql(data_dir, STATEMENTS["stream_unit_daily_sales"]))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/*batch0*/part-*")) < 300
+
+
 def test_a_batch_of_sales_writes_only_its_own_units(spark, tmp_path):
     for delivery in ([(unit, day(n), 1.0) for unit in "ABC" for n in range(30)], [("B", day(30), 5.0)]):
         latest = history.stream_latest_features(
