@@ -20,7 +20,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import RangeHashes, mix, opens_run, sort_order
@@ -43,6 +43,17 @@ SAMPLES_PER_BUCKET, MAX_BUCKETS = 32, 2**16
 SAMPLED_SHARE, MIN_SAMPLED_BLOCKS = 0.2, 48
 # A task sorts up to this many buckets in turn, to spread the cost of starting it and of its files.
 BUCKETS_PER_TASK = 4
+# A sort is cut finer than memory requires only while its parcels hold this many records on average.
+PARCEL_RECORDS = 2**14
+
+
+def part_count(spark: SparkSession, records: int, task_records: int) -> int:
+    """Into how many blocks, or buckets, to cut the records of a sort.
+
+    Every block sends a parcel to every bucket, so the number of parcels is the square of this.
+    """
+    needed, worthwhile = math.ceil(records / task_records), math.isqrt(records // PARCEL_RECORDS)
+    return min(bucket_count(spark, records, task_records), max(needed, worthwhile, 1))
 
 
 def level_row(block: int, *cells: np.ndarray) -> pa.Table:
@@ -298,7 +309,7 @@ class SuffixSorter:
     def _splitters(self, level: DataFrame, sort: Sort) -> Splitters:
         strings, total = level.agg(F.count("*"), F.ceil(F.sum(sort.count()))).first()
         strings, total = max(strings, 1), total or 1
-        buckets = min(bucket_count(level.sparkSession, total, self.task_records), MAX_BUCKETS)
+        buckets = min(part_count(level.sparkSession, total, self.task_records), MAX_BUCKETS)
         room = 8 * max(total // buckets, self.task_records, 2**9)
 
         read = min(strings, max(MIN_SAMPLED_BLOCKS, int(strings * SAMPLED_SHARE)))

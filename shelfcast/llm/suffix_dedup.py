@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import RangeHashes, enumerate_parts, mix, opens_run, owners, running_total
-from shelfcast.llm.cluster import bucket_count, prepare_workers, store
+from shelfcast.llm.cluster import prepare_workers, store
 from shelfcast.llm.parcels import pack, unpack
 from shelfcast.llm.repeats import Directory, Occurrences, find_repeats
 from shelfcast.llm.spans import SPAN_LIST, TEXT_SPANS, Spans, span_table, with_spans
-from shelfcast.llm.suffix_array import BYTE_HASHES, LEVEL, SuffixSorter, deliver, level_row
+from shelfcast.llm.suffix_array import BYTE_HASHES, LEVEL, SuffixSorter, deliver, level_row, part_count
 from shelfcast.llm.texts import (
     ADDRESS,
     addressed_bytes,
@@ -105,7 +105,7 @@ def _suspect_passages(
 
 def _search(passages: DataFrame, length: int, sorter: SuffixSorter, folder: str) -> DataFrame:
     """Build the suffix array of all passages, and find the windows that begin like their neighbour in it."""
-    blocks = bucket_count(passages.sparkSession, total_bytes(passages), sorter.task_records)
+    blocks = part_count(passages.sparkSession, total_bytes(passages), sorter.task_records)
     in_blocks = passages.withColumn("block", F.pmod("id", F.lit(blocks))).groupBy("block")
     level = store(in_blocks.applyInArrow(lambda rows: _join(length, rows), f"{LEVEL}, layout BINARY"), folder)
     positions = sorter.repeated(level, length, folder)
