@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 # At about this length, half of a profile is the language's and half is chance.
 SHORT_TEXT_CHARS = 400
+# Cosines this close are tied: a matrix product may round even equal columns differently.
+TIE = 1e-12
 
 # Code points share this many letter vectors by their remainder. Vector 0 is the gap between words.
 LETTERS = 2**12
@@ -120,8 +122,9 @@ class LanguageModel:
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             cosines = _unit_length(profiles[has_letter]) @ _unit_length(self.prototypes).T
-            languages[has_letter] = np.take(self.languages, cosines.argmax(axis=1))
-            scores[has_letter] = cosines.max(axis=1).clip(0, 1)
+            best = cosines.max(axis=1)
+            languages[has_letter] = np.take(self.languages, (cosines >= best[:, None] - TIE).argmax(axis=1))
+            scores[has_letter] = best.clip(0, 1)
         return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
 
