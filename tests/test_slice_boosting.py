@@ -79,6 +79,36 @@ def test_all_rows_are_fitted_alike_however_they_are_partitioned(splits, monkeypa
     assert one["prediction"].sum() == pytest.approx(one["target_07"].sum())
 
 
+@pytest.mark.parametrize(("features", "width"), [(1, 2), (1, 16), (4, 32), (5, 32), (131, 32), (3, 100)])
+def test_bins_are_added_up_alike_singly_and_in_pairs(features, width):
+    rng = np.random.default_rng(2)
+    cells, values = rng.integers(width, size=(5000, features), dtype=np.uint8), rng.normal(size=5000)
+    for rows in (np.arange(7), np.arange(0, 5000, 2)):
+        is_within = cells[rows, :, None] <= np.arange(width)
+        totals, counts = slice_boosting.Bins(cells, width).running_sums(rows, values, None)
+        np.testing.assert_allclose(totals, np.tensordot(values[rows], is_within, 1), atol=1e-9)
+        np.testing.assert_array_equal(counts, is_within.sum(axis=0))
+
+
+def test_pairs_and_kept_counts_give_the_same_trees_in_under_half_the_additions(monkeypatch):
+    rng, bincount = np.random.default_rng(3), np.bincount
+    cells = rng.integers(32, size=(20_000, 6), dtype=np.uint8)
+    labels = cells @ rng.random(6) + rng.normal(size=len(cells))
+
+    def grow():
+        added, booster = [], slice_boosting.SliceBooster(60, 3, 42, 0.01, 32, 20)
+        monkeypatch.setattr(np, "bincount", lambda *given: added.append(len(given[0])) or bincount(*given))
+        trees = booster._grow(slice_boosting.Bins(cells, 32), labels.copy(), [np.arange(31) + 0.5] * 6)
+        return np.concatenate(list(trees)), sum(added)
+
+    nodes, additions = grow()
+    monkeypatch.setattr(slice_boosting, "PAIR_BINS", 0)
+    monkeypatch.setattr(slice_boosting, "KEPT_COUNT_BYTES", 0)
+    plain_nodes, plain_additions = grow()
+    np.testing.assert_allclose(nodes, plain_nodes, atol=1e-9)
+    assert additions < 0.4 * plain_additions
+
+
 def test_no_vector_is_computed_for_a_row_that_is_filtered_out(spark):
     rows = spark.range(4).withColumn("x", F.expr("if(id = 2, id, raise_error('computed'))"))
     assert list(with_vector(rows, ["x"], ["id"]).where("id = 2").first()[VECTOR]) == [2]
