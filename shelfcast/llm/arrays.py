@@ -77,20 +77,33 @@ class HashTable:
 def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows by several integer columns, the first one deciding.
 
-    NumPy sorts 16-bit keys by counting them, several times faster than it compares wider ones. So the bits
-    in which the rows differ are laid end to end and cut into as few such digits as possible.
+    NumPy sorts plain numbers several times faster than it finds their order. So the bits in which the rows
+    differ are laid end to end and cut into digits that leave room for a row's place, and each digit is
+    sorted together with that place.
     """
-    if len(columns[0]) < 2:
-        return np.arange(len(columns[0]))
-    digits, free = [], 0
+    places = np.arange(len(columns[0]))
+    if len(places) < 2:
+        return places
+    place_bits = (len(places) - 1).bit_length()
+    digits, free, width = [], 0, 64 - place_bits
     for column in reversed(columns):
         rest = (column - column.min()).view(np.uint64)
         bits = int(rest.max()).bit_length()
         if free and bits:
-            digits[-1] |= rest.astype(np.uint16) << 16 - free
-        digits += [(rest >> shift).astype(np.uint16) for shift in range(free, bits, 16)]
-        free = (free - bits) % 16
-    return np.lexsort(digits) if digits else np.arange(len(columns[0]))
+            digits[-1] |= rest << 64 - free
+        digits += [(rest >> shift if shift else rest) << place_bits for shift in range(free, bits, width)]
+        free = (free - bits) % width
+    order = places
+    for digit in digits:
+        keys = digit if order is places else digit.take(order)
+        keys |= places.view(np.uint64)
+        if digit is digits[-1] and free >= 32:
+            keys = keys.astype(np.uint32)
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        moved = keys.astype(np.uint64, copy=False).view(np.int64)
+        order = moved if order is places else order.take(moved)
+    return order
 
 
 def opens_run(*columns: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import opens_run, sort_order
+from shelfcast.llm.arrays import opens_run, running_total, sort_order
 
 PARCELS = "target BIGINT, source BIGINT, records BINARY"
 SHAPE = struct.Struct("<BI")
@@ -48,7 +48,7 @@ def unpack(*parcels: bytes) -> np.ndarray:
 
 def parcel(records: np.ndarray, target: int, source: int) -> pa.RecordBatch:
     """One parcel of all the records."""
-    return _batch([target], source, [pack(records)])
+    return _batch([target], source, pa.array([pack(records)], pa.binary()))
 
 
 def deal(records: np.ndarray, targets: np.ndarray, source: int) -> pa.RecordBatch:
@@ -57,12 +57,17 @@ def deal(records: np.ndarray, targets: np.ndarray, source: int) -> pa.RecordBatc
     if (targets[1:] < targets[:-1]).any():
         order = sort_order(targets)
         targets, planes = targets[order], planes.take(order, axis=1, mode="clip")
-    starts = np.flatnonzero(opens_run(targets)).tolist()
-    parcels = [
-        SHAPE.pack(len(records), end - start) + header + planes[:, start:end].copy().tobytes()
-        for start, end in zip(starts, [*starts[1:], len(targets)])
-    ]
-    return _batch(targets[starts], source, parcels)
+    starts, body = np.flatnonzero(opens_run(targets)), SHAPE.size + len(header)
+    sizes = np.diff(starts, append=len(targets))
+    offsets = running_total(body + sizes * len(planes))
+    # The parcels are written straight into the column's buffer, so that their bytes are copied only once.
+    content = np.empty(offsets[-1], np.uint8)
+    for offset, start, size in zip(offsets.tolist(), starts.tolist(), sizes.tolist()):
+        content.data[offset : offset + body] = SHAPE.pack(len(records), size) + header
+        np.ndarray((len(planes), size), np.uint8, content, offset + body)[:] = planes[:, start : start + size]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    parcels = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return _batch(targets[starts], source, parcels.cast(pa.binary()))
 
 
 def by_target(parcels: DataFrame, buckets: int) -> GroupedData:
@@ -102,6 +107,6 @@ def _sizes(parcels: Sequence[bytes]) -> np.ndarray:
     return np.array([SHAPE.unpack_from(content)[1] for content in parcels])
 
 
-def _batch(targets: Sequence[int], source: int, contents: Sequence[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(targets, pa.int64()), np.full(len(targets), source), pa.array(contents, pa.binary())]
+def _batch(targets: Sequence[int], source: int, contents: pa.Array) -> pa.RecordBatch:
+    columns = [pa.array(targets, pa.int64()), np.full(len(targets), source), contents]
     return pa.record_batch(columns, ["target", "source", "records"])

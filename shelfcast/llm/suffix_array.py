@@ -45,6 +45,8 @@ SAMPLED_SHARE, MIN_SAMPLED_BLOCKS = 0.2, 48
 BUCKETS_PER_TASK = 4
 # A sort is cut finer than memory requires only while its parcels hold this many records on average.
 PARCEL_RECORDS = 2**14
+# Keys find their bucket in a table of up to this many equal ranges, unless a splitter lies in their range.
+KEY_RANGES = 2**17
 
 
 def part_count(spark: SparkSession, records: int, task_records: int) -> int:
@@ -207,9 +209,11 @@ class Merging:
             (2, 1, (first, second, far)),
         ):
             members = np.flatnonzero(residues != absent)
-            members = members[sort_order(*(key[members] for key in keys))]
-            is_own = residues[members] == own
-            places[members] += np.where(is_own, np.arange(len(members)), np.cumsum(is_own))
+            members = members.take(sort_order(*(key.take(members) for key in keys)))
+            is_own = residues.take(members) == own
+            before, owned = np.cumsum(is_own), np.flatnonzero(is_own)
+            before[owned] = owned
+            np.add.at(places, members, before)
         return places
 
 
@@ -395,9 +399,16 @@ def _count_below(keys: list[np.ndarray], borders: list[np.ndarray]) -> np.ndarra
 
     # The first two fields, rounded into one double, settle all keys but those next to a border.
     scale = 2.0 ** int(max(keys[1].max(initial=0), borders[1].max(initial=0))).bit_length()
-    leading, leading_borders = keys[0] * scale + keys[1], np.append(borders[0] * scale + borders[1], np.inf)
-    counts = np.searchsorted(leading_borders, leading)
-    tied = np.flatnonzero(leading_borders[counts] == leading)
+    leading, leading_borders = keys[0] * scale + keys[1], borders[0] * scale + borders[1]
+    ranges = min(len(leading), KEY_RANGES)
+    per_unit = ranges / max(leading.max(initial=1), leading_borders.max(initial=1))
+    inside = np.bincount((leading_borders * per_unit).astype(np.intp), minlength=ranges + 1)
+    table = np.where(inside, -1, inside.cumsum()).astype(np.int32)
+    counts = table.take((leading * per_unit).astype(np.intp)).astype(np.int64)
+
+    near = np.flatnonzero(counts < 0)
+    counts[near] = found = np.searchsorted(leading_borders, leading[near])
+    tied = near[np.append(leading_borders, np.inf)[found] == leading[near]]
     counts[tied] = np.searchsorted(as_bytes(borders), as_bytes([key[tied] for key in keys]))
     return counts
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,6 +25,19 @@ def test_sort_order_is_the_stable_order_of_tuples(rows):
     assert sort_order(*matrix(rows)).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
 
 
+@pytest.mark.parametrize("bits", [(0,), (19,), (20,), (51,), (52,), (3, 48), (2, 64, 1), (1, 0, 30, 30, 60)])
+def test_many_records_are_sorted_and_dealt_without_an_indirect_sort(bits, monkeypatch):
+    rng = np.random.default_rng(1)
+    records = np.stack([rng.integers(2**width, size=5000, dtype=np.uint64) for width in bits]).view(np.int64)
+    records = records[:, rng.integers(5000, size=5000)] ^ -(2**40)
+    expected = np.lexsort(records[::-1])
+    monkeypatch.setattr(np, "lexsort", None)
+    assert sort_order(*records).tolist() == expected.tolist()
+    targets = rng.integers(-1, 9, size=5000)
+    received = unpack(*deal(records, targets, 0)["records"].to_pylist())
+    assert received.tolist() == records[:, np.argsort(targets, kind="stable")].tolist()
+
+
 @UNTIMED
 @given(st.lists(NUMBERS, unique=True), st.lists(NUMBERS))
 def test_a_hash_table_finds_exactly_its_keys(keys, others):
