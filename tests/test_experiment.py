@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import backtest
-from shelfcast.models.learners import VECTOR, Boosting, FitLayout, Forest
+from shelfcast.models.learners import VECTOR, Boosting, FitLayout, Forest, with_vector
 from shelfcast.plans.baselines_sql import BACKTEST_SPLITS
 from shelfcast.plans.experiment import (
     Experiment,
@@ -175,3 +175,45 @@ def test_a_category_is_the_same_kind_of_feature_at_any_number_of_values(
 def test_a_fit_gets_the_cores_that_its_rows_can_use(spark, training_rows, cores, tasks):
     dealt = FitLayout(10, 100, cores).deal_out(spark.range(50), training_rows, "id")
     assert dealt.rdd.getNumPartitions() == tasks
+
+
+def test_stored_features_lie_in_order_of_group_and_date(spark, tmp_path):
+    units = [(store, item) for store in (1, 2) for item in range(spark.sparkContext.defaultParallelism + 1)]
+    sales = [(day(n), store, item, 5.0, None) for store, item in units for n in range(10)]
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[(number, *sale) for number, sale in enumerate(sales)],
+        products=[(1, "DAIRY", 1, 0)],
+        stores=[(store, None, "State", "local", store) for store in (1, 2)],
+        holiday_events=[],
+    )
+    run_experiment_end_to_end(spark, data_dir, tmp_path / "run", replace(TINY, folds=FoldSettings(day(1))))
+
+    files = (tmp_path / "run" / "features.parquet").glob("part-*")
+    places = [[(row["cluster"], row["date"]) for row in pq.read_table(file).to_pylist()] for file in files]
+    assert places == list(map(sorted, places)) and sum(map(len, places)) == len(sales)
+
+
+def test_a_fit_asks_the_scan_for_its_own_group_even_if_that_is_null(spark, tmp_path, monkeypatch):
+    scans, fit, path = [], Boosting.fit, str(tmp_path / "features")
+
+    def watched_fit(learner, rows, label):
+        scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        scans.append(scan.metadata().apply("PushedFilters"))
+        return fit(learner, rows, label)
+
+    table = [
+        (unit, day(n), cluster, 0, role, 1.0, float(unit))
+        for unit, cluster in enumerate([3, None])
+        for n, role in enumerate(["train", "test"])
+    ]
+    kept = [*KEY, "cluster", "fold", "role"]
+    spark.createDataFrame(table, [*kept, "x", "target_07"]).write.parquet(path)
+    splits = with_vector(spark.read.parquet(path), ["x"], [*kept, "target_07"])
+    monkeypatch.setattr(backtest, "WAVE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(Boosting, "fit", watched_fit)
+    forecasts = backtest.backtest(splits, TINY.boosting, [7], str(tmp_path / "work"), ["cluster"])
+
+    assert tuples(forecasts, "unit_id", "prediction") == [(0, 0.0), (1, 1.0)]
+    asked = sorted(("EqualTo(cluster,3)" in scan, "IsNull(cluster)" in scan) for scan in scans)
+    assert asked == [(False, True), (True, False)]

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -117,3 +118,41 @@ def test_no_vector_is_computed_for_a_row_that_is_filtered_out(spark):
 def test_a_feature_that_is_not_a_number_is_refused(spark):
     with pytest.raises(Exception, match="NaN"):
         with_vector(spark.range(1).withColumn("x", F.lit(np.nan)), ["x"], ["id"]).collect()
+
+
+def test_sums_and_counts_of_two_features_take_one_addition_a_row(monkeypatch):
+    rng, added, add_at = np.random.default_rng(5), [], np.add.at
+    bins, values = slice_boosting.Bins(rng.integers(32, size=(5000, 6), dtype=np.uint8), 32), rng.random(5000)
+    counting = SimpleNamespace(at=lambda *given: added.append(len(given[1])) or add_at(*given))
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", counting)
+        patch.setattr(np, "bincount", None)
+        bins.running_sums(np.arange(5000), values, None)
+    assert sum(added) == 5000 * 3
+
+
+@pytest.mark.parametrize(("depth", "width"), [(0, 32), (1, 2), (6, 32), (11, 600)])
+def test_every_tree_has_the_best_splits_and_scores_as_its_paths_say(depth, width):
+    rng = np.random.default_rng(6)
+    cells = rng.integers(width, size=(6000, 3)).astype(np.min_scalar_type(width))
+    labels = np.sin(cells[:, 0] / 5) + cells[:, 1] / width + rng.normal(size=len(cells))
+    bins = slice_boosting.Bins(cells, width)
+    booster = slice_boosting.SliceBooster(12, depth, 42, 0.01, width, 5)
+    trees, residuals = list(booster._grow(bins, labels.copy(), [np.arange(width - 1.0)] * 3)), labels.copy()
+
+    for number, nodes in enumerate(trees):
+        waiting = [(0, np.arange(len(cells)), 0)]
+        while waiting:
+            node, rows, level = waiting.pop()
+            feature, threshold, left, value = nodes[node]
+            best = booster._best_split(*bins.running_sums(rows, residuals, None)) if level < depth else None
+            assert best == (None if left == node else (feature, threshold))
+            if best:
+                is_above = cells[rows, feature] > threshold
+                waiting += [(left, rows[~is_above], level + 1), (left + 1, rows[is_above], level + 1)]
+            else:
+                assert value == pytest.approx((0.02 if number else 1) * residuals[rows].mean(), abs=1e-10)
+                residuals[rows] -= value
+
+    scorer = slice_boosting.Scorer([list(map(np.array, zip(*nodes))) for nodes in trees], 3)
+    np.testing.assert_allclose(scorer.predict(cells.astype(float)), labels - residuals, atol=1e-10)
