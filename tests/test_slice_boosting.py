@@ -156,3 +156,30 @@ def test_every_tree_has_the_best_splits_and_scores_as_its_paths_say(depth, width
 
     scorer = slice_boosting.Scorer([list(map(np.array, zip(*nodes))) for nodes in trees], 3)
     np.testing.assert_allclose(scorer.predict(cells.astype(float)), labels - residuals, atol=1e-10)
+
+
+def test_features_that_go_together_take_one_addition_a_row(monkeypatch):
+    rng, added, add_at = np.random.default_rng(7), [], np.add.at
+    days, values = rng.integers(365, size=20_000), rng.normal(size=20_000)
+    cells = np.stack([days % 7, days // 12, days % 31, days // 31, days % 29, days // 92], 1).astype(np.uint8)
+    # A combination that occurs once, in a row that has no say in the choice of bundles.
+    cells[1] = 31
+    bins, rows = slice_boosting.Bins(cells, 32), np.arange(1, len(cells), 2)
+    counting = SimpleNamespace(at=lambda *given: added.append(len(given[1])) or add_at(*given))
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", counting)
+        totals, counts = bins.running_sums(rows, values, None)
+
+    is_within = cells[rows, :, None] <= np.arange(32)
+    assert sum(added) == len(rows)
+    np.testing.assert_allclose(totals, np.tensordot(values[rows], is_within, 1), atol=1e-9)
+    np.testing.assert_array_equal(counts, is_within.sum(axis=0))
+    np.testing.assert_allclose(bins.running_sums(rows, values), [totals], atol=1e-9)
+    np.testing.assert_array_equal(bins.running_sums(rows, None), [counts])
+
+
+def test_rows_keep_their_own_scores_across_many_batches(spark):
+    nodes = [(0, 2.5, 1, 0.0), (0, np.inf, 1, 10.0), (0, np.inf, 2, 20.0)]
+    model = slice_boosting.SliceModel(VECTOR, 1, 1, [list(map(np.array, zip(*nodes)))])
+    rows = with_vector(spark.range(0, 123_456, 1, 1).withColumn("x", F.col("id") % 7), ["x"], ["id"])
+    assert model.transform(rows).where("prediction = if(id % 7 > 2, 20, 10)").count() == 123_456
