@@ -217,3 +217,34 @@ def test_a_fit_asks_the_scan_for_its_own_group_even_if_that_is_null(spark, tmp_p
     assert tuples(forecasts, "unit_id", "prediction") == [(0, 0.0), (1, 1.0)]
     asked = sorted(("EqualTo(cluster,3)" in scan, "IsNull(cluster)" in scan) for scan in scans)
     assert asked == [(False, True), (True, False)]
+
+
+def test_fits_share_the_code_that_reads_the_stored_features(spark, tmp_path, monkeypatch):
+    widths, fit = [], Boosting.fit
+
+    def fused_widths(step):
+        own = [step.output().size()] if step.nodeName().startswith("WholeStageCodegen") else []
+        below = (step.children().apply(n) for n in range(step.children().size()))
+        return own + [width for each in below for width in fused_widths(each)]
+
+    def watched_fit(learner, rows, label):
+        rows.collect()
+        widths.extend(fused_widths(rows._jdf.queryExecution().executedPlan().executedPlan().plan()))
+        return fit(learner, rows, label)
+
+    monkeypatch.setattr(backtest, "WAVE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(Boosting, "fit", watched_fit)
+    data_dir = write_tables(
+        tmp_path,
+        daily_sales=[(n, day(n), 1, 1, 5.0, None) for n in range(10)],
+        products=[(1, "DAIRY", 1, 0)],
+        stores=[(1, None, "State", "local", 1)],
+        holiday_events=[],
+    )
+    before = spark.conf.get("spark.sql.codegen.maxFields")
+    experiment = replace(TINY, folds=FoldSettings(day(1)))
+    errors = run_experiment_end_to_end(spark, data_dir, tmp_path / "run", experiment)
+
+    assert tuples(errors, "model", "test_rows", "wape") == [("CB", 2, 0.0), ("RF", 2, 0.0)]
+    assert max(widths) < 87
+    assert spark.conf.get("spark.sql.codegen.maxFields") == before
